@@ -277,3 +277,20 @@ def product_feature_table(reviews: DataFrame, products: DataFrame, hot_share: fl
         "meanPriceAlsoViewed", "countAlsoViewed", "meanImputedPrice", "medianImputedPrice",
         "unknownImputedTitle",
     )
+
+
+def product_rating_trend(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalogue product and review year: review rows, present ratings and their mean.
+
+    Rows whose year cannot be read form a NULL-year group.  Reviews are reduced
+    per (product, year) before the catalogue check, so the semi-join sees at
+    most one row per product and year.
+    """
+    per_year = reviews.where(F.col("asin").isNotNull()).select(
+        "asin", R.review_year("reviewTime").alias("review_year"), R.present_rating("overall").alias("r")
+    ).groupBy("asin", "review_year").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("r").alias("rated_reviews"),
+        F.avg("r").alias("mean_rating"),
+    )
+    return per_year.join(products.select("asin"), "asin", "left_semi")

@@ -107,3 +107,10 @@ def related_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def related_neighbor_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.related_neighbor_prices(tables.products(spark, tables_dir, ["asin", "price", "related"]))
+
+
+def product_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.product_rating_trend(
+        tables.reviews(spark, tables_dir, ["asin", "overall", "reviewTime"]),
+        tables.products(spark, tables_dir, ["asin"]),
+    )
