@@ -2,9 +2,9 @@
 
 The graph is stored as adjacency lists keyed by relation name.  Exploding it
 gives one edge per list element.  Popular products appear in very many lists,
-so lookups of an edge's target use ``joins.join_unique_side``, which routes
-the edges of hot targets through a bounded broadcast; counts per target are
-aggregated before they meet the catalogue, so those joins see one row per key.
+so lookups of an edge's target use ``joins.join_unique_side``, which salts
+the edges of hot targets over many tasks; counts per target are aggregated
+before they meet the catalogue, so those joins see one row per key.
 """
 
 from __future__ import annotations

@@ -2,29 +2,34 @@
 
 Review and related-list rows concentrate on a few popular products: one key
 may hold a third of all rows.  A plain shuffle join sends every row of such a
-key to one task.  ``join_unique_side`` finds those hot keys first and joins
-their rows against a broadcast of only the matching rows of the unique side,
-which is at most one row per hot key, so its size is bounded by the number of
-hot keys (at most ``1 / hot_share``).  All other rows take an ordinary shuffle
-join, which adaptive execution may still turn into a broadcast at run time
-when the unique side proves small.  Both halves are exact, so the result is
-the same as a single join.
+key to one task.  ``join_unique_side`` salts the join instead:
+
+* ``hot_keys`` finds the keys holding at least ``share`` of the rows; at most
+  ``1 / share`` keys qualify, so the list is bounded whatever the table size.
+* Rows of a hot key get a salt from 0 to ``salts - 1``, taken round-robin from
+  the row's position, so even a run of identical copies is spread evenly;
+  all other rows get salt 0.
+* The unique side repeats each hot key's row once per salt (at most
+  ``len(hot) * salts`` extra rows) and keeps salt 0 for the rest.
+* One shuffle join on (key, salt) then spreads each hot key over ``salts``
+  tasks.  The large side is scanned once, and every large-side row still
+  meets exactly the one matching row, so the result equals a plain join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.01
+DEFAULT_SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
     """Non-NULL keys holding at least ``share`` of the rows of ``df``.
 
-    At most ``1 / share`` keys can qualify, so the list sent to the driver has a
-    fixed bound whatever the table size.  Counting uses partial aggregation, so
-    a hot key costs one row per map task in the shuffle.
+    Counting uses partial aggregation (a hot key costs one row per map task in
+    the shuffle), and at most ``1 / share`` keys reach the driver.
     """
     limit = int(1 / share) + 1
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -35,10 +40,6 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
     return [row[key] for row in top if row["_n"] >= share * total]
 
 
-def _not_hot(key_col: Column, keys: list) -> Column:
-    return F.coalesce(~key_col.isin(keys), F.lit(True))
-
-
 def join_unique_side(
     big: DataFrame,
     unique: DataFrame,
@@ -46,8 +47,9 @@ def join_unique_side(
     how: str = "inner",
     hot: list | None = None,
     unique_key: str | None = None,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Join ``big`` to ``unique`` (at most one row per key) without a hot-key straggler.
+    """Join ``big`` to ``unique`` (at most one row per key), spreading hot keys over ``salts`` tasks.
 
     ``how`` is one of inner, left, left_semi, left_anti.  ``hot`` lists the hot
     keys of ``big`` (see ``hot_keys``); with none, this is a plain join.
@@ -58,7 +60,13 @@ def join_unique_side(
         unique = unique.withColumnRenamed(unique_key, key)
     if not hot:
         return big.join(unique, key, how)
-    k_big, k_small = F.col(key), F.col(key)
-    hot_rows = big.where(k_big.isin(hot)).join(F.broadcast(unique.where(k_small.isin(hot))), key, how)
-    cold_rows = big.where(_not_hot(k_big, hot)).join(unique.where(_not_hot(k_small, hot)), key, how)
-    return hot_rows.unionByName(cold_rows)
+    is_hot = F.col(key).isin(hot)
+    salted_big = big.withColumn(
+        "_salt",
+        F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+    )
+    salted_unique = unique.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted_big.join(salted_unique, [key, "_salt"], how).drop("_salt")

@@ -8,8 +8,8 @@
 Reviews meet the catalogue only after being reduced per product key (rating
 co-moments, key counts), so a product that owns a large share of the reviews
 costs one row per task in any shuffle.  Where review rows themselves must be
-returned (orphans), the set of unknown keys is found first from those
-per-key counts, and rows are matched against it with hot keys split off.
+returned (orphans), rows are matched against the catalogue keys in one scan,
+with the hot keys salted over many tasks.
 """
 
 from __future__ import annotations
@@ -130,8 +130,8 @@ def orphan_reviews(
 ) -> DataFrame:
     """Review rows whose asin is NULL or names no product, columns unchanged.
 
-    The anti-join runs on the review rows, with the keys that own a large share
-    of the reviews joined against a bounded broadcast instead of one task.
+    The anti-join runs on the review rows in one scan; the keys that own a
+    large share of the reviews are salted over many tasks instead of one.
     """
     rows = reviews.select(*REVIEW_COLUMNS)
     hot = hot_keys(rows, "asin", hot_share) if hot_share else []

@@ -167,7 +167,7 @@ def start_orphan_quarantine(
     """Append reviews of known products to ``paths.output`` and the rest, with a reason, to ``quarantine``.
 
     The catalogue keys are a static table joined to every micro-batch; keys
-    that own a large share of a batch are matched through a bounded broadcast.
+    that own a large share of a batch are salted over many tasks.
     """
     keys = products.select("asin").withColumn("_known", F.lit(True))
 
