@@ -105,3 +105,26 @@ def save_model_results(spark: SparkSession, tables_dir: str, results_root: str)
         "rating_model": sinks.save_record(single, results_root, "rating_model"),
         "rating_model_tuning": sinks.save_record(sweep, results_root, "rating_model_tuning"),
     }
+
+
+def ingest_reviews_csv(spark: SparkSession, reviews_csv: str, table_out: str, quarantine_out: str) -> DataFrame:
+    """Load review exports into a Parquet table; unreadable records go to a text quarantine folder."""
+    ingested = csv.ingest_reviews(spark, reviews_csv)
+    sinks.write_table(ingested.rows, table_out)
+    sinks.write_text(ingested.quarantine, quarantine_out)
+    return spark.read.parquet(table_out)
+
+
+def ingest_products_csv(spark: SparkSession, products_csv: str, table_out: str, quarantine_out: str) -> DataFrame:
+    """Load product exports (nested fields as literal text) into a Parquet table, quarantining the rest."""
+    ingested = csv.ingest_products(spark, products_csv)
+    sinks.write_table(ingested.rows, table_out)
+    sinks.write_text(ingested.quarantine, quarantine_out)
+    return spark.read.parquet(table_out)
+
+
+def save_title_embedding_results(spark: SparkSession, tables_dir: str, results_root: str) -> str:
+    """Fit title word vectors and save the record: products, vocabulary size, synonym lists."""
+    from catalog_insights.plans import text
+
+    return sinks.save_record(text.title_embeddings_record(spark, tables_dir), results_root, "title_embeddings")

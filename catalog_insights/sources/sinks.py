@@ -56,3 +56,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def write_text(lines: DataFrame, path: str) -> str:
+    """Write a single string column as plain text lines."""
+    lines.write.mode("overwrite").text(path)
+    return path
