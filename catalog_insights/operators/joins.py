@@ -4,8 +4,9 @@ Review and related-list rows concentrate on a few popular products: one key
 may hold a third of all rows.  A plain shuffle join sends every row of such a
 key to one task.  ``join_unique_side`` salts the join instead:
 
-* ``hot_keys`` finds the keys holding at least ``share`` of the rows; at most
-  ``1 / share`` keys qualify, so the list is bounded whatever the table size.
+* ``hot_keys`` finds the keys holding at least ``share`` of the rows with a
+  one-pass frequent-items sketch; it returns at most about ``1 / share`` keys,
+  so the list is bounded whatever the table size.
 * Rows of a hot key get a salt from 0 to ``salts - 1``, taken round-robin from
   the row's position, so even a run of identical copies is spread evenly;
   all other rows get salt 0.
@@ -26,18 +27,17 @@ DEFAULT_SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
-    """Non-NULL keys holding at least ``share`` of the rows of ``df``.
+    """Candidate hot keys: every non-NULL key holding at least ``share`` of the rows.
 
-    Counting uses partial aggregation (a hot key costs one row per map task in
-    the shuffle), and at most ``1 / share`` keys reach the driver.
+    Uses Spark's single-pass frequent-items sketch: each task keeps at most
+    ``1 / share`` counters and the merged result has the same bound, so the
+    list sent to the driver is small however large the table.  The sketch may
+    add a few keys below the threshold; salting them as well is harmless.
     """
-    limit = int(1 / share) + 1
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.orderBy(F.desc("_n"), F.asc(key)).limit(limit).collect()
-    if not top:
-        return []
-    total = df.count()
-    return [row[key] for row in top if row["_n"] >= share * total]
+    column = f"{key}_freqItems"
+    row = df.select(key).where(F.col(key).isNotNull()).freqItems([key], share).first()
+    items = row[column] if row is not None else []
+    return sorted(k for k in (items or []) if k is not None)
 
 
 def join_unique_side(

@@ -16,10 +16,14 @@ def skewed(spark):
 
 def test_hot_keys_are_bounded(skewed):
     big, _ = skewed
-    # 425 rows: only "hot" (300 rows) holds 5%; "missing" and "hot2" hold 10 rows, each k* holds 5.
-    assert hot_keys(big, "key", 0.05) == ["hot"]
-    assert hot_keys(big, "key", 0.02) == ["hot", "hot2", "missing"]
-    assert hot_keys(big, "key", 0.9) == []
+    # 425 rows: "hot" holds 300, "missing" and "hot2" 10 each, every k* 5, and 5 keys are NULL.
+    for share in (0.5, 0.05, 0.02, 0.01):
+        found = hot_keys(big, "key", share)
+        truly_hot = {"hot"} | ({"hot2", "missing"} if share <= 10 / 425 else set())
+        truly_hot |= {f"k{i}" for i in range(20)} if share <= 5 / 425 else set()
+        assert truly_hot <= set(found)
+        assert None not in found and len(found) <= 1 / share
+    assert len(hot_keys(big, "key", 0.9)) <= 1
     assert len(hot_keys(big, "key", 0.01)) <= 101
 
 
