@@ -22,6 +22,9 @@ TREE_SEED = 42
 VALIDATION_SHARE = 0.25
 DEPTHS = (5, 7, 9, 12)
 LABEL = "overall"
+# Candidate thresholds per feature.  Twice Spark's default keeps the binned,
+# distributed split search while staying close to exhaustive splits.
+MAX_BINS = 64
 
 
 def as_vectors(examples: DataFrame) -> DataFrame:
@@ -39,7 +42,9 @@ def rating_split(train: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def fit_tree(train: DataFrame, depth: int, seed: int = TREE_SEED) -> DecisionTreeRegressionModel:
-    tree = DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, maxDepth=depth, seed=seed)
+    tree = DecisionTreeRegressor(
+        featuresCol="features", labelCol=LABEL, maxDepth=depth, maxBins=MAX_BINS, seed=seed
+    )
     return tree.fit(as_vectors(train))
 
 
