@@ -189,18 +189,27 @@ def product_reviewer_counts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def product_reviewer_counts_approx(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per reviewed product key: HyperLogLog++ estimate of distinct reviewers."""
+def product_reviewer_counts_approx(reviews: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per reviewed product key: estimated distinct reviewers from an HLL sketch.
+
+    The sketch keeps small groups as exact coupon lists, so the many products
+    with few reviewers cost little memory and are counted almost exactly,
+    while a product with millions of reviewers costs at most 2^lg_k registers.
+    """
     return (
         reviews.where(F.col("asin").isNotNull())
         .groupBy("asin")
-        .agg(F.approx_count_distinct("reviewerID", rsd).alias("reviewers_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("reviewerID", lg_k)).alias("reviewers_approx"))
     )
 
 
-def distinct_reviewers_approx(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reviewers and distinct reviewed product keys, one row."""
+def distinct_reviewers_approx(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct reviewers and distinct reviewed product keys, one row.
+
+    Each task builds one mergeable sketch per column, so the work is a single
+    pass with no shuffle of keys; relative error is about 1.04 / 2^(lg_k / 2).
+    """
     return reviews.agg(
-        F.approx_count_distinct("reviewerID", rsd).alias("reviewers_approx"),
-        F.approx_count_distinct("asin", rsd).alias("products_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("reviewerID", lg_k)).alias("reviewers_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("asin", lg_k)).alias("products_approx"),
     )
