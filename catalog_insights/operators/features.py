@@ -85,8 +85,9 @@ def category_sales_features(products: DataFrame) -> DataFrame:
 def category_sales_report(products: DataFrame) -> DataFrame:
     """Category and sales-rank summary record.
 
-    The rank statistics cover every non-NULL rank of every map entry, and the
-    distinct sales categories every key, as in the original report.
+    The rank statistics cover every non-NULL rank of every map entry (not only
+    each product's best one), and the distinct sales categories count every
+    key, including keys whose rank is NULL.
     """
     cat = P.top_category("categories")
     base = products.agg(
@@ -137,7 +138,7 @@ def category_rating_summary(reviews: DataFrame, products: DataFrame) -> DataFram
         F.avg("price").alias("mean_price"),
         F.coalesce(F.sum("review_rows"), F.lit(0)).cast("bigint").alias("reviews"),
         F.coalesce(F.sum("rated_rows"), F.lit(0)).cast("bigint").alias("rated_reviews"),
-        (F.sum("rating_sum") / F.sum("rated_rows")).alias("mean_rating"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rated_rows")).alias("mean_rating"),
     )
 
 
