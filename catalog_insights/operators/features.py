@@ -9,6 +9,7 @@ share of the reviews cannot overload a task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -261,21 +262,42 @@ def _long_quantiles(wide: DataFrame, probs: list[float], names: list[str]) -> Da
 def product_feature_table(reviews: DataFrame, products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE) -> DataFrame:
     """One row per product joining the rating, category, neighbour and imputation features.
 
-    Every part is keyed by ``asin`` and derived from the same de-duplicated
-    catalogue, so the joins are one-to-one.
+    The de-duplicated catalogue is persisted once and every part reads it:
+    the per-product columns come from one projection of it, the two fill
+    prices from one single-row aggregate (broadcast), and the rating and
+    neighbour aggregates are keyed by ``asin`` like the catalogue itself, so
+    the joins need no further shuffle of the catalogue.  Blocks lost with an
+    executor are recomputed from the lineage.
     """
-    parts = [
-        product_ratings(reviews, products),
-        category_sales_features(products),
-        also_viewed_features(products, hot_share),
-        impute_products(products),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.join(part, "asin", "inner")
+    catalog = products.select("asin", "title", "price", "categories", "salesRank", "related").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    best = P.best_sales_entry("salesRank")
+    base = catalog.select(
+        "asin",
+        "price",
+        P.top_category("categories").alias("category"),
+        best["category"].alias("bestSalesCategory"),
+        best["rank"].alias("bestSalesRank"),
+        F.coalesce("title", F.lit("unknown")).alias("unknownImputedTitle"),
+        F.lit(1).alias("_k"),
+    )
+    fills = price_fill_values(catalog).select(F.lit(1).alias("_k"), "mean_price", "lower_median_price")
+    ratings = reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(
+        F.avg(R.present_rating("overall")).alias("meanRating"),
+        F.count(R.present_rating("overall")).alias("countRating"),
+    )
+    neighbours = also_viewed_features(catalog, hot_share).select("asin", "meanPriceAlsoViewed", "countAlsoViewed")
+    out = (
+        base.join(F.broadcast(fills), "_k", "left")
+        .join(ratings, "asin", "left")
+        .join(neighbours, "asin", "left")
+    )
     return out.select(
         "asin", "meanRating", "countRating", "category", "bestSalesCategory", "bestSalesRank",
-        "meanPriceAlsoViewed", "countAlsoViewed", "meanImputedPrice", "medianImputedPrice",
+        "meanPriceAlsoViewed", "countAlsoViewed",
+        F.coalesce("price", "mean_price").alias("meanImputedPrice"),
+        F.coalesce("price", "lower_median_price").alias("medianImputedPrice"),
         "unknownImputedTitle",
     )
 

@@ -14,6 +14,7 @@ with the hot keys salted over many tasks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,7 +190,13 @@ def _exists_flag(df: DataFrame, name: str) -> DataFrame:
 def quality_report(
     reviews: DataFrame, products: DataFrame, scale: int | None = 2, hot_share: float | None = DEFAULT_HOT_SHARE
 ) -> DataFrame:
-    """The six-part report as one row of maps and scalars (q1 to q6)."""
+    """The six-part report as one row of maps and scalars (q1 to q6).
+
+    Five parts read the catalogue, so the de-duplicated catalogue is persisted
+    once instead of being de-duplicated five times; lost blocks are recomputed
+    from the lineage.
+    """
+    products = products.persist(StorageLevel.MEMORY_AND_DISK)
     missing = missing_value_report(reviews, products, scale)
 
     def pct_map(table: str):
