@@ -154,7 +154,7 @@ def relation_features(
 ) -> DataFrame:
     """Length of the list under exactly ``relation`` and the mean price of its known, priced members."""
     lists = products.select("asin", P.relation_list("related", relation).alias("_list"))
-    members = lists.select("asin", F.explode("_list").alias("target"))
+    members = lists.select("asin", F.posexplode("_list").alias("position", "target"))
     priced = graph.lookup_target_prices(members, products, hot_share=hot_share)
     means = priced.groupBy("asin").agg(F.avg("target_price").alias(mean_name))
     return lists.select("asin", F.size("_list").cast("bigint").alias(count_name)).join(

@@ -37,23 +37,32 @@ def _catalog_keys(products: DataFrame, name: str = "target") -> DataFrame:
 def lookup_target_prices(
     members: DataFrame, products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE
 ) -> DataFrame:
-    """Attach ``target_price`` to list members whose target is a priced catalogue product."""
+    """Attach ``target_price`` to list members whose target is a priced catalogue product.
+
+    ``members`` holds (asin, position, target); a member is identified by its
+    source product and list position, which spreads a popular target's
+    mentions over the salted join.
+    """
     prices = products.where(F.col("price").isNotNull()).select(
         F.col("asin").alias("target"), F.col("price").alias("target_price")
     )
     hot = hot_keys(members, "target", hot_share) if hot_share else []
-    return join_unique_side(members, prices, "target", "inner", hot)
+    identity = [F.col(c) for c in members.columns if c != "target"]
+    return join_unique_side(members, prices, "target", "inner", hot, spread=identity)
 
 
 def related_neighbor_prices(products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE) -> DataFrame:
     """Per product and relation: listed elements, known elements, mean known price."""
     lists = products.select("asin", F.explode("related").alias("relation", "_list"))
     listed = lists.select("asin", "relation", F.coalesce(F.size("_list"), F.lit(0)).cast("bigint").alias("listed"))
-    members = lists.select("asin", "relation", F.explode("_list").alias("target"))
+    members = lists.select("asin", "relation", F.posexplode("_list").alias("position", "target"))
     catalog = products.select(F.col("asin").alias("target"), F.col("price").alias("target_price"),
                               F.lit(True).alias("_known"))
     hot = hot_keys(members, "target", hot_share) if hot_share else []
-    looked_up = join_unique_side(members.where(F.col("target").isNotNull()), catalog, "target", "inner", hot)
+    looked_up = join_unique_side(
+        members.where(F.col("target").isNotNull()), catalog, "target", "inner", hot,
+        spread=[F.col("asin"), F.col("relation"), F.col("position")],
+    )
     stats = looked_up.groupBy("asin", "relation").agg(
         F.count(F.lit(1)).alias("known"), F.avg("target_price").alias("mean_price")
     )
@@ -68,7 +77,10 @@ def dangling_related(products: DataFrame, hot_share: float | None = DEFAULT_HOT_
     edges = related_edges(products)
     grouped = edges.groupBy("asin", "relation", "target").agg(F.count(F.lit(1)).alias("occurrences"))
     hot = hot_keys(grouped, "target", hot_share) if hot_share else []
-    dangling = join_unique_side(grouped, _catalog_keys(products), "target", "left_anti", hot)
+    dangling = join_unique_side(
+        grouped, _catalog_keys(products), "target", "left_anti", hot,
+        spread=[F.col("asin"), F.col("relation")],
+    )
     return dangling.select("asin", "relation", "target", "occurrences")
 
 

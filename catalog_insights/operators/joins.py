@@ -7,9 +7,12 @@ key to one task.  ``join_unique_side`` salts the join instead:
 * ``hot_keys`` finds the keys holding at least ``share`` of the rows with a
   one-pass frequent-items sketch; it returns at most about ``1 / share`` keys,
   so the list is bounded whatever the table size.
-* Rows of a hot key get a salt from 0 to ``salts - 1``, taken round-robin from
-  the row's position, so even a run of identical copies is spread evenly;
-  all other rows get salt 0.
+* Rows of a hot key get a salt from 0 to ``salts - 1``: a hash of the row's
+  identity (``spread``), such as its file and position for a table read
+  from files, or its source and list position for a related-list element.
+  The salt is deterministic, so a task re-run after an executor loss sends
+  every row to the same place, and identical copies of one row still spread
+  because their identities differ.  All other rows get salt 0.
 * The unique side repeats each hot key's row once per salt (at most
   ``len(hot) * salts`` extra rows) and keeps salt 0 for the rest.
 * One shuffle join on (key, salt) then spreads each hot key over ``salts``
@@ -19,8 +22,9 @@ key to one task.  ``join_unique_side`` salts the join instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SALTS = 32
@@ -40,6 +44,20 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
     return sorted(k for k in (items or []) if k is not None)
 
 
+def row_identity(df: DataFrame) -> list[Column]:
+    """Columns that tell the rows of ``df`` apart, deterministically.
+
+    For a DataFrame read from files this is the file and the row's position in
+    it, which separates even identical copies; otherwise all columns.
+    """
+    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    try:
+        df.select(*identity).schema
+        return identity
+    except AnalysisException:
+        return [F.col(f"`{c}`") for c in df.columns]
+
+
 def join_unique_side(
     big: DataFrame,
     unique: DataFrame,
@@ -48,11 +66,13 @@ def join_unique_side(
     hot: list | None = None,
     unique_key: str | None = None,
     salts: int = DEFAULT_SALTS,
+    spread: list[Column] | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``unique`` (at most one row per key), spreading hot keys over ``salts`` tasks.
 
     ``how`` is one of inner, left, left_semi, left_anti.  ``hot`` lists the hot
     keys of ``big`` (see ``hot_keys``); with none, this is a plain join.
+    ``spread`` identifies each row of ``big`` (default: ``row_identity``).
     """
     if how not in {"inner", "left", "left_outer", "left_semi", "left_anti"}:
         raise ValueError(f"unsupported join type {how!r}")
@@ -60,10 +80,11 @@ def join_unique_side(
         unique = unique.withColumnRenamed(unique_key, key)
     if not hot:
         return big.join(unique, key, how)
+    identity = spread if spread is not None else row_identity(big)
     is_hot = F.col(key).isin(hot)
     salted_big = big.withColumn(
         "_salt",
-        F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+        F.when(is_hot, F.pmod(F.xxhash64(*identity), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
     )
     salted_unique = unique.withColumn(
         "_salt",

@@ -35,3 +35,19 @@ def test_same_rows_as_plain_join(skewed, how):
     split = sorted(map(tuple, join_unique_side(big, unique, "key", how, hot).collect()), key=repr)
     plain = sorted(map(tuple, big.join(unique, "key", how).collect()), key=repr)
     assert split == plain
+
+
+def test_copies_read_from_files_get_distinct_identities(spark, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from catalog_insights.operators.joins import row_identity
+
+    path = os.path.join(scratch_dir, "copies")
+    spark.createDataFrame([("hot", 1)] * 200, "key string, n int").coalesce(1).write.parquet(path)
+    copies = spark.read.parquet(path)
+    salts = copies.select(F.pmod(F.xxhash64(*row_identity(copies)), F.lit(32)).alias("s"))
+    assert salts.distinct().count() > 16
+    built = spark.createDataFrame([("hot", 1)] * 5, "key string, n int")
+    assert [c._jc.toString() for c in row_identity(built)] == ["key", "n"]
