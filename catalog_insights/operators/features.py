@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catalog_insights.functions import products as P
 from catalog_insights.functions import reviews as R
 from catalog_insights.operators import graph
-from catalog_insights.operators.joins import DEFAULT_HOT_SHARE
+from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_keys, join_unique_side
 from catalog_insights.operators.stats import exact_quantiles, measure_summary
 
 
@@ -317,3 +317,28 @@ def product_rating_trend(reviews: DataFrame, products: DataFrame) -> DataFrame:
         F.avg("r").alias("mean_rating"),
     )
     return per_year.join(products.select("asin"), "asin", "left_semi")
+
+
+def reviewer_rating_bias(reviews: DataFrame, products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Per reviewer: how far their ratings sit above or below each product's mean rating.
+
+    Only present ratings of catalogue products count.  Reviews are first
+    reduced to (reviewer, product) pairs; the pairs then meet the products'
+    mean ratings in a join salted on popular products, and per reviewer the
+    sum of (rating - product mean) is divided by the number of rated reviews.
+    """
+    rated = reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull()).select(
+        "reviewerID", "asin", R.present_rating("overall").alias("r")
+    ).where(F.col("r").isNotNull())
+    pairs = rated.groupBy("reviewerID", "asin").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("r").alias("s")
+    )
+    means = rated.groupBy("asin").agg(F.avg("r").alias("product_mean")).join(
+        products.select("asin"), "asin", "left_semi"
+    )
+    hot = hot_keys(pairs, "asin", hot_share) if hot_share else []
+    joined = join_unique_side(pairs, means, "asin", "inner", hot, spread=[F.col("reviewerID")])
+    return joined.groupBy("reviewerID").agg(
+        F.sum("n").alias("rated_reviews"),
+        (F.sum(F.col("s") - F.col("n") * F.col("product_mean")) / F.sum("n")).alias("mean_bias"),
+    )

@@ -7,11 +7,11 @@ partial row per map task to the shuffle, not all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_insights.functions import reviews as R
-from catalog_insights.operators.stats import describe_measures
+from catalog_insights.operators.stats import describe_measures, exact_quantiles
 from catalog_insights.sources.tables import REVIEW_COLUMNS
 
 PROFILE_MEASURES = [
@@ -213,3 +213,36 @@ def distinct_reviewers_approx(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("reviewerID", lg_k)).alias("reviewers_approx"),
         F.hll_sketch_estimate(F.hll_sketch_agg("asin", lg_k)).alias("products_approx"),
     )
+
+
+# A word is a maximal run of characters other than ASCII whitespace.
+WORD_PATTERN = r"[^ \t\n\r\f]+"
+
+
+def review_words(text: str) -> Column:
+    """Number of words in a review text; NULL text gives NULL."""
+    return F.regexp_count(F.col(text), F.lit(WORD_PATTERN))
+
+
+def text_length_by_rating(reviews: DataFrame) -> DataFrame:
+    """Per present rating (NULL for none): rows, texts, and mean and quartiles of words per text.
+
+    Quartiles interpolate linearly between ranks and are exact; they are
+    computed per rating without gathering any rating's texts in one task.
+    """
+    sized = reviews.select(
+        R.present_rating("overall").alias("overall"), review_words("reviewText").cast("double").alias("words")
+    )
+    counts = sized.groupBy("overall").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("words").alias("texts"),
+        F.avg("words").alias("mean_words"),
+    )
+    quartiles = exact_quantiles(
+        sized.withColumn("_g", F.coalesce(F.col("overall"), F.lit(-1.0))),
+        "words", [0.25, 0.5, 0.75], ["q25_words", "q50_words", "q75_words"], ["_g"], "linear",
+    )
+    keyed = counts.withColumn("_g", F.coalesce(F.col("overall"), F.lit(-1.0)))
+    return keyed.join(quartiles, "_g", "left").select(
+        "overall", "reviews", "texts", "mean_words", "q25_words", "q50_words", "q75_words"
+    )

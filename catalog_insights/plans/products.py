@@ -114,3 +114,10 @@ def product_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.reviews(spark, tables_dir, ["asin", "overall", "reviewTime"]),
         tables.products(spark, tables_dir, ["asin"]),
     )
+
+
+def reviewer_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.reviewer_rating_bias(
+        tables.reviews(spark, tables_dir, ["reviewerID", "asin", "overall"]),
+        tables.products(spark, tables_dir, ["asin"]),
+    )

@@ -68,3 +68,7 @@ def product_reviewer_counts_approx(spark: SparkSession, tables_dir: str) -> Data
 
 def distinct_reviewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.distinct_reviewers_approx(tables.reviews(spark, tables_dir, ["asin", "reviewerID"]))
+
+
+def text_length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.text_length_by_rating(tables.reviews(spark, tables_dir, ["overall", "reviewText"]))
