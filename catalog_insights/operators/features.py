@@ -17,7 +17,7 @@ from catalog_insights.functions import products as P
 from catalog_insights.functions import reviews as R
 from catalog_insights.operators import graph
 from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_keys, join_unique_side
-from catalog_insights.operators.stats import exact_quantiles, measure_summary
+from catalog_insights.operators.stats import exact_quantiles, measure_summary, side_by_side
 
 
 # --- ratings -----------------------------------------------------------------
@@ -105,8 +105,7 @@ def category_sales_report(products: DataFrame) -> DataFrame:
         F.var_samp("v").alias("variance_bestSalesRank"),
         F.count_distinct("k").alias("countDistinct_bestSalesCategory"),
     )
-    # Both sides are single-row aggregates; joining on a constant key keeps the plan a plain join.
-    joined = base.withColumn("_k", F.lit(1)).join(ranks.withColumn("_k", F.lit(1)), "_k")
+    joined = side_by_side([base, ranks])
     return joined.select(
         F.col("count_total").cast("bigint"),
         F.col("mean_bestSalesRank").cast("double"),
@@ -186,39 +185,33 @@ def price_fill_values(products: DataFrame) -> DataFrame:
     median = exact_quantiles(
         products.select("price"), "price", [0.5], ["lower_median_price"], interpolation="lower"
     )
-    joined = moments.withColumn("_k", F.lit(1)).join(median.withColumn("_k", F.lit(1)), "_k", "left")
-    return joined.select("priced_products", "mean_price", "lower_median_price")
+    return side_by_side([moments, median]).select("priced_products", "mean_price", "lower_median_price")
 
 
 def impute_products(products: DataFrame) -> DataFrame:
     """Prices filled with the mean and the lower median; NULL titles become 'unknown'.
 
-    The two fill values come from one single-row aggregate, joined on a
-    constant key so the catalogue is never collected and the fill row is a
-    broadcast of one row.
+    The two fill values come from one single-row result used as scalar
+    subqueries: computed once, inlined into the row projection, no join.
     """
-    fills = price_fill_values(products).select(
-        F.lit(1).alias("_k"), "mean_price", "lower_median_price"
-    )
-    joined = products.select("asin", "price", "title").withColumn("_k", F.lit(1)).join(
-        F.broadcast(fills), "_k", "left"
-    )
-    return joined.select(
+    mean_price, median_price = _fill_prices(products)
+    return products.select(
         "asin",
-        F.coalesce("price", "mean_price").alias("meanImputedPrice"),
-        F.coalesce("price", "lower_median_price").alias("medianImputedPrice"),
+        F.coalesce("price", mean_price).alias("meanImputedPrice"),
+        F.coalesce("price", median_price).alias("medianImputedPrice"),
         F.coalesce("title", F.lit("unknown")).alias("unknownImputedTitle"),
     )
 
 
+def _fill_prices(products: DataFrame):
+    fills = price_fill_values(products)
+    return (fills.select("mean_price").scalar(), fills.select("lower_median_price").scalar())
+
+
 def impute_products_report(products: DataFrame) -> DataFrame:
     imputed = impute_products(products)
-    base = measure_summary(imputed, ["meanImputedPrice", "medianImputedPrice"])
-    unknown = imputed.agg(
-        F.count_if(F.col("unknownImputedTitle") == F.lit("unknown")).alias("numUnknowns_unknownImputedTitle")
-    )
-    joined = base.withColumn("_k", F.lit(1)).join(unknown.withColumn("_k", F.lit(1)), "_k")
-    return joined.drop("_k")
+    unknown = F.count_if(F.col("unknownImputedTitle") == F.lit("unknown")).alias("numUnknowns_unknownImputedTitle")
+    return measure_summary(imputed, ["meanImputedPrice", "medianImputedPrice"], extra=[unknown])
 
 
 def price_quantiles(products: DataFrame, probs: list[float] | None = None) -> DataFrame:
@@ -264,7 +257,7 @@ def product_feature_table(reviews: DataFrame, products: DataFrame, hot_share: fl
 
     The de-duplicated catalogue is persisted once and every part reads it:
     the per-product columns come from one projection of it, the two fill
-    prices from one single-row aggregate (broadcast), and the rating and
+    prices from scalar subqueries over it, and the rating and
     neighbour aggregates are keyed by ``asin`` like the catalogue itself, so
     the joins need no further shuffle of the catalogue.  Blocks lost with an
     executor are recomputed from the lineage.
@@ -280,24 +273,19 @@ def product_feature_table(reviews: DataFrame, products: DataFrame, hot_share: fl
         best["category"].alias("bestSalesCategory"),
         best["rank"].alias("bestSalesRank"),
         F.coalesce("title", F.lit("unknown")).alias("unknownImputedTitle"),
-        F.lit(1).alias("_k"),
     )
-    fills = price_fill_values(catalog).select(F.lit(1).alias("_k"), "mean_price", "lower_median_price")
+    mean_price, median_price = _fill_prices(catalog)
     ratings = reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(
         F.avg(R.present_rating("overall")).alias("meanRating"),
         F.count(R.present_rating("overall")).alias("countRating"),
     )
     neighbours = also_viewed_features(catalog, hot_share).select("asin", "meanPriceAlsoViewed", "countAlsoViewed")
-    out = (
-        base.join(F.broadcast(fills), "_k", "left")
-        .join(ratings, "asin", "left")
-        .join(neighbours, "asin", "left")
-    )
+    out = base.join(ratings, "asin", "left").join(neighbours, "asin", "left")
     return out.select(
         "asin", "meanRating", "countRating", "category", "bestSalesCategory", "bestSalesRank",
         "meanPriceAlsoViewed", "countAlsoViewed",
-        F.coalesce("price", "mean_price").alias("meanImputedPrice"),
-        F.coalesce("price", "lower_median_price").alias("medianImputedPrice"),
+        F.coalesce("price", mean_price).alias("meanImputedPrice"),
+        F.coalesce("price", median_price).alias("medianImputedPrice"),
         "unknownImputedTitle",
     )
 

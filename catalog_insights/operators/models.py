@@ -17,6 +17,8 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalog_insights.operators.stats import side_by_side
+
 SPLIT_SEED = 20240607
 TREE_SEED = 42
 VALIDATION_SHARE = 0.25
@@ -74,15 +76,12 @@ def rating_model(train: DataFrame, test: DataFrame, depth: int = 5) -> DataFrame
 def rating_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test error of predicting the mean training rating for every example."""
     stats = train.agg(F.count(F.lit(1)).alias("train_rows"), F.avg(LABEL).alias("train_mean"))
-    # ``stats`` is one row; joining on a constant key broadcasts it to the test rows.
-    scored = test.select(LABEL, F.lit(1).alias("_k")).join(
-        F.broadcast(stats.withColumn("_k", F.lit(1))), "_k"
-    )
-    err = F.col("train_mean") - F.col(LABEL)
-    test_stats = scored.agg(
+    # The training mean reaches the test rows as a scalar subquery, evaluated once.
+    err = stats.select("train_mean").scalar() - F.col(LABEL)
+    test_stats = test.agg(
         F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(err * err)).alias("baseline_rmse")
     )
-    return stats.withColumn("_k", F.lit(1)).join(test_stats.withColumn("_k", F.lit(1)), "_k", "left").select(
+    return side_by_side([stats, test_stats]).select(
         F.col("train_rows").cast("bigint"),
         F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"),
         "train_mean",

@@ -27,6 +27,7 @@ from catalog_insights.operators.stats import (
     missing_percent,
     pearson_from_moments,
     report_round,
+    side_by_side,
 )
 from catalog_insights.sources.tables import PRODUCT_COLUMNS, REVIEW_COLUMNS
 
@@ -98,8 +99,7 @@ def price_summary(products: DataFrame, scale: int | None = 2) -> DataFrame:
         F.max("price").alias("max"),
     )
     median = exact_quantiles(prices, "price", [0.5], ["median"], interpolation="linear")
-    joined = moments.withColumn("_k", F.lit(1)).join(median.withColumn("_k", F.lit(1)), "_k", "left")
-    return joined.select(
+    return side_by_side([moments, median]).select(
         F.col("count").cast("bigint").alias("count"),
         *[report_round(F.col(c), scale).alias(c) for c in ["mean", "std", "median", "min", "max"]],
     )
@@ -220,10 +220,7 @@ def quality_report(
     )
     q5 = _exists_flag(orphan_reviews(reviews, products, hot_share), "q5")
     q6 = _exists_flag(graph.dangling_related(products, hot_share), "q6")
-    parts = [pct_map("products"), pct_map("reviews"), q2, q3, q4, q5, q6]
-    out = parts[0].withColumn("_k", F.lit(1))
-    for part in parts[1:]:
-        out = out.join(part.withColumn("_k", F.lit(1)), "_k")
+    out = side_by_side([pct_map("products"), pct_map("reviews"), q2, q3, q4, q5, q6])
     return out.select(
         F.col("q1_products").cast("map<string,double>"),
         F.col("q1_reviews").cast("map<string,double>"),

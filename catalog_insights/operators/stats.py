@@ -30,7 +30,25 @@ def report_round(c: Column, scale: int | None = 2) -> Column:
     return c if scale is None else F.bround(c, scale)
 
 
-def measure_summary(df: DataFrame, measures: list[str], count_name: str = "count_total") -> DataFrame:
+def side_by_side(frames: list[DataFrame]) -> DataFrame:
+    """Place the columns of several single-row results next to each other in one row.
+
+    Each frame becomes a scalar subquery (Spark evaluates it once and merges
+    subqueries over the same input), so no join is planned.  A frame with no
+    row contributes NULLs.
+    """
+    spark = frames[0].sparkSession
+    packed = [
+        f.select(F.struct(*[F.col(f"`{c}`") for c in f.columns]).alias("_r")).scalar().alias(f"_p{i}")
+        for i, f in enumerate(frames)
+    ]
+    row = spark.range(1).select(*packed)
+    return row.select(*[F.col(f"_p{i}").getField(c).alias(c) for i, f in enumerate(frames) for c in f.columns])
+
+
+def measure_summary(
+    df: DataFrame, measures: list[str], count_name: str = "count_total", extra: list[Column] | None = None
+) -> DataFrame:
     """One row: row count, then mean_x, variance_x (n-1) and numNulls_x per measure."""
     aggs = [F.count(F.lit(1)).alias(count_name)]
     for m in measures:
@@ -39,7 +57,7 @@ def measure_summary(df: DataFrame, measures: list[str], count_name: str = "count
             F.var_samp(m).cast("double").alias(f"variance_{m}"),
             F.count_if(F.col(m).isNull()).cast("bigint").alias(f"numNulls_{m}"),
         ]
-    return df.agg(*aggs)
+    return df.agg(*aggs, *(extra or []))
 
 
 def _fraction(p: float) -> Fraction:
@@ -51,6 +69,7 @@ def cumulative_counts(
     value_col: str,
     group_cols: list[str],
     buckets: int = DEFAULT_BUCKETS,
+    constant_groups: bool = False,
 ) -> DataFrame:
     """(group..., value, c, cum, total): ``cum`` counts rows with a value <= this one.
 
@@ -66,7 +85,11 @@ def cumulative_counts(
     bounds = vc.groupBy(*group_cols).agg(
         F.percentile_approx(v, probs, 10 * buckets).alias("_bounds")
     )
-    bucketed = vc.join(bounds, group_cols)
+    if constant_groups:
+        # A single group: its bounds arrive as a scalar subquery instead of a join.
+        bucketed = vc.withColumn("_bounds", bounds.select("_bounds").scalar())
+    else:
+        bucketed = vc.join(bounds, group_cols)
     bucketed = bucketed.withColumn(
         "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < v))
     ).drop("_bounds")
@@ -121,7 +144,9 @@ def exact_quantiles(
         group_cols = ["_all"]
     else:
         group_cols = keys
-    ranked = cumulative_counts(df.select(*group_cols, value_col), value_col, group_cols, buckets)
+    ranked = cumulative_counts(
+        df.select(*group_cols, value_col), value_col, group_cols, buckets, constant_groups=not keys
+    )
     v = F.col(value_col).cast("double")
     cum, total = F.col("cum"), F.col("total")
     aggs = []

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from catalog_insights.functions.custom import apply_scalar, word_count
 from catalog_insights.operators import text as ops
 from catalog_insights.operators.quality import review_key_counts
+from catalog_insights.operators.stats import side_by_side
 from catalog_insights.sources import tables
 
 TITLE_COLUMNS = ["asin", "title", "categories"]
@@ -52,7 +53,7 @@ def title_embeddings_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     syn_map = entries.agg(F.map_from_entries(F.collect_list(F.col("e"))).alias("_m"))
     counts = processed.agg(F.count(F.lit(1)).alias("count_total"))
     words = list(ops.QUERY_WORDS)
-    return counts.withColumn("_k", F.lit(1)).join(syn_map.withColumn("_k", F.lit(1)), "_k", "left").select(
+    return side_by_side([counts, syn_map]).select(
         "count_total",
         F.lit(vectors.vocabulary_size).cast("bigint").alias("size_vocabulary"),
         *[F.coalesce(F.col("_m")[w], F.array().cast("array<struct<word:string,similarity:double>>")).alias(f"word_{i}_synonyms")
