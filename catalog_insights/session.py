@@ -30,6 +30,42 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
     return conf
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MIN_SPLIT_BYTES = 128 * 1024 * 1024
+MAX_SPLIT_BYTES = 1024 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 65536
+
+
+def sizing_conf(
+    input_bytes: int,
+    total_cores: int,
+    shuffle_fraction: float = 0.1,
+    partition_bytes: int = TARGET_PARTITION_BYTES,
+) -> dict[str, str]:
+    """Partition settings for a given input size and cluster.
+
+    Scans split files so that every core gets a few splits (between 128 MB and
+    1 GB each).  The jobs project a few columns and aggregate map-side before
+    they shuffle, so a shuffle moves a fraction of the input
+    (``shuffle_fraction``); shuffles start with about ``partition_bytes`` of it
+    per partition, in whole waves over the cores, capped to keep the number of
+    shuffle blocks manageable, and adaptive execution merges small partitions
+    and splits skewed ones (above twice the target).
+    """
+    cores = max(1, total_cores)
+    split = min(MAX_SPLIT_BYTES, max(MIN_SPLIT_BYTES, input_bytes // (cores * 4)))
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    waves = max(1, -(-shuffle_bytes // (partition_bytes * cores)))
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(cores, waves * cores))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+    }
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "catalog_insights",
