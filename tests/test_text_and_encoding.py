@@ -97,3 +97,27 @@ def test_too_few_categories_is_a_clear_error(spark, products):
     few = products.where(F.col("asin") < F.lit("0"))
     with pytest.raises(ValueError, match="at least 15 categories"):
         encoding.encode_categories(few)
+
+
+def test_custom_word_count_matches_python(spark, sf001_dir):
+    from catalog_insights.plans import text as text_jobs
+    from compare import duckdb_rows
+
+    got = sorted((r["reviewerID"] or "", r["asin"] or "", r["reviewText_words"])
+                 for r in text_jobs.custom_scalar_apply(spark, sf001_dir).collect())
+    _, rows = duckdb_rows(sf001_dir, "SELECT reviewerID, asin, reviewText FROM reviews")
+    expected = sorted((a or "", b or "", None if t is None else len(t.split())) for a, b, t in rows)
+    assert got == expected
+
+
+def test_similar_products_match_brute_force(spark, fitted):
+    processed, vectors = fitted
+    emb = vectors.transform(processed)
+    rows = [(r["asin"], np.array(r["titleVector"])) for r in emb.collect()]
+    query_asin, q = next((a, v) for a, v in rows if v.any())
+    expected = sorted(
+        ((a, float(v @ q / (np.linalg.norm(v) * np.linalg.norm(q)))) for a, v in rows if a != query_asin and v.any()),
+        key=lambda x: (-round(x[1], 12), x[0]),
+    )[:10]
+    got = text.similar_products(emb, query_asin).orderBy("rank").collect()
+    assert [r["similarity"] for r in got] == pytest.approx([s for _, s in expected], abs=1e-9)
