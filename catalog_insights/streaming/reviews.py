@@ -44,6 +44,22 @@ class StreamPaths:
     checkpoint: str
 
 
+def catalog_keys(spark: SparkSession, products: DataFrame) -> DataFrame:
+    """Catalogue keys, hash-partitioned on ``asin`` and persisted for the life of a stream.
+
+    Micro-batches join against this one copy; because it is already
+    partitioned on the key, each batch shuffles only its own rows, never the
+    catalogue.  Lost blocks are recomputed from the catalogue.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return products.select("asin").repartition(partitions, "asin").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def known_keys(batch: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct product keys of a micro-batch that are in the catalogue."""
+    return batch.select("asin").where(F.col("asin").isNotNull()).distinct().join(keys, "asin", "left_semi")
+
+
 def read_review_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(REVIEW_SCHEMA)
     if files_per_batch:
@@ -95,22 +111,32 @@ def reviewer_profiles_result(spark: SparkSession, output: str) -> DataFrame:
 # --- product ratings ----------------------------------------------------------------
 
 def start_product_ratings(
-    spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None, available_now: bool = True
+    spark: SparkSession,
+    paths: StreamPaths,
+    products: DataFrame,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Running mean and count of present ratings per product key named by reviews."""
+    """Running mean and count of present ratings per catalogue product named by reviews.
+
+    State holds one row per product key seen; each batch writes the changed
+    rows of catalogue products only (keys naming no product are dropped).
+    """
     stream = read_review_stream(spark, paths.source, files_per_batch)
     rating = R.present_rating("overall")
     per_key = stream.where(F.col("asin").isNotNull()).groupBy("asin").agg(
         F.avg(rating).alias("meanRating"), F.count(rating).alias("countRating")
     )
-    return _start(
-        per_key, paths, lambda df, bid: _write_batch(df, paths.output, bid), "update", available_now
-    )
+    keys = catalog_keys(spark, products)
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        _write_batch(changes.join(keys, "asin", "left_semi"), paths.output, batch_id)
+
+    return _start(per_key, paths, write, "update", available_now)
 
 
-def product_ratings_result(spark: SparkSession, output: str, products: DataFrame) -> DataFrame:
-    """Ratings of catalogue products only; keys naming no product are left out on read."""
-    return latest_rows(spark, output, ["asin"]).join(products.select("asin"), "asin", "left_semi")
+def product_ratings_result(spark: SparkSession, output: str) -> DataFrame:
+    return latest_rows(spark, output, ["asin"])
 
 
 # --- daily counts with late rows --------------------------------------------------
@@ -166,16 +192,19 @@ def start_orphan_quarantine(
 ) -> StreamingQuery:
     """Append reviews of known products to ``paths.output`` and the rest, with a reason, to ``quarantine``.
 
-    The catalogue keys are a static table joined to every micro-batch; keys
-    that own a large share of a batch are salted over many tasks.
+    Each micro-batch first matches its distinct product keys against the
+    persisted, key-partitioned catalogue keys (only the batch's keys move),
+    then joins its rows to that small known set, salting keys that own a
+    large share of the batch.
     """
-    keys = products.select("asin").withColumn("_known", F.lit(True))
+    keys = catalog_keys(spark, products)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            known = known_keys(batch, keys).withColumn("_known", F.lit(True))
             hot = hot_keys(batch, "asin")
-            marked = join_unique_side(batch, keys, "asin", "left", hot)
+            marked = join_unique_side(batch, known, "asin", "left", hot)
             clean = marked.where(F.col("_known").isNotNull()).select(*REVIEW_COLUMNS)
             held = marked.where(F.col("_known").isNull()).select(
                 *REVIEW_COLUMNS,

@@ -65,8 +65,8 @@ def test_product_ratings_and_quarantine(spark, paths, scratch_dir):
     for rows in batches:
         write_batch(spark, paths.source, rows)
     products = distinct_products(products_df(spark))
-    streams.start_product_ratings(spark, paths, files_per_batch=1).awaitTermination()
-    streamed = streams.product_ratings_result(spark, paths.output, products)
+    streams.start_product_ratings(spark, paths, products, files_per_batch=1).awaitTermination()
+    streamed = streams.product_ratings_result(spark, paths.output)
     everything = reviews_df(spark, [r for b in batches for r in b])
     batch = features.product_ratings(everything, products).where("meanRating IS NOT NULL OR countRating IS NOT NULL")
     assert rows_of(streamed, "asin") == rows_of(batch, "asin")
