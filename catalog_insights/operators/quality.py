@@ -8,8 +8,8 @@
 Reviews meet the catalogue only after being reduced per product key (rating
 co-moments, key counts), so a product that owns a large share of the reviews
 costs one row per task in any shuffle.  Where review rows themselves must be
-returned (orphans), rows are matched against the catalogue keys in one scan,
-with the hot keys salted over many tasks.
+returned (orphans), the unknown keys are found from those per-key counts and,
+when few enough, broadcast to a map-side filter of the review rows.
 """
 
 from __future__ import annotations
@@ -126,15 +126,30 @@ def unknown_review_keys(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return review_key_counts(reviews).join(products.select("asin"), "asin", "left_anti")
 
 
+# Unknown product keys are broadcast to the review scan only up to this many.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
 def orphan_reviews(
-    reviews: DataFrame, products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE
+    reviews: DataFrame,
+    products: DataFrame,
+    hot_share: float | None = DEFAULT_HOT_SHARE,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Review rows whose asin is NULL or names no product, columns unchanged.
 
-    The anti-join runs on the review rows in one scan; the keys that own a
-    large share of the reviews are salted over many tasks instead of one.
+    The keys that name no product are found from per-key review counts (a
+    shuffle of one row per key and task) and counted.  When there are at most
+    ``max_broadcast_keys`` of them they are broadcast and the review rows are
+    filtered map-side, with no shuffle of review rows at all.  Beyond that the
+    rows take an anti-join against the catalogue keys, salted on hot keys.
     """
     rows = reviews.select(*REVIEW_COLUMNS)
+    unknown = unknown_review_keys(reviews, products).select("asin").persist(StorageLevel.MEMORY_AND_DISK)
+    if unknown.count() <= max_broadcast_keys:
+        marked = rows.join(F.broadcast(unknown.withColumn("_unknown", F.lit(True))), "asin", "left")
+        return marked.where(F.col("asin").isNull() | F.col("_unknown")).select(*REVIEW_COLUMNS)
+    unknown.unpersist()
     hot = hot_keys(rows, "asin", hot_share) if hot_share else []
     return join_unique_side(rows, products.select("asin"), "asin", "left_anti", hot).select(*REVIEW_COLUMNS)
 

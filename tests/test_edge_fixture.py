@@ -136,3 +136,10 @@ def test_all_null_prices_stay_null(spark):
     assert fills == {"priced_products": 0, "mean_price": None, "lower_median_price": None}
     assert {r["meanImputedPrice"] for r in features.impute_products(products).collect()} == {None}
     assert features.price_quantiles(products).count() == 0
+
+
+def test_orphans_same_with_and_without_broadcast(edge):
+    reviews, products = edge
+    broadcast = sorted(map(repr, quality.orphan_reviews(reviews, products).collect()))
+    salted = sorted(map(repr, quality.orphan_reviews(reviews, products, hot_share=0.1, max_broadcast_keys=0).collect()))
+    assert broadcast == salted and len(broadcast) == 1
