@@ -57,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True)
     run.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+    run.add_argument("--overwrite", action="store_true", help="replace an existing output")
     for command in ("quality-report", "feature-reports", "model-results"):
         p = sub.add_parser(command)
         p.add_argument("--tables", required=True)
@@ -72,7 +73,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.job not in registry:
             parser.error(f"unknown job {args.job!r}; see 'list'")
         df = registry[args.job](spark, args.tables)
-        df.write.mode("overwrite").format(args.format).option("header", "true").save(args.out)
+        mode = "overwrite" if args.overwrite else "errorifexists"
+        df.write.mode(mode).format(args.format).option("header", "true").save(args.out)
     elif args.command == "quality-report":
         result = jobs.quality_report_job(spark, args.tables, args.out)
         print(json.dumps({"output": result.output, "elapsed_seconds": round(result.elapsed_seconds, 3)}))

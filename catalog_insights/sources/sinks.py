@@ -3,6 +3,10 @@
 A result document is a single row turned into one JSON object; it is written
 as a single text file from one task, which is right only because the row is a
 bounded summary, never row-level data.
+
+Writers refuse to touch an existing output unless called with
+``mode="overwrite"``: data already at a caller's path is never removed by
+default.
 """
 
 from __future__ import annotations
@@ -16,12 +20,15 @@ STATISTIC_NAMES = {
 }
 
 
-def write_json_document(doc: DataFrame, value: Column, path: str) -> None:
+DEFAULT_MODE = "errorifexists"
+
+
+def write_json_document(doc: DataFrame, value: Column, path: str, mode: str = DEFAULT_MODE) -> None:
     """Write ``value`` of the single row of ``doc`` as one JSON object, NULL fields kept."""
     (
         doc.select(F.to_json(value, {"ignoreNullFields": "false"}).alias("value"))
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .text(path)
     )
 
@@ -43,22 +50,22 @@ def quality_document(report: DataFrame) -> DataFrame:
     )
 
 
-def save_record(record: DataFrame, root: str, name: str) -> str:
+def save_record(record: DataFrame, root: str, name: str, mode: str = DEFAULT_MODE) -> str:
     """Save a result record as JSON under ``root/name``; returns the path."""
     path = f"{root.rstrip('/')}/{name}"
-    record.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    record.coalesce(1).write.mode(mode).option("ignoreNullFields", "false").json(path)
     return path
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = DEFAULT_MODE) -> str:
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
-def write_text(lines: DataFrame, path: str) -> str:
+def write_text(lines: DataFrame, path: str, mode: str = DEFAULT_MODE) -> str:
     """Write a single string column as plain text lines."""
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode(mode).text(path)
     return path

@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from catalog_insights.functions import reviews as R
 from catalog_insights.operators import reviewers
 from catalog_insights.operators.joins import hot_keys, join_unique_side
+from catalog_insights.session import require_checkpoint_root
 from catalog_insights.sources.tables import REVIEW_COLUMNS
 
 REVIEW_SCHEMA = StructType(
@@ -43,6 +44,11 @@ class StreamPaths:
     output: str
     checkpoint: str
 
+    @classmethod
+    def in_checkpoint_root(cls, spark: SparkSession, job: str, source: str, output: str) -> "StreamPaths":
+        """Paths whose checkpoint lives under the cluster's shared ``spark.checkpoint.dir``."""
+        return cls(source, output, f"{require_checkpoint_root(spark)}/streams/{job}")
+
 
 def catalog_keys(spark: SparkSession, products: DataFrame) -> DataFrame:
     """Catalogue keys, hash-partitioned on ``asin`` and persisted for the life of a stream.
@@ -68,7 +74,7 @@ def read_review_stream(spark: SparkSession, source: str, files_per_batch: int |
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's folder: a retried batch overwrites its own earlier output."""
+    """Write this batch's own folder; a replayed batch replaces only what its earlier attempt wrote."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 

@@ -1,6 +1,5 @@
 """Approximate jobs stay within their stated error bounds (checked by brute force)."""
 
-import math
 from bisect import bisect_left, bisect_right
 
 import pytest

@@ -1,7 +1,5 @@
 """Rating split and regression trees: invariants instead of fixed values."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 

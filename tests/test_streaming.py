@@ -79,3 +79,10 @@ def test_product_ratings_and_quarantine(spark, paths, scratch_dir):
     assert held == [(None, "null_asin"), ("Z", "unknown_asin")]
     # ten rows arrive; the unknown key and the NULL key are held back
     assert streams.appended_rows(spark, routed.output).count() == 10 - 2
+
+
+def test_checkpoint_under_shared_folder(spark):
+    from catalog_insights.session import checkpoint_root
+
+    paths = streams.StreamPaths.in_checkpoint_root(spark, "profiles", "/in", "/out")
+    assert paths.checkpoint.startswith(checkpoint_root(spark).rstrip("/")) and paths.checkpoint.endswith("/streams/profiles")
