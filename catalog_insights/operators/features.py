@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catalog_insights.functions import products as P
 from catalog_insights.functions import reviews as R
 from catalog_insights.operators import graph
-from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_keys, join_unique_side
+from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_key_salts, join_unique_side
 from catalog_insights.operators.stats import exact_quantiles, measure_summary, side_by_side
 
 
@@ -324,7 +324,7 @@ def reviewer_rating_bias(reviews: DataFrame, products: DataFrame, hot_share: flo
     means = rated.groupBy("asin").agg(F.avg("r").alias("product_mean")).join(
         products.select("asin"), "asin", "left_semi"
     )
-    hot = hot_keys(pairs, "asin", hot_share) if hot_share else []
+    hot = hot_key_salts(pairs, "asin", hot_share) if hot_share else []
     joined = join_unique_side(pairs, means, "asin", "inner", hot, spread=[F.col("reviewerID")])
     return joined.groupBy("reviewerID").agg(
         F.sum("n").alias("rated_reviews"),

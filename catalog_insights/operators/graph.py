@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_insights.functions import products as P
-from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_keys, join_unique_side
+from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_key_salts, join_unique_side
 
 
 def related_edges(products: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def lookup_target_prices(
     prices = products.where(F.col("price").isNotNull()).select(
         F.col("asin").alias("target"), F.col("price").alias("target_price")
     )
-    hot = hot_keys(members, "target", hot_share) if hot_share else []
+    hot = hot_key_salts(members, "target", hot_share) if hot_share else []
     identity = [F.col(c) for c in members.columns if c != "target"]
     return join_unique_side(members, prices, "target", "inner", hot, spread=identity)
 
@@ -58,7 +58,7 @@ def related_neighbor_prices(products: DataFrame, hot_share: float | None = DEFAU
     members = lists.select("asin", "relation", F.posexplode("_list").alias("position", "target"))
     catalog = products.select(F.col("asin").alias("target"), F.col("price").alias("target_price"),
                               F.lit(True).alias("_known"))
-    hot = hot_keys(members, "target", hot_share) if hot_share else []
+    hot = hot_key_salts(members, "target", hot_share) if hot_share else []
     looked_up = join_unique_side(
         members.where(F.col("target").isNotNull()), catalog, "target", "inner", hot,
         spread=[F.col("asin"), F.col("relation"), F.col("position")],
@@ -76,7 +76,7 @@ def dangling_related(products: DataFrame, hot_share: float | None = DEFAULT_HOT_
     """(asin, relation, target, occurrences) for elements that are NULL or name no product."""
     edges = related_edges(products)
     grouped = edges.groupBy("asin", "relation", "target").agg(F.count(F.lit(1)).alias("occurrences"))
-    hot = hot_keys(grouped, "target", hot_share) if hot_share else []
+    hot = hot_key_salts(grouped, "target", hot_share) if hot_share else []
     dangling = join_unique_side(
         grouped, _catalog_keys(products), "target", "left_anti", hot,
         spread=[F.col("asin"), F.col("relation")],

@@ -7,16 +7,19 @@ key to one task.  ``join_unique_side`` salts the join instead:
 * ``hot_keys`` finds the keys holding at least ``share`` of the rows with a
   one-pass frequent-items sketch; it returns at most about ``1 / share`` keys,
   so the list is bounded whatever the table size.
+* ``hot_key_salts`` measures each hot key's share of the rows in one pass
+  and gives it ``share * shuffle partitions`` salts, so each salted piece is
+  about as large as an average partition at any data or cluster size.
 * Rows of a hot key get a salt from 0 to ``salts - 1``: a hash of the row's
   identity (``spread``), such as its file and position for a table read
   from files, or its source and list position for a related-list element.
   The salt is deterministic, so a task re-run after an executor loss sends
   every row to the same place, and identical copies of one row still spread
   because their identities differ.  All other rows get salt 0.
-* The unique side repeats each hot key's row once per salt (at most
-  ``len(hot) * salts`` extra rows) and keeps salt 0 for the rest.
-* One shuffle join on (key, salt) then spreads each hot key over ``salts``
-  tasks.  The large side is scanned once, and every large-side row still
+* The unique side repeats each hot key's row once per salt (at most one
+  row per salt, so bounded by the shuffle partitions times the number of
+  hot keys) and keeps salt 0 for the rest.
+* One shuffle join on (key, salt) then spreads each hot key over its salts.  The large side is scanned once, and every large-side row still
   meets exactly the one matching row, so the result equals a plain join.
 """
 
@@ -44,6 +47,32 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
     return sorted(k for k in (items or []) if k is not None)
 
 
+def hot_key_salts(
+    df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE, partitions: int | None = None
+) -> dict:
+    """Salt count for each hot key: its share of the rows times the shuffle partitions.
+
+    One pass counts all rows and the rows of every candidate key together.
+    Keys that would get a single salt are left out (they are not hot at this
+    partition count).
+    """
+    hot = hot_keys(df, key, share)
+    if not hot:
+        return {}
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count_if(F.col(key) == F.lit(k)).alias(f"_k{i}") for i, k in enumerate(hot)],
+    ).first()
+    total = counts["_total"] or 1
+    salts = {}
+    for i, k in enumerate(hot):
+        n = min(partitions, -(-counts[f"_k{i}"] * partitions // total))
+        if n > 1:
+            salts[k] = int(n)
+    return salts
+
+
 def row_identity(df: DataFrame) -> list[Column]:
     """Columns that tell the rows of ``df`` apart, deterministically.
 
@@ -63,16 +92,17 @@ def join_unique_side(
     unique: DataFrame,
     key: str,
     how: str = "inner",
-    hot: list | None = None,
+    hot: list | dict | None = None,
     unique_key: str | None = None,
     salts: int = DEFAULT_SALTS,
     spread: list[Column] | None = None,
 ) -> DataFrame:
-    """Join ``big`` to ``unique`` (at most one row per key), spreading hot keys over ``salts`` tasks.
+    """Join ``big`` to ``unique`` (at most one row per key), spreading hot keys over several tasks.
 
-    ``how`` is one of inner, left, left_semi, left_anti.  ``hot`` lists the hot
-    keys of ``big`` (see ``hot_keys``); with none, this is a plain join.
-    ``spread`` identifies each row of ``big`` (default: ``row_identity``).
+    ``how`` is one of inner, left, left_semi, left_anti.  ``hot`` maps each hot
+    key of ``big`` to its number of salts (see ``hot_key_salts``), or lists hot
+    keys that all get ``salts``; with none, this is a plain join.  ``spread``
+    identifies each row of ``big`` (default: ``row_identity``).
     """
     if how not in {"inner", "left", "left_outer", "left_semi", "left_anti"}:
         raise ValueError(f"unsupported join type {how!r}")
@@ -80,14 +110,16 @@ def join_unique_side(
         unique = unique.withColumnRenamed(unique_key, key)
     if not hot:
         return big.join(unique, key, how)
+    per_key = hot if isinstance(hot, dict) else {k: salts for k in hot}
     identity = spread if spread is not None else row_identity(big)
-    is_hot = F.col(key).isin(hot)
+    # Salt count of the row's key: a literal map of at most a few hundred hot keys.
+    count_of = F.create_map(*[x for k, n in per_key.items() for x in (F.lit(k), F.lit(int(n)))])[F.col(key)]
     salted_big = big.withColumn(
         "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(*identity), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+        F.coalesce(F.pmod(F.xxhash64(*identity), count_of), F.lit(0)).cast("int"),
     )
     salted_unique = unique.withColumn(
         "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        F.explode(F.coalesce(F.sequence(F.lit(0), count_of - 1), F.array(F.lit(0)))),
     )
     return salted_big.join(salted_unique, [key, "_salt"], how).drop("_salt")

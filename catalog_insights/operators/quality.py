@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from catalog_insights.functions import products as P
 from catalog_insights.operators import graph
 from catalog_insights.operators.features import review_rating_totals
-from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_keys, join_unique_side
+from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_key_salts, join_unique_side
 from catalog_insights.operators.stats import (
     exact_quantiles,
     missing_percent,
@@ -150,7 +150,7 @@ def orphan_reviews(
         marked = rows.join(F.broadcast(unknown.withColumn("_unknown", F.lit(True))), "asin", "left")
         return marked.where(F.col("asin").isNull() | F.col("_unknown")).select(*REVIEW_COLUMNS)
     unknown.unpersist()
-    hot = hot_keys(rows, "asin", hot_share) if hot_share else []
+    hot = hot_key_salts(rows, "asin", hot_share) if hot_share else []
     return join_unique_side(rows, products.select("asin"), "asin", "left_anti", hot).select(*REVIEW_COLUMNS)
 
 

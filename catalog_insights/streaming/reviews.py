@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from catalog_insights.functions import reviews as R
 from catalog_insights.operators import reviewers
-from catalog_insights.operators.joins import hot_keys, join_unique_side
+from catalog_insights.operators.joins import hot_key_salts, join_unique_side
 from catalog_insights.session import require_checkpoint_root
 from catalog_insights.sources.tables import REVIEW_COLUMNS
 
@@ -209,7 +209,7 @@ def start_orphan_quarantine(
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             known = known_keys(batch, keys).withColumn("_known", F.lit(True))
-            hot = hot_keys(batch, "asin")
+            hot = hot_key_salts(batch, "asin")
             marked = join_unique_side(batch, known, "asin", "left", hot)
             clean = marked.where(F.col("_known").isNotNull()).select(*REVIEW_COLUMNS)
             held = marked.where(F.col("_known").isNull()).select(

@@ -51,3 +51,18 @@ def test_copies_read_from_files_get_distinct_identities(spark, scratch_dir):
     assert salts.distinct().count() > 16
     built = spark.createDataFrame([("hot", 1)] * 5, "key string, n int")
     assert [c._jc.toString() for c in row_identity(built)] == ["key", "n"]
+
+
+def test_salts_follow_each_keys_share(skewed):
+    from catalog_insights.operators.joins import hot_key_salts
+
+    big, unique = skewed
+    # 425 rows: "hot" holds 300, so at 8 partitions it needs ceil(300 * 8 / 425) = 6 salts.
+    salts = hot_key_salts(big, "key", 0.02, partitions=8)
+    assert salts.get("hot") == 6
+    assert all(1 < n <= 8 for n in salts.values())
+    assert hot_key_salts(big, "key", 0.02, partitions=400)["hot"] == 283
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        split = sorted(map(tuple, join_unique_side(big, unique, "key", how, salts).collect()), key=repr)
+        plain = sorted(map(tuple, big.join(unique, "key", how).collect()), key=repr)
+        assert split == plain
