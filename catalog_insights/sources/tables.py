@@ -8,6 +8,7 @@ columns a job asks for, so the Parquet scan prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 REVIEW_COLUMNS = [
     "reviewerID", "asin", "reviewerName", "helpful", "reviewText",
@@ -32,15 +33,29 @@ def reviews(spark: SparkSession, tables_dir: str, columns: list[str] | None = No
     return df.select(*(columns or REVIEW_COLUMNS))
 
 
+def _has_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return True
+    if isinstance(dtype, T.ArrayType):
+        return _has_map(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    return False
+
+
 def distinct_products(df: DataFrame) -> DataFrame:
     """One row per product key.
 
-    Rows that share ``asin`` are copies, so keeping one per key equals removing
-    exact repeats; grouping on the key alone also works for the map columns,
-    which Spark cannot compare.  The aggregate leaves the result hash-partitioned
-    on ``asin``, which later joins on that key reuse.
+    Rows that share ``asin`` are copies, so removing exact repeats keeps one
+    row per key.  Without map columns the rows are hash-partitioned on
+    ``asin`` and de-duplicated with a hash aggregate in place; map columns
+    cannot be compared, so then one row per key is kept with a sort-based
+    aggregate.  Either way the result stays hash-partitioned on ``asin`` for
+    later joins on that key.
     """
-    return df.dropDuplicates(["asin"])
+    if any(_has_map(f.dataType) for f in df.schema.fields):
+        return df.dropDuplicates(["asin"])
+    return df.repartition("asin").distinct()
 
 
 def products(
