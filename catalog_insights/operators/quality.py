@@ -106,11 +106,15 @@ def price_summary(products: DataFrame, scale: int | None = 2) -> DataFrame:
 
 
 def category_counts(products: DataFrame, repairs: dict[str, str] | None = None) -> DataFrame:
-    """Products per cleaned top-level label ('' for products without one)."""
+    """Products per cleaned top-level label ('' for products without one), most frequent first.
+
+    The sort runs over the aggregated labels only (one row per label).
+    """
     return (
         products.select(P.category_label("categories", repairs).alias("category"))
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("count"))
+        .orderBy(F.desc("count"), F.asc("category"))
     )
 
 
@@ -229,9 +233,10 @@ def quality_report(
         ).alias("q3")
     )
     # Category labels are few (bounded by the category vocabulary), so their
-    # counts fit one map value.
+    # counts fit one map value, listed most frequent first.
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("neg"), "category", "count")))
     q4 = category_counts(products).agg(
-        F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("q4")
+        F.map_from_entries(F.transform(ranked, lambda e: F.struct(e["category"], e["count"]))).alias("q4")
     )
     q5 = _exists_flag(orphan_reviews(reviews, products, hot_share), "q5")
     q6 = _exists_flag(graph.dangling_related(products, hot_share), "q6")

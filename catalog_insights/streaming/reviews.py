@@ -88,9 +88,19 @@ def _start(stream: DataFrame, paths: StreamPaths, handler, output_mode: str, ava
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Newest version of each key across all batch folders of an update-mode table."""
+def latest_rows(spark: SparkSession, path: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
+    """Newest version of each key across the batch folders of an update-mode table.
+
+    With ``snapshot`` (written by ``compact_changes``), only batches newer than
+    the snapshot are read next to it, so reads do not grow with the stream's age.
+    """
     changes = spark.read.parquet(path)
+    if snapshot:
+        base = spark.read.parquet(snapshot)
+        covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        if covered is not None:
+            changes = changes.where(F.col(BATCH_COLUMN) > F.lit(covered))
+        changes = changes.unionByName(base.select(*changes.columns))
     value_cols = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     newest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*value_cols), F.col(BATCH_COLUMN)).alias("_v")
@@ -98,6 +108,14 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def compact_changes(spark: SparkSession, path: str, keys: list[str], snapshot_out: str) -> str:
+    """Write the newest version of every key, tagged with the last batch it covers, as a new snapshot."""
+    covered = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
+    newest = latest_rows(spark, path, keys).withColumn(BATCH_COLUMN, F.lit(covered).cast("int"))
+    newest.write.mode("errorifexists").parquet(snapshot_out)
+    return snapshot_out
+
+
 # --- reviewer profiles -----------------------------------------------------------
 
 def start_reviewer_profiles(

@@ -40,7 +40,11 @@ def test_imputation_keeps_present_values(real):
 
 
 def rows(df):
-    return sorted(map(repr, df.collect()))
+    """Rows sorted, with doubles rounded: summation order may move the last digits."""
+    def norm(v):
+        return float(f"{v:.10g}") if isinstance(v, float) and not math.isnan(v) else v
+
+    return sorted(repr(tuple(norm(v) for v in r)) for r in df.collect())
 
 
 def test_results_survive_repartitioning(real):

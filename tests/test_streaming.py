@@ -86,3 +86,17 @@ def test_checkpoint_under_shared_folder(spark):
 
     paths = streams.StreamPaths.in_checkpoint_root(spark, "profiles", "/in", "/out")
     assert paths.checkpoint.startswith(checkpoint_root(spark).rstrip("/")) and paths.checkpoint.endswith("/streams/profiles")
+
+
+def test_compacted_snapshot_reads_the_same(spark, paths, scratch_dir):
+    batches = review_batches()
+    for rows in batches[:2]:
+        write_batch(spark, paths.source, rows)
+    streams.start_reviewer_profiles(spark, paths, files_per_batch=1).awaitTermination()
+    snapshot = streams.compact_changes(spark, paths.output, ["reviewerID"], os.path.join(scratch_dir, "snap"))
+    for rows in batches[2:]:
+        write_batch(spark, paths.source, rows)
+    streams.start_reviewer_profiles(spark, paths, files_per_batch=1).awaitTermination()
+    full = streams.latest_rows(spark, paths.output, ["reviewerID"])
+    from_snapshot = streams.latest_rows(spark, paths.output, ["reviewerID"], snapshot=snapshot)
+    assert rows_of(full, "reviewerID") == rows_of(from_snapshot, "reviewerID")
