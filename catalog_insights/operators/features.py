@@ -204,8 +204,9 @@ def impute_products(products: DataFrame) -> DataFrame:
 
 
 def _fill_prices(products: DataFrame):
-    fills = price_fill_values(products)
-    return (fills.select("mean_price").scalar(), fills.select("lower_median_price").scalar())
+    """Both fill prices from one scalar subquery, evaluated once."""
+    fills = price_fill_values(products).select(F.struct("mean_price", "lower_median_price").alias("f")).scalar()
+    return fills.getField("mean_price"), fills.getField("lower_median_price")
 
 
 def impute_products_report(products: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,8 +79,14 @@ def cumulative_counts(
     about 1/buckets of a group's distinct values.
     """
     v = F.col(value_col)
-    vc = values.where(v.isNotNull() & ~_is_nan(values, value_col)).groupBy(*group_cols, value_col).agg(
-        F.count(F.lit(1)).alias("c")
+    # Bucket bounds, bucket totals and running counts all read the value counts,
+    # so they are computed once and kept (one row per distinct value; lost
+    # blocks are recomputed from the lineage).
+    vc = (
+        values.where(v.isNotNull() & ~_is_nan(values, value_col))
+        .groupBy(*group_cols, value_col)
+        .agg(F.count(F.lit(1)).alias("c"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     probs = [i / buckets for i in range(1, buckets)]
     bounds = vc.groupBy(*group_cols).agg(

@@ -13,7 +13,7 @@ REVIEW_SCHEMA = (
     "overall double, summary string, unixReviewTime double, reviewTime string"
 )
 
-# Six products: a doubled space, NULL/''/'unknown' titles, missing prices, every
+# Made-up catalogue for the tests.  Six products: a doubled space, NULL/''/'unknown' titles, missing prices, every
 # empty form of categories and salesRank, and related lists with repeats,
 # unknown keys ('Z') and empty lists.
 EDGE_PRODUCTS = [
@@ -27,6 +27,7 @@ EDGE_PRODUCTS = [
 ]
 
 
+# Made-up reviews for the tests; "Z" names no product.
 def _review(reviewer, asin, overall, helpful, review_time):
     return (reviewer, asin, None, helpful, None, overall, None, None, review_time)
 
