@@ -50,3 +50,14 @@ def test_saved_records(spark, sf001_dir, scratch_dir):
     assert rec["count_total"] > 0 and "numNulls_meanRating" in rec
     path = jobs.write_feature_table(spark, sf001_dir, os.path.join(scratch_dir, "features"))
     assert spark.read.parquet(path).count() == rec["count_total"]
+
+
+def test_model_and_embedding_records(spark, sf001_dir, scratch_dir):
+    saved = jobs.save_model_results(spark, sf001_dir, scratch_dir)
+    assert set(read_document(saved["rating_model"])) == {"test_rmse"}
+    sweep = read_document(saved["rating_model_tuning"])
+    assert set(sweep) == {"valid_rmse_depth_5", "valid_rmse_depth_7", "valid_rmse_depth_9", "valid_rmse_depth_12",
+                          "best_depth", "test_rmse"}
+    record = read_document(jobs.save_title_embedding_results(spark, sf001_dir, scratch_dir))
+    assert set(record) == {"count_total", "size_vocabulary", "word_0_synonyms", "word_1_synonyms", "word_2_synonyms"}
+    assert record["size_vocabulary"] >= 0 and record["count_total"] > 0
