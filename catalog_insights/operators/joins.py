@@ -4,11 +4,10 @@ Review and related-list rows concentrate on a few popular products: one key
 may hold a third of all rows.  A plain shuffle join sends every row of such a
 key to one task.  ``join_unique_side`` salts the join instead:
 
-* ``hot_keys`` finds the keys holding at least ``share`` of the rows with a
-  one-pass frequent-items sketch; it returns at most about ``1 / share`` keys,
-  so the list is bounded whatever the table size.
-* ``hot_key_salts`` measures each hot key's share of the rows in one pass
-  and gives it ``share * shuffle partitions`` salts, so each salted piece is
+* ``hot_key_salts`` finds the keys holding at least ``share`` of the rows, and
+  their row counts, in one pass with a frequent-items sketch (at most about
+  ``1 / share`` keys, so the result is bounded whatever the table size), and
+  gives each ``share * shuffle partitions`` salts, so each salted piece is
   about as large as an average partition at any data or cluster size.
 * Rows of a hot key get a salt from 0 to ``salts - 1``: a hash of the row's
   identity (``spread``), such as its file and position for a table read
@@ -33,18 +32,28 @@ DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SALTS = 32
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
-    """Candidate hot keys: every non-NULL key holding at least ``share`` of the rows.
+def _top_keys(df: DataFrame, key: str, share: float) -> tuple[int, list[tuple]]:
+    """Row count and (key, estimated rows) of the most frequent non-NULL keys, in one pass.
 
-    Uses Spark's single-pass frequent-items sketch: each task keeps at most
-    ``1 / share`` counters and the merged result has the same bound, so the
-    list sent to the driver is small however large the table.  The sketch may
-    add a few keys below the threshold; salting them as well is harmless.
+    Uses Spark's ``approx_top_k`` frequent-items sketch: every task keeps a
+    fixed number of counters, so memory and the result sent to the driver stay
+    bounded (about ``1 / share`` keys) however large the table.
     """
-    column = f"{key}_freqItems"
-    row = df.select(key).where(F.col(key).isNotNull()).freqItems([key], share).first()
-    items = row[column] if row is not None else []
-    return sorted(k for k in (items or []) if k is not None)
+    k = int(1 / share) + 1
+    tracked = max(10 * k, 1000)
+    row = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("_top"),
+    ).first()
+    total = row["_n"] or 0
+    top = [(item["item"], item["count"]) for item in (row["_top"] or []) if item["item"] is not None]
+    return total, top
+
+
+def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
+    """Non-NULL keys holding at least ``share`` of the rows (by the sketch's estimate)."""
+    total, top = _top_keys(df, key, share)
+    return sorted(k for k, n in top if total and n >= share * total)
 
 
 def hot_key_salts(
@@ -52,24 +61,20 @@ def hot_key_salts(
 ) -> dict:
     """Salt count for each hot key: its share of the rows times the shuffle partitions.
 
-    One pass counts all rows and the rows of every candidate key together.
-    Keys that would get a single salt are left out (they are not hot at this
-    partition count).
+    One pass estimates the row count of the most frequent keys.  Keys that
+    would get a single salt are left out (they are not hot at this partition
+    count).
     """
-    hot = hot_keys(df, key, share)
-    if not hot:
+    total, top = _top_keys(df, key, share)
+    if not total:
         return {}
     partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(F.col(key) == F.lit(k)).alias(f"_k{i}") for i, k in enumerate(hot)],
-    ).first()
-    total = counts["_total"] or 1
     salts = {}
-    for i, k in enumerate(hot):
-        n = min(partitions, -(-counts[f"_k{i}"] * partitions // total))
-        if n > 1:
-            salts[k] = int(n)
+    for k, n in top:
+        if n >= share * total:
+            count = min(partitions, -(-n * partitions // total))
+            if count > 1:
+                salts[k] = int(count)
     return salts
 
 
