@@ -11,7 +11,8 @@ key to one task.  ``join_unique_side`` salts the join instead:
   about as large as an average partition at any data or cluster size.
 * Rows of a hot key get a salt from 0 to ``salts - 1``: a hash of the row's
   identity (``spread``), such as its file and position for a table read
-  from files, or its source and list position for a related-list element.
+  from files (``file_row_identity``), or its source and list position for a
+  related-list element.
   The salt is deterministic, so a task re-run after an executor loss sends
   every row to the same place, and identical copies of one row still spread
   because their identities differ.  All other rows get salt 0.
@@ -26,7 +27,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SALTS = 32
@@ -78,18 +78,18 @@ def hot_key_salts(
     return salts
 
 
-def row_identity(df: DataFrame) -> list[Column]:
-    """Columns that tell the rows of ``df`` apart, deterministically.
+def file_row_identity() -> list[Column]:
+    """Identity of a row read from files: its file and its position in that file.
 
-    For a DataFrame read from files this is the file and the row's position in
-    it, which separates even identical copies; otherwise all columns.
+    Valid for DataFrames that come straight from a file scan (after selects and
+    filters); it tells apart even identical copies of one row.
     """
-    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    try:
-        df.select(*identity).schema
-        return identity
-    except AnalysisException:
-        return [F.col(f"`{c}`") for c in df.columns]
+    return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+
+
+def row_identity(df: DataFrame) -> list[Column]:
+    """Identity of a row from its values: all columns (identical copies share it)."""
+    return [F.col(f"`{c}`") for c in df.columns]
 
 
 def join_unique_side(

@@ -15,7 +15,7 @@ when few enough, broadcast to a map-side filter of the review rows.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_insights.functions import products as P
@@ -139,6 +139,7 @@ def orphan_reviews(
     products: DataFrame,
     hot_share: float | None = DEFAULT_HOT_SHARE,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    spread: list[Column] | None = None,
 ) -> DataFrame:
     """Review rows whose asin is NULL or names no product, columns unchanged.
 
@@ -146,7 +147,8 @@ def orphan_reviews(
     shuffle of one row per key and task) and counted.  When there are at most
     ``max_broadcast_keys`` of them they are broadcast and the review rows are
     filtered map-side, with no shuffle of review rows at all.  Beyond that the
-    rows take an anti-join against the catalogue keys, salted on hot keys.
+    rows take an anti-join against the catalogue keys, salted on hot keys;
+    ``spread`` identifies review rows for the salt (see ``joins``).
     """
     rows = reviews.select(*REVIEW_COLUMNS)
     unknown = unknown_review_keys(reviews, products).select("asin").persist(StorageLevel.MEMORY_AND_DISK)
@@ -155,7 +157,9 @@ def orphan_reviews(
         return marked.where(F.col("asin").isNull() | F.col("_unknown")).select(*REVIEW_COLUMNS)
     unknown.unpersist()
     hot = hot_key_salts(rows, "asin", hot_share) if hot_share else []
-    return join_unique_side(rows, products.select("asin"), "asin", "left_anti", hot).select(*REVIEW_COLUMNS)
+    return join_unique_side(rows, products.select("asin"), "asin", "left_anti", hot, spread=spread).select(
+        *REVIEW_COLUMNS
+    )
 
 
 def products_without_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -207,7 +211,11 @@ def _exists_flag(df: DataFrame, name: str) -> DataFrame:
 
 
 def quality_report(
-    reviews: DataFrame, products: DataFrame, scale: int | None = 2, hot_share: float | None = DEFAULT_HOT_SHARE
+    reviews: DataFrame,
+    products: DataFrame,
+    scale: int | None = 2,
+    hot_share: float | None = DEFAULT_HOT_SHARE,
+    spread: list[Column] | None = None,
 ) -> DataFrame:
     """The six-part report as one row of maps and scalars (q1 to q6).
 
@@ -238,7 +246,7 @@ def quality_report(
     q4 = category_counts(products).agg(
         F.map_from_entries(F.transform(ranked, lambda e: F.struct(e["category"], e["count"]))).alias("q4")
     )
-    q5 = _exists_flag(orphan_reviews(reviews, products, hot_share), "q5")
+    q5 = _exists_flag(orphan_reviews(reviews, products, hot_share, spread=spread), "q5")
     q6 = _exists_flag(graph.dangling_related(products, hot_share), "q6")
     out = side_by_side([pct_map("products"), pct_map("reviews"), q2, q3, q4, q5, q6])
     return out.select(

@@ -42,12 +42,12 @@ def test_copies_read_from_files_get_distinct_identities(spark, scratch_dir):
 
     from pyspark.sql import functions as F
 
-    from catalog_insights.operators.joins import row_identity
+    from catalog_insights.operators.joins import file_row_identity, row_identity
 
     path = os.path.join(scratch_dir, "copies")
     spark.createDataFrame([("hot", 1)] * 200, "key string, n int").coalesce(1).write.parquet(path)
-    copies = spark.read.parquet(path)
-    salts = copies.select(F.pmod(F.xxhash64(*row_identity(copies)), F.lit(32)).alias("s"))
+    copies = spark.read.parquet(path).where("n = 1").select("key")
+    salts = copies.select(F.pmod(F.xxhash64(*file_row_identity()), F.lit(32)).alias("s"))
     assert salts.distinct().count() > 16
     built = spark.createDataFrame([("hot", 1)] * 5, "key string, n int")
     assert [c._jc.toString() for c in row_identity(built)] == ["key", "n"]
@@ -66,3 +66,15 @@ def test_salts_follow_each_keys_share(skewed):
         split = sorted(map(tuple, join_unique_side(big, unique, "key", how, salts).collect()), key=repr)
         plain = sorted(map(tuple, big.join(unique, "key", how).collect()), key=repr)
         assert split == plain
+
+
+def test_orphans_salted_on_file_rows_match_broadcast(spark, sf001_dir):
+    from catalog_insights.operators import quality
+    from catalog_insights.operators.joins import file_row_identity
+    from catalog_insights.sources import tables
+
+    reviews, products = tables.reviews(spark, sf001_dir), tables.products(spark, sf001_dir, ["asin"])
+    broadcast = quality.orphan_reviews(reviews, products)
+    salted = quality.orphan_reviews(reviews, products, hot_share=0.01, max_broadcast_keys=0,
+                                    spread=file_row_identity())
+    assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, salted.collect()))
