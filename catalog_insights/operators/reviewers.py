@@ -7,6 +7,7 @@ partial row per map task to the shuffle, not all of its rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,16 +137,49 @@ def review_parse_failures(reviews: DataFrame) -> DataFrame:
     )
 
 
-def repeated_rows(df: DataFrame, columns: list[str] | None = None, count_name: str = "copies") -> DataFrame:
+# Candidate fingerprints are broadcast to the row scan only up to this many.
+MAX_BROADCAST_FINGERPRINTS = 2_000_000
+
+
+def _candidate_rows(df: DataFrame, fingerprint: Column, max_broadcast: int) -> DataFrame | None:
+    """Rows whose fingerprint occurs more than once, or None when there are too many to broadcast.
+
+    Counting fingerprints shuffles one bigint per row (combined map-side).
+    The repeated fingerprints are counted; within the bound they go to every
+    task as a broadcast and the rows are filtered map-side, so only candidate
+    rows are shuffled afterwards.  A fingerprint collision only lets an extra
+    row through to the exact grouping that follows.
+    """
+    keyed = df.withColumn("_fp", fingerprint)
+    repeated = (
+        keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    if repeated.count() > max_broadcast:
+        repeated.unpersist()
+        return None
+    return keyed.join(F.broadcast(repeated), "_fp", "left_semi").drop("_fp")
+
+
+def repeated_rows(
+    df: DataFrame,
+    columns: list[str] | None = None,
+    count_name: str = "copies",
+    max_broadcast: int = MAX_BROADCAST_FINGERPRINTS,
+) -> DataFrame:
     """Rows that occur more than once, with their number of copies.
 
     Grouping compares every column exactly, treating NULL as equal to NULL and
-    NaN as equal to NaN.  Copies of one row are combined map-side, so even a row
-    repeated across a third of the table costs one partial row per task.
+    NaN as equal to NaN.  Only rows whose fingerprint repeats are grouped when
+    those fingerprints fit the broadcast bound; otherwise all rows are.  Copies
+    of one row are combined map-side either way, so even a row repeated across
+    a third of the table costs one partial row per task.
     """
     cols = columns or df.columns
+    rows = df.select(*cols)
+    candidates = _candidate_rows(rows, F.xxhash64(*[F.col(f"`{c}`") for c in cols]), max_broadcast)
+    source = rows if candidates is None else candidates
     return (
-        df.groupBy(*cols)
+        source.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias(count_name))
         .where(F.col(count_name) > 1)
     )
@@ -155,12 +189,21 @@ def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
     return repeated_rows(reviews.select(*REVIEW_COLUMNS))
 
 
-def reviewer_product_repeats(reviews: DataFrame) -> DataFrame:
-    """(reviewerID, asin) pairs with several review rows: rows and distinct rows."""
+def reviewer_product_repeats(
+    reviews: DataFrame, max_broadcast: int = MAX_BROADCAST_FINGERPRINTS
+) -> DataFrame:
+    """(reviewerID, asin) pairs with several review rows: rows and distinct rows.
+
+    Pairs are counted first by a fingerprint of (reviewerID, asin); only the
+    rows of repeated pairs (when their fingerprints fit the broadcast bound)
+    are then grouped on all nine columns to count distinct rows.
+    """
     keyed = reviews.select(*REVIEW_COLUMNS).where(
         F.col("reviewerID").isNotNull() & F.col("asin").isNotNull()
     )
-    distinct_rows = keyed.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    candidates = _candidate_rows(keyed, F.xxhash64("reviewerID", "asin"), max_broadcast)
+    source = keyed if candidates is None else candidates
+    distinct_rows = source.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         distinct_rows.groupBy("reviewerID", "asin")
         .agg(

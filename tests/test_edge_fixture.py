@@ -143,3 +143,16 @@ def test_orphans_same_with_and_without_broadcast(edge):
     broadcast = sorted(map(repr, quality.orphan_reviews(reviews, products).collect()))
     salted = sorted(map(repr, quality.orphan_reviews(reviews, products, hot_share=0.1, max_broadcast_keys=0).collect()))
     assert broadcast == salted and len(broadcast) == 1
+
+
+def test_repeats_same_with_and_without_prefilter(spark, odd_dir):
+    from catalog_insights.sources import tables
+
+    reviews = tables.reviews(spark, odd_dir)
+    for build in (reviewers.duplicate_review_rows, reviewers.reviewer_product_repeats):
+        filtered = sorted(map(repr, build(reviews).collect()))
+        if build is reviewers.duplicate_review_rows:
+            full = sorted(map(repr, reviewers.repeated_rows(reviews, max_broadcast=0).collect()))
+        else:
+            full = sorted(map(repr, reviewers.reviewer_product_repeats(reviews, max_broadcast=0).collect()))
+        assert filtered == full and filtered
