@@ -3,7 +3,11 @@
     python -m catalog_insights list
     python -m catalog_insights run JOB --tables DIR --out PATH [--format parquet|json|csv]
     python -m catalog_insights quality-report --tables DIR --out PATH
+    python -m catalog_insights reviewer-summary --tables DIR --out PATH
     python -m catalog_insights feature-reports --tables DIR --out DIR
+    python -m catalog_insights model-results --tables DIR --out DIR
+    python -m catalog_insights ingest-reviews --csv DIR --out TABLE --quarantine DIR
+    python -m catalog_insights ingest-products --csv DIR --out TABLE --quarantine DIR
 
 ``run`` evaluates any job taking (spark, tables_dir) and writes its rows.  When
 launched with spark-submit the cluster's session settings apply; otherwise a
@@ -58,10 +62,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True)
     run.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
     run.add_argument("--overwrite", action="store_true", help="replace an existing output")
-    for command in ("quality-report", "feature-reports", "model-results"):
+    for command in ("quality-report", "reviewer-summary", "feature-reports", "model-results"):
         p = sub.add_parser(command)
         p.add_argument("--tables", required=True)
         p.add_argument("--out", required=True)
+    for command in ("ingest-reviews", "ingest-products"):
+        p = sub.add_parser(command)
+        p.add_argument("--csv", required=True)
+        p.add_argument("--out", required=True)
+        p.add_argument("--quarantine", required=True)
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -78,6 +87,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "quality-report":
         result = jobs.quality_report_job(spark, args.tables, args.out)
         print(json.dumps({"output": result.output, "elapsed_seconds": round(result.elapsed_seconds, 3)}))
+    elif args.command == "reviewer-summary":
+        result = jobs.reviewer_summary_job(spark, args.tables, args.out)
+        print(json.dumps({"output": result.output, "elapsed_seconds": round(result.elapsed_seconds, 3)}))
+    elif args.command == "ingest-reviews":
+        rows = jobs.ingest_reviews_csv(spark, args.csv, args.out, args.quarantine).count()
+        print(json.dumps({"output": args.out, "rows": rows}))
+    elif args.command == "ingest-products":
+        rows = jobs.ingest_products_csv(spark, args.csv, args.out, args.quarantine).count()
+        print(json.dumps({"output": args.out, "rows": rows}))
     elif args.command == "feature-reports":
         print(json.dumps(jobs.save_feature_reports(spark, args.tables, args.out)))
     elif args.command == "model-results":

@@ -23,3 +23,9 @@ def test_run_writes_rows_and_refuses_to_overwrite(spark, sf001_dir, scratch_dir)
         raised = True
     assert raised
     assert main(["run", "product_ratings", "--tables", sf001_dir, "--out", out, "--overwrite"]) == 0
+
+
+def test_report_commands(spark, sf001_dir, scratch_dir):
+    assert main(["reviewer-summary", "--tables", sf001_dir, "--out", os.path.join(scratch_dir, "summary")]) == 0
+    lines = spark.read.text(os.path.join(scratch_dir, "summary")).collect()
+    assert len(lines) == 1 and '"avg_ratings"' in lines[0][0]
