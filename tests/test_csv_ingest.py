@@ -74,3 +74,13 @@ def test_inferred_price_type(spark, scratch_dir):
     got = csv.ingest_products(spark, os.path.join(scratch_dir, "p2"), infer_types=True)
     types = dict(got.rows.dtypes)
     assert types["price"] == "double" and types["title"] == "string"
+
+
+def test_mixed_headers_fail_instead_of_misreading(spark, scratch_dir):
+    import pytest
+
+    folder = os.path.join(scratch_dir, "mixed")
+    write(os.path.join(folder, "part-0.csv"), "a,b\n1,x\n")
+    write(os.path.join(folder, "part-1.csv"), "b,a\ny,2\n")
+    with pytest.raises(Exception):
+        csv.read_csv_text(spark, folder).collect()
