@@ -37,7 +37,7 @@ def test_title_vectors(fitted):
 def test_synonyms_match_brute_force(spark, fitted):
     _, vectors = fitted
     table = {r["word"]: np.array(r["vector"]) for r in vectors.word_vectors(spark).collect()}
-    got = vectors and text.word_synonyms(vectors, spark, words=("the", "no-such-word"), k=5).collect()
+    got = text.word_synonyms(vectors, spark, words=("the", "no-such-word"), k=5).collect()
     assert {r["query_word"] for r in got} == {"the"}
     q = table["the"]
     expected = sorted(
