@@ -10,7 +10,7 @@ share of the reviews cannot overload a task.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_insights.functions import products as P
@@ -127,12 +127,15 @@ def sales_category_summary(products: DataFrame) -> DataFrame:
     )
 
 
-def category_rating_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Per exact top category (NULL is a group): products, prices, reviews, ratings."""
-    cats = products.select("asin", "price", P.top_category("categories").alias("category"))
-    totals = review_rating_totals(reviews)
-    joined = cats.join(totals, "asin", "left")
-    return joined.groupBy("category").agg(
+def rating_summary_by(reviews: DataFrame, products: DataFrame, group: Column, name: str) -> DataFrame:
+    """Per product group (NULL is a group): products, prices, review rows and ratings.
+
+    Reviews are reduced per product key first, so each product meets its
+    group once however many reviews it has.
+    """
+    keyed = products.select("asin", "price", group.alias(name))
+    joined = keyed.join(review_rating_totals(reviews), "asin", "left")
+    return joined.groupBy(name).agg(
         F.count(F.lit(1)).alias("products"),
         F.count("price").alias("priced_products"),
         F.avg("price").alias("mean_price"),
@@ -142,6 +145,16 @@ def category_rating_summary(reviews: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def category_rating_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per exact top category (NULL is a group): products, prices, reviews, ratings."""
+    return rating_summary_by(reviews, products, P.top_category("categories"), "category")
+
+
+def brand_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per brand as written (NULL is a group): products, prices, reviews, ratings."""
+    return rating_summary_by(reviews, products, F.col("brand"), "brand")
+
+
 # --- neighbour prices -------------------------------------------------------------
 
 def relation_features(

@@ -121,3 +121,9 @@ def reviewer_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.reviews(spark, tables_dir, ["reviewerID", "asin", "overall"]),
         tables.products(spark, tables_dir, ["asin"]),
     )
+
+
+def brand_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.brand_summary(
+        _reviews(spark, tables_dir), tables.products(spark, tables_dir, ["asin", "price", "brand"])
+    )
