@@ -344,3 +344,25 @@ def reviewer_rating_bias(reviews: DataFrame, products: DataFrame, hot_share: flo
         F.sum("n").alias("rated_reviews"),
         (F.sum(F.col("s") - F.col("n") * F.col("product_mean")) / F.sum("n")).alias("mean_bias"),
     )
+
+
+def category_monthly_volume(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per exact top category and UTC review month: review rows, rated reviews and mean rating.
+
+    Only reviews of catalogue products count; a review without a readable time
+    falls in a NULL month, and products without a category in a NULL category.
+    Reviews are reduced per (product, month) before they meet the catalogue.
+    """
+    per_month = reviews.where(F.col("asin").isNotNull()).select(
+        "asin",
+        F.date_trunc("month", R.review_date("unixReviewTime")).cast("date").alias("review_month"),
+        R.present_rating("overall").alias("r"),
+    ).groupBy("asin", "review_month").agg(
+        F.count(F.lit(1)).alias("n"), F.count("r").alias("rn"), F.sum("r").alias("s")
+    )
+    cats = products.select("asin", P.top_category("categories").alias("category"))
+    return per_month.join(cats, "asin", "inner").groupBy("category", "review_month").agg(
+        F.sum("n").alias("reviews"),
+        F.sum("rn").alias("rated_reviews"),
+        F.try_divide(F.sum("s"), F.sum("rn")).alias("mean_rating"),
+    )

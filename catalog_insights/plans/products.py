@@ -127,3 +127,10 @@ def brand_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.brand_summary(
         _reviews(spark, tables_dir), tables.products(spark, tables_dir, ["asin", "price", "brand"])
     )
+
+
+def category_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.category_monthly_volume(
+        tables.reviews(spark, tables_dir, ["asin", "overall", "unixReviewTime"]),
+        tables.products(spark, tables_dir, ["asin", "categories"]),
+    )
