@@ -25,3 +25,10 @@ def test_scans_prune_columns(spark, sf001_dir):
     plan = physical_plan(JOBS["product_ratings"](spark, sf001_dir))
     assert "ReadSchema: struct<asin:string,overall:double>" in plan or "struct<asin:string,overall:double>" in plan
     assert "reviewText" not in plan and "description" not in plan
+
+
+def test_filters_reach_the_scan(spark, sf001_dir):
+    from catalog_insights.plans import products as product_jobs
+
+    plan = physical_plan(product_jobs.product_ratings(spark, sf001_dir))
+    assert "PushedFilters: [IsNotNull(asin)]" in plan
