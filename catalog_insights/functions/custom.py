@@ -25,6 +25,7 @@ def _ship_by_value(fn: Callable) -> None:
 
 
 def scalar_udf(fn: Callable, return_type: DataType | str, vectorized: bool = False):
+    """A Spark UDF for ``fn``: Arrow-batched per value, or a pandas UDF when ``vectorized``."""
     _ship_by_value(fn)
     if vectorized:
         return F.pandas_udf(fn, returnType=return_type)
@@ -52,5 +53,6 @@ def word_count(text: str | None) -> int | None:
 
 
 def apply_to(column: str | Column, fn: Callable, return_type: DataType | str) -> Column:
+    """A column applying ``fn`` to ``column`` through an Arrow-batched UDF."""
     c = F.col(column) if isinstance(column, str) else column
     return scalar_udf(fn, return_type)(c)

@@ -62,6 +62,7 @@ def review_year(review_time: str | Column = "reviewTime") -> Column:
 
 
 def year_readable(review_time: str | Column = "reviewTime") -> Column:
+    """True when the last four characters of the date text are digits."""
     return F.right(_col(review_time), F.lit(4)).rlike(YEAR_PATTERN)
 
 

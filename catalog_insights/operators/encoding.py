@@ -82,6 +82,7 @@ def category_one_hot_mean(products: DataFrame) -> DataFrame:
 
 
 def category_pca(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:
+    """(asin, category, categoryIndex, categoryPCA): one-hot category vectors projected onto ``k`` components."""
     enc = encode_categories(products, k)
     return enc.encoded.select(
         "asin", "category", "categoryIndex", vector_to_array("categoryPCA").alias("categoryPCA")

@@ -51,6 +51,7 @@ def product_ratings(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_ratings_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Summary record of product_ratings: product count, and mean, variance and NULLs of both measures."""
     return measure_summary(product_ratings(reviews, products), ["meanRating", "countRating"])
 
 
@@ -66,6 +67,7 @@ def product_rating_distribution(reviews: DataFrame, products: DataFrame) -> Data
 # --- categories and sales ranks ------------------------------------------------
 
 def product_top_category(products: DataFrame) -> DataFrame:
+    """(asin, category, category_label): the exact top category and the cleaned label used for counts."""
     return products.select(
         "asin",
         P.top_category("categories").alias("category"),
@@ -74,6 +76,7 @@ def product_top_category(products: DataFrame) -> DataFrame:
 
 
 def category_sales_features(products: DataFrame) -> DataFrame:
+    """(asin, category, bestSalesCategory, bestSalesRank) for every product."""
     best = P.best_sales_entry("salesRank")
     return products.select(
         "asin",
@@ -118,6 +121,7 @@ def category_sales_report(products: DataFrame) -> DataFrame:
 
 
 def sales_category_summary(products: DataFrame) -> DataFrame:
+    """Per sales-rank category: products carrying it, products ranked in it, best and mean rank."""
     entries = products.select(F.explode("salesRank").alias("salesCategory", "rank"))
     return entries.groupBy("salesCategory").agg(
         F.count(F.lit(1)).alias("products"),
@@ -175,14 +179,17 @@ def relation_features(
 
 
 def also_viewed_features(products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE) -> DataFrame:
+    """(asin, meanPriceAlsoViewed, countAlsoViewed) for every product."""
     return relation_features(products, "also_viewed", "meanPriceAlsoViewed", "countAlsoViewed", hot_share)
 
 
 def also_bought_features(products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE) -> DataFrame:
+    """(asin, meanPriceAlsoBought, countAlsoBought) for every product."""
     return relation_features(products, "also_bought", "meanPriceAlsoBought", "countAlsoBought", hot_share)
 
 
 def also_viewed_report(products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Summary record of also_viewed_features: product count, and mean, variance and NULLs of both measures."""
     return measure_summary(
         also_viewed_features(products, hot_share), ["meanPriceAlsoViewed", "countAlsoViewed"]
     )
@@ -223,6 +230,7 @@ def _fill_prices(products: DataFrame):
 
 
 def impute_products_report(products: DataFrame) -> DataFrame:
+    """Summary record of impute_products, plus the number of titles equal to 'unknown'."""
     imputed = impute_products(products)
     unknown = F.count_if(F.col("unknownImputedTitle") == F.lit("unknown")).alias("numUnknowns_unknownImputedTitle")
     return measure_summary(imputed, ["meanImputedPrice", "medianImputedPrice"], extra=[unknown])

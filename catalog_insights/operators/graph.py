@@ -25,6 +25,7 @@ def related_edges(products: DataFrame) -> DataFrame:
 
 
 def product_related_ids(products: DataFrame) -> DataFrame:
+    """(asin, ids): every non-NULL related key of each product with a related map, sorted, repeats kept."""
     return products.where(F.col("related").isNotNull()).select(
         "asin", P.related_ids("related").alias("ids")
     )

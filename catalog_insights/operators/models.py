@@ -30,6 +30,7 @@ MAX_BINS = 64
 
 
 def as_vectors(examples: DataFrame) -> DataFrame:
+    """The examples with ``features`` turned from array<double> into an ML vector."""
     return examples.withColumn("features", array_to_vector("features"))
 
 
@@ -40,10 +41,12 @@ def split_side(key: str = "example_id", seed: int = SPLIT_SEED, validation_share
 
 
 def rating_split(train: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """(example_id, side): each training example assigned to 'fit' or 'validation'."""
     return train.select("example_id", split_side("example_id", seed).alias("side"))
 
 
 def fit_tree(train: DataFrame, depth: int, seed: int = TREE_SEED) -> DecisionTreeRegressionModel:
+    """A regression tree of maximum ``depth`` fitted on every row of ``train``."""
     tree = DecisionTreeRegressor(
         featuresCol="features", labelCol=LABEL, maxDepth=depth, maxBins=MAX_BINS, seed=seed
     )
@@ -51,6 +54,7 @@ def fit_tree(train: DataFrame, depth: int, seed: int = TREE_SEED) -> DecisionTre
 
 
 def predict(model: DecisionTreeRegressionModel, examples: DataFrame) -> DataFrame:
+    """The examples with the model's ``prediction`` column added."""
     return model.transform(as_vectors(examples))
 
 
@@ -63,6 +67,7 @@ def rmse(scored: DataFrame, label: str = LABEL, prediction: str = "prediction")
 
 
 def rating_predictions(train: DataFrame, test: DataFrame, depth: int = 5) -> DataFrame:
+    """(example_id, overall, prediction) for every test example from a tree fitted on all training rows."""
     model = fit_tree(train, depth)
     return predict(model, test).select("example_id", LABEL, "prediction")
 
@@ -121,6 +126,7 @@ def rating_model_tuning(
 
 
 def tuning_record(spark, sweep: DepthSweep, depths=DEPTHS) -> DataFrame:
+    """The depth sweep as a one-row result record."""
     row = [sweep.validation_rmse.get(d) for d in depths] + [sweep.best_depth, sweep.test_rmse]
     schema = ", ".join([f"valid_rmse_depth_{d} double" for d in depths] + ["best_depth int", "test_rmse double"])
     return spark.createDataFrame([tuple(row)], schema)

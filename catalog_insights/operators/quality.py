@@ -163,6 +163,7 @@ def orphan_reviews(
 
 
 def products_without_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """(asin, title, price) of catalogue products that no review names."""
     reviewed = review_key_counts(reviews).select("asin")
     return products.select("asin", "title", "price").join(reviewed, "asin", "left_anti")
 

@@ -186,6 +186,7 @@ def repeated_rows(
 
 
 def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
+    """Review rows delivered more than once (all nine columns equal), with their number of copies."""
     return repeated_rows(reviews.select(*REVIEW_COLUMNS))
 
 

@@ -24,6 +24,7 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """The settings the jobs are written against, optionally with a shuffle partition count."""
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -96,6 +97,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder; an error when the session names none."""
     root = checkpoint_root(spark)
     if not root:
         raise RuntimeError(

@@ -64,6 +64,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def null_tokens(col: str | Column, tokens=MISSING_TOKENS) -> Column:
+    """The text, or NULL when it equals one of the missing-value tokens."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
 

@@ -58,6 +58,7 @@ def save_record(record: DataFrame, root: str, name: str, mode: str = DEFAULT_MOD
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = DEFAULT_MODE) -> str:
+    """Write ``df`` as a Parquet table at ``path`` (optionally partitioned); returns the path."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

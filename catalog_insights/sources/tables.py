@@ -20,10 +20,12 @@ PRODUCT_COLUMNS = [
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``tables_dir`` as a DataFrame, all columns."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -67,6 +67,7 @@ def known_keys(batch: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def read_review_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Reviews arriving as Parquet files in ``source``, with the declared review schema."""
     reader = spark.readStream.schema(REVIEW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
@@ -129,6 +130,7 @@ def start_reviewer_profiles(
 
 
 def reviewer_profiles_result(spark: SparkSession, output: str) -> DataFrame:
+    """Current reviewer profiles: the newest version of every reviewer in the output table."""
     return latest_rows(spark, output, ["reviewerID"])
 
 
@@ -160,6 +162,7 @@ def start_product_ratings(
 
 
 def product_ratings_result(spark: SparkSession, output: str) -> DataFrame:
+    """Current ratings of catalogue products: the newest version of every product in the output table."""
     return latest_rows(spark, output, ["asin"])
 
 
@@ -201,6 +204,7 @@ def start_daily_review_counts(
 
 
 def daily_review_counts_result(spark: SparkSession, output: str) -> DataFrame:
+    """Current daily counts: the newest version of every day in the output table."""
     return latest_rows(spark, output, ["review_date"])
 
 
