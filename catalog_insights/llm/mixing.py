@@ -5,7 +5,7 @@ whole times as its source's target allows for all of its documents; the rest is
 filled by a random sample of fixed size.  For that, documents are ranked by their
 random odds divided by the odds of their inclusion (Rosén, "On sampling with
 probability proportional to size") and taken in this order while they fit the target.
-One more document, of about the size of the gap that is left, then closes it.
+A few more documents, of about the size of the gap that is left, then close it.
 
 A source may hold a third of all documents, so no task sorts one: words are first
 summed in ``BINS`` bins of the rank, and only the bin in which the target is met is
@@ -22,6 +22,7 @@ from catalog_insights.llm.workspace import cut_lineage
 
 MAX_COPIES = 3
 BINS = 4096
+CLOSING = 3
 SEED = 29
 
 
@@ -70,7 +71,7 @@ def _rank(inclusion: Column, preference: Column) -> Column:
 
 
 def plan(docs: DataFrame, preference: Column | None = None) -> DataFrame:
-    """One row per source: ``source, source_size, target, whole, inclusion, last_rank, closing_rank``.
+    """One row per source: ``source, source_size, target, whole, inclusion, last_rank, closing``.
 
     ``preference`` (positive, from columns of ``docs``) multiplies a document's odds to be sampled.
     """
@@ -104,24 +105,30 @@ def plan(docs: DataFrame, preference: Column | None = None) -> DataFrame:
         .groupBy("of")
         .agg(
             F.max(F.when(F.col("words") <= F.col("rest"), F.struct("words", "rank"))).alias("taken"),
-            F.first(F.struct("before", F.col("last_bin") / BINS)).alias("none"),
+            F.first(F.struct(F.col("before").alias("words"), (F.col("last_bin") / BINS).alias("rank"))).alias("none"),
         )
         .select("of", F.coalesce("taken", "none").alias("taken"))
         .select("of", F.col("taken.words"), F.col("taken.rank").alias("last_rank"))
     )
     last = cut_lineage(last)
-    gap = F.col("rest") - F.col("words")
-    closing = (
-        ranked.join(last, F.col("source").eqNullSafe(F.col("of")))
-        .where((F.col("rank") > F.col("last_rank")) & (F.abs(F.col("size") - gap) < gap))
-        .groupBy("of").agg(F.min_by("rank", F.struct(F.abs(F.col("size") - gap), "rank")).alias("closing_rank"))
-    )
-    ranks = last.join(closing.withColumnRenamed("of", "source"), F.col("of").eqNullSafe(F.col("source")), "left")
-    ranks = ranks.select("of", "last_rank", "closing_rank")
+    ranks = last.join(partial.withColumnRenamed("of", "source"), F.col("of").eqNullSafe(F.col("source"))).select("of", "last_rank", (F.col("rest") - F.col("words")).alias("gap"), F.expr("array(-1d)").alias("closing"))
+    for _ in range(CLOSING):
+        off = F.abs(F.col("size") - F.col("gap"))
+        fitting = (
+            ranked.join(ranks, F.col("source").eqNullSafe(F.col("of")))
+            .where((F.col("rank") > F.col("last_rank")) & (off < F.col("gap")) & ~F.array_contains("closing", F.col("rank")))
+            .groupBy("source").agg(F.min_by(F.struct("rank", "size"), F.struct(off, "rank")).alias("next"))
+        )
+        ranks = cut_lineage(
+            ranks.join(fitting, F.col("of").eqNullSafe(F.col("source")), "left").select(
+                "of", "last_rank", (F.col("gap") - F.coalesce("next.size", F.lit(0))).alias("gap"),
+                F.array_append("closing", F.coalesce("next.rank", F.lit(-1.0))).alias("closing"),
+            )
+        )
     return goals.join(ranks, F.col("source").eqNullSafe(F.col("of")), "left").select(
         "source", "source_size", "target", "whole", "inclusion",
         F.when(F.col("inclusion") > 0, F.coalesce("last_rank", F.lit(1.0))).otherwise(-1.0).alias("last_rank"),
-        F.coalesce("closing_rank", F.lit(-1.0)).alias("closing_rank"),
+        F.coalesce("closing", F.expr("array(-1d)")).alias("closing"),
     )
 
 
@@ -138,7 +145,7 @@ def copies(docs: DataFrame, preference: Column | None = None) -> DataFrame:
         F.struct("*").alias("doc"), "source", n_words("text").alias("size"), _chance().alias("chance"), preferred.alias("preference")
     )
     rank = _rank(F.greatest("inclusion", F.lit(1e-300)), F.col("preference"))
-    sampled = (F.col("inclusion") > 0) & ((rank <= F.col("last_rank")) | (rank == F.col("closing_rank")))
+    sampled = (F.col("inclusion") > 0) & ((rank <= F.col("last_rank")) | F.array_contains("closing", rank))
     return rows.join(goals, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc", (F.col("whole") + sampled.cast("int")).alias("copies"), "size", "source_size", "target"
     )
