@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_insights.llm.workspace import cut_lineage
@@ -53,46 +53,53 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return stars.union(edges.select("b", "b").distinct())
 
 
-def similarity_groups(postings: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similarity_groups(
+    postings: DataFrame,
+    enough: Callable[[Column, Column, Column], Column],
+    verify: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """``node, group`` for the nodes that verified links connect; nodes without links may be missing.
 
-    ``postings`` has ``token, node, need``, each token and node once, and only
-    tokens of several nodes.  A pair is a candidate if it shares as many tokens as
-    the smaller ``need`` of both.  ``verify`` gets candidate pairs ``a, b`` and
-    returns those that are links.
+    ``postings`` has ``token`` and ``item``, a struct whose first field is ``node``; each pair of
+    them once, and only tokens of several nodes.  ``enough(shared, item_1, item_2)`` says whether two items
+    that share so many tokens are candidates.  ``verify`` gets candidate pairs ``a, b`` of nodes
+    and returns those that are links.
     """
     token = Window.partitionBy("token")
     leading = (
-        postings.withColumn("lead", F.min("node").over(token))
-        .where("node != lead")
-        .groupBy("node", "lead")
-        .count()
-        .groupBy(F.col("node").alias("a"))
-        .agg(F.max_by("lead", F.struct("count", "lead")).alias("b"))
+        postings.withColumn("lead", F.min("item").over(token))
+        .where("item.node != lead.node")
+        .groupBy("item", "lead")
+        .agg(F.count("*").alias("shared"))
+        .where(enough(F.col("shared"), F.col("item"), F.col("lead")))
+        .groupBy(F.col("item.node").alias("a"))
+        .agg(F.max_by("lead.node", F.struct("shared", "lead.node")).alias("b"))
     )
-    first = cut_lineage(connected_groups(verify(leading)))
+    first = cut_lineage(connected_groups(verify(cut_lineage(leading))))
     grouped = (
-        postings.join(first, "node", "left")
+        postings.withColumn("node", F.col("item.node"))
+        .join(first, "node", "left")
         .withColumn("group", F.coalesce("group", "node"))
         .withColumn("low", F.min("group").over(token))
         .withColumn("high", F.max("group").over(token))
         .where("low != high")
-        .select("token", "node", "need", "group")
+        .select("token", "item", "group")
     )
     grouped = cut_lineage(grouped)
     here = grouped.select("token", "group").distinct()
     there = here.select("token", F.col("group").alias("group_2"))
-    other = grouped.select("token", *(F.col(c).alias(f"{c}_2") for c in ("node", "need", "group")))
+    other = grouped.select("token", F.col("group").alias("group_2"), F.col("item").alias("item_2"))
     pairs = (
         here.join(there, "token")
         .where("group < group_2")
         .join(grouped, ["token", "group"])
         .join(other, ["token", "group_2"])
-        .groupBy(F.col("node").alias("a"), F.col("node_2").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("need", "need_2")).alias("need"))
-        .where("shared >= need")
-        .select("a", "b")
+        .groupBy("item", "item_2")
+        .agg(F.count("*").alias("shared"))
+        .where(enough(F.col("shared"), F.col("item"), F.col("item_2")))
+        .select(F.col("item.node").alias("a"), F.col("item_2.node").alias("b"))
     )
+    pairs = cut_lineage(pairs)
     links = verify(pairs)
     for side in ("a", "b"):
         links = (

@@ -7,11 +7,10 @@ a few more) must share shingles, so only prefixes are shuffled and compared.
 
 How many more is chosen per document (adaptive multi-match prefixes; Wang, Li
 and Feng, "Can we beat the prefix filtering?").  With ``need`` more shingles in
-the prefix, a partner must share ``need`` of them.  A document whose prefix holds
+the prefix, a partner must share ``need`` of them, and more if the two sets differ
+little in size (see ``enough``).  A document whose prefix holds
 frequent shingles would meet many candidates by a single one, so it takes a
-longer prefix when that is estimated to cost less than verifying them.  For a
-pair, the smaller ``need`` of both holds, since a longer prefix contains the
-shorter one.
+longer prefix when that is estimated to cost less than verifying them.
 
 The estimates come from one pass that counts shingles in ``LEVELS`` cells by
 hash and keeps those that stand out: a table of fixed size.  It only decides the
@@ -163,30 +162,44 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
             "doc_id long, row_key long, n_shingles long, set_key long, need int, prefix array<long>",
         )
     )
-    classes = (
+    described = (
         rows.where("set_key is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value("need").alias("need"), F.any_value("prefix").alias("prefix"))
+        .agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n_shingles", "need", "prefix")))
     )
-    postings = cut_lineage(
-        classes.select("doc_id", F.col("set_key").alias("node"), "need", F.explode("prefix").alias("token"))
+    classes = cut_lineage(rows.where("set_key is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("need").alias("need")))
+    shared = (
+        described.select(F.col("set_key").alias("node"), F.explode("prefix").alias("token"))
         .withColumn("holders", F.count("*").over(Window.partitionBy("token")))
         .where("holders > 1")
-        .drop("holders")
-    )
-    wanted = occupied(postings.select(F.xxhash64("doc_id").alias("doc_key")).distinct(), "doc_key")
-    sets = cut_lineage(
-        map_batches(
-            docs.select("text", F.xxhash64("doc_id").alias("doc_key")),
-            _full_sets(wanted),
-            "set_key long, shingles array<long>",
-        )
-        .where("set_key is not null")
-        .groupBy("set_key")
-        .agg(F.any_value("shingles").alias("shingles"))
     )
+    items = classes.select(F.col("set_key").alias("node"), F.struct(F.col("set_key").alias("node"), "size", "need").alias("item"))
+    postings = cut_lineage(shared.join(items, "node").select("token", "item"))
+
+    def enough(shared: Column, a: Column, b: Column) -> Column:
+        """Whether the sets may be similar, from what their prefixes share.
+
+        Whatever else they have in common comes after one of the two prefixes.
+        """
+        least = F.ceil((a["size"] + b["size"]) * min_percent / (100 + min_percent))
+        after = [F.ceil(x["size"] * min_percent / 100) - x["need"] for x in (a, b)]
+        return (shared >= least - F.greatest(*after)) & (least <= F.least(a["size"], b["size"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar; only documents in pairs are read for it."""
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        wanted = occupied(nodes.join(classes, "set_key").select(F.xxhash64("doc_id").alias("doc_key")), "doc_key")
+        sets = cut_lineage(
+            map_batches(
+                docs.select("text", F.xxhash64("doc_id").alias("doc_key")),
+                _full_sets(wanted),
+                "set_key long, shingles array<long>",
+            )
+            .join(nodes, "set_key", "left_semi")
+            .groupBy("set_key")
+            .agg(F.any_value("shingles").alias("shingles"))
+        )
         left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
         right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b"))
         shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -198,7 +211,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
             .select("a", "b")
         )
 
-    groups = similarity_groups(postings.select("token", "node", "need"), verify)
+    groups = similarity_groups(postings, enough, verify)
     named = classes.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     named = named.withColumn("group", F.coalesce("group", "set_key"))
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
