@@ -62,4 +62,4 @@ def token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer)
-    return token_files.checksums(token_files.read_token_files(spark, folder))
+    return token_files.checksums(spark, folder)

@@ -16,10 +16,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from catalog_insights.llm.words import slices
 from catalog_insights.llm.workspace import map_batches
 
 END_ID = 0
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 300_000
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -38,39 +40,65 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary#tokens.list.element": "true",
 }
 _BLANK_AFTER_SPACE = re.compile(r" (?=\s|$)")
+# How GPT-2's tokenizer divides texts, and the characters that stand for bytes in its vocabulary:
+# printable ones for themselves, the others from 256 on.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_OWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_OTHER = sorted(set(range(256)) - set(_OWN))
+_BYTE_CHARACTERS = [chr(b if b in _OWN else 256 + _OTHER.index(b)) for b in range(256)]
 _encoders: dict[int, Encoder] = {}
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, given as the text of its JSON file."""
+    """Encodes texts with a byte-level BPE tokenizer of GPT-2's kind, given as the text of its JSON file.
+
+    Gives what the tokenizer's own ``encode`` gives.  That walks through every text again, which
+    takes several times as long as looking up words it has seen.
+    """
 
     def __init__(self, tokenizer: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
         self.after_space: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.int32).tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.of_piece: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> bytes:
+        """The ids of a text: by its pieces, or by the tokenizer where characters are rare or special."""
+        if self.special.search(text) or not text.replace("\n", "").replace("\t", "").isprintable():
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+        pieces = _PIECES.findall(text)
+        for piece in pieces:
+            if piece not in self.of_piece:
+                found = self.model.tokenize("".join([_BYTE_CHARACTERS[b] for b in piece.encode()]))
+                self.of_piece[piece] = array("i", [t.id for t in found]).tobytes()
+        return b"".join([self.of_piece[p] for p in pieces])
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as packed 32-bit integers."""
-        divided = [[t] if _BLANK_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
-        if len(self.after_space) > MAX_REMEMBERED:
-            self.after_space.clear()
-        seen = self.after_space
-        new = list({w for words in divided for w in words[1:] if w not in seen})
-        seen.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-        firsts = self._encode([words[0] for words in divided])
-        return [first + b"".join([seen[w] for w in words[1:]]) for first, words in zip(firsts, divided, strict=True)]
+        for text in texts:
+            for remembered in (self.after_space, self.of_piece):
+                if len(remembered) > MAX_REMEMBERED:
+                    remembered.clear()
+            if _BLANK_AFTER_SPACE.search(text):
+                yield self._ids(text)
+                continue
+            first, *words = text.split(" ")
+            seen = self.after_space
+            for word in set(words).difference(seen):
+                seen[word] = self._ids(f" {word}")
+            yield self._ids(first) + b"".join([seen[w] for w in words])
 
 
 def _encoded(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(zlib.crc32(tokenizer.encode()), None) or Encoder(tokenizer)
-        _encoders[zlib.crc32(tokenizer.encode())] = encoder
+        key = zlib.crc32(tokenizer.encode())
+        if key not in _encoders:  # kept between tasks, with the words it has seen
+            _encoders[key] = Encoder(tokenizer)
+        encoder = _encoders[key]
         end, before = np.array([END_ID], np.int32).tobytes(), 0
         for batch in batches:
             for part in slices(batch):
@@ -101,26 +129,36 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None
     encoded.withColumn("part", F.spark_partition_id()).write.options(**FILE_OPTIONS).parquet(folder)
 
 
+def _with_starts(rows: DataFrame, folder: str) -> DataFrame:
+    """``start`` in place of ``part, offset``: the number of ids in all documents before.
+
+    The files' lengths are broadcast, one row per file; their sums are read from two columns.
+    """
+    files = rows.sparkSession.read.parquet(folder).groupBy("part").agg(F.sum("n_tokens").alias("held"))
+    before = F.sum("held").over(Window.orderBy("part")) - F.col("held")
+    starts = F.broadcast(files.select("part", before.alias("before")))
+    start = (F.col("before") + F.col("offset")).alias("start")
+    return rows.join(starts, "part").select("doc_id", start, *(c for c in rows.columns if c not in {"doc_id", "part", "offset"}))
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, tokens`` of every document; ``start`` counts the ids of all documents before it."""
-    rows = spark.read.parquet(folder)
-    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("held"))
-    before = F.sum("held").over(Window.orderBy("part")) - F.col("held")
-    starts = parts.select("part", before.alias("before"))
-    return rows.join(starts, "part").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "tokens")
+    return _with_starts(spark.read.parquet(folder), folder)
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch.column("tokens")
-        ids, ends = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
+        ids, ends = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4", copy=False), lists.offsets.to_numpy()
         ends = ends - ends[0]
         sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
         yield pa.record_batch({
-            **{c: batch.column(c) for c in ("doc_id", "start", "n_tokens")}, "ids_crc32": pa.array(sums, pa.int64()),
+            **{c: batch.column(c) for c in ("doc_id", "part", "offset", "n_tokens")}, "ids_crc32": pa.array(sums, pa.int64()),
         })
 
 
-def checksums(tokens: DataFrame) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` for rows from ``read_token_files``, to compare copies of the files."""
-    return map_batches(tokens, _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+def checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of every document in the files, to compare copies of them."""
+    rows = spark.read.parquet(folder).select("doc_id", "part", "offset", "n_tokens", "tokens")
+    summed = map_batches(rows, _checksums, "doc_id long, part int, offset long, n_tokens long, ids_crc32 long")
+    return _with_starts(summed, folder)

@@ -42,7 +42,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Writes the documents' token ids to files and returns each document's place, length and checksum in them."""
     folder = fresh_folder(spark, "tokens")
     token_files.write_token_files(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return token_files.checksums(token_files.read_token_files(spark, folder))
+    return token_files.checksums(spark, folder)
 
 
 STAGES = [
