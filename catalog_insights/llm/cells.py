@@ -23,18 +23,29 @@ def cell_of(value: Column) -> Column:
     return F.pmod(value, F.lit(CELLS))
 
 
-def occupied(values: DataFrame, hashed: str) -> np.ndarray:
-    """The cells that the longs of column ``hashed`` fall into, as one boolean per cell packed into bits."""
+def occupied_rows(values: DataFrame, hashed: str) -> DataFrame:
+    """The cells that the longs of column ``hashed`` fall into: ``part, bits``, at most ``CELLS / 32768`` rows."""
     cell = cell_of(F.col(hashed))
-    rows = (
+    return (
         values.where(F.col(hashed).isNotNull())
         .select((cell / _PER_ROW).cast("int").alias("part"), (cell % _PER_ROW).alias("bit"))
         .groupBy("part")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
-        .collect()
     )
+
+
+def maybe_in(df: DataFrame, hashed: str, occupied: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose long ``hashed`` falls into a taken cell; ``occupied`` comes from ``occupied_rows``."""
+    cell = cell_of(F.col(hashed))
+    byte = F.conv(F.hex(F.substring("bits", ((cell % _PER_ROW) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    taken = byte.bitwiseAND(F.element_at(F.array(*(F.lit(1 << i) for i in range(8))), (cell % 8).cast("int") + 1)) != 0
+    return df.join(F.broadcast(occupied), (cell / _PER_ROW).cast("int") == F.col("part")).where(taken).drop("part", "bits")
+
+
+def occupied(values: DataFrame, hashed: str) -> np.ndarray:
+    """The same cells for Python tasks, packed into bits."""
     out = np.zeros(CELLS // 8, np.uint8)
-    for row in rows:
+    for row in occupied_rows(values, hashed).collect():
         at = row["part"] * _PER_ROW // 8
         out[at : at + _PER_ROW // 8] = np.frombuffer(row["bits"], np.uint8)
     return out

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_insights.llm import class_model, mixing, quality, shingle_join, template_match, token_files
+from catalog_insights.llm import (
+    chat_windows,
+    class_model,
+    line_groups,
+    mixing,
+    quality,
+    secret_ledger,
+    shingle_join,
+    template_match,
+    token_files,
+    vector_search,
+)
 from catalog_insights.llm.workspace import fresh_folder
 
 
@@ -63,3 +74,26 @@ def token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer)
     return token_files.checksums(spark, folder)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth one."""
+    return vector_search.nearest(_table(spark, tables_dir, "embeddings"), F.coalesce(F.col("vec_id") % 50 == 0, F.lit(False)))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the number and the places of secrets in it, by a first scan of all blobs."""
+    documents = _table(spark, tables_dir, "documents")
+    ledger = secret_ledger.scan(documents, secret_ledger.empty_ledger(spark))
+    found = secret_ledger.findings(documents, ledger)
+    joined = F.array_join(F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count(rule.kind) for rule in secret_ledger.RULES),
+        F.sha2(joined.cast("binary"), 256).alias("base_sha256"), joined.alias("spans"),
+    )
+
+
+def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat others, and their line numbers."""
+    return line_groups.without_repeated_lines(_table(spark, tables_dir, "documents")).select("doc.doc_id", "text", "dropped")
