@@ -13,7 +13,7 @@ frequent shingles would meet many candidates by a single one, so it takes a
 longer prefix when that is estimated to cost less than verifying them.
 
 The estimates come from one pass that counts shingles in ``LEVELS`` cells by
-hash and keeps those that stand out: a table of fixed size.  It only decides the
+hash and keeps those that stand out in a batch: a table of fixed size.  It only decides the
 order and the prefix lengths; results do not depend on it.
 
 Steps: equal sets become one class; prefixes of classes meet by shingle;
@@ -38,7 +38,7 @@ from catalog_insights.llm.workspace import cut_lineage, map_batches
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 MAX_NEED = 6
-LEVELS = 1 << 21
+LEVELS = 1 << 24
 _SHORT = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
@@ -65,12 +65,12 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 def _frequent_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = np.zeros(LEVELS, np.int32)
+        counts = np.zeros(LEVELS, np.uint16)
         for part in slices(batch):
             found = [s for s in shingle_sets(words_of(part.column("text"))) if len(s)]
             if found:
                 np.add.at(counts, _cells(np.concatenate(found)), 1)
-        high = np.flatnonzero(counts >= 8 + 4 * counts.mean())
+        high = np.flatnonzero(counts >= 3 + 4 * counts.mean())
         yield pa.record_batch({"cell": high, "n": counts[high].astype(np.int64)})
 
 
@@ -78,8 +78,9 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     """For each cell of shingles 0, or about log2 of the number of documents that hold its frequent ones."""
     levels = np.zeros(LEVELS, np.uint8)
     counted = map_batches(docs.select("text"), _frequent_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    for cell, n in counted.collect():  # at most LEVELS rows
-        levels[cell] = n.bit_length()
+    counted = counted.where("n > 5").toArrow()  # at most LEVELS rows
+    n = counted.column("n").to_numpy()
+    levels[counted.column("cell").to_numpy()] = np.log2(n).astype(np.uint8) + 1
     return levels
 
 
