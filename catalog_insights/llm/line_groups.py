@@ -22,9 +22,10 @@ from catalog_insights.llm.shingle_join import row_key
 from catalog_insights.llm.workspace import cut_lineage
 
 MIN_WORDS = 4
-MAX_BITS = 12
+MAX_BITS = 6
 MAX_EDITS = 0.15
 PIECE = 1000
+MAX_PIECE_EDITS = 250
 _LANES = 0x0001_0001_0001_0001
 _IGNORED = "0123456789.,;:!?\"'()[]{}<>|/\\#*$%&@^~=+_-`"
 
@@ -50,14 +51,21 @@ def _simhash() -> Column:
 
 
 def _edits(a: str, b: str) -> Column:
-    """Edit distance, of long lines piece by piece (which never gives less than the whole's)."""
+    """Edit distance, of long lines piece by piece (which never gives less than the whole's).
+
+    A piece with over ``MAX_PIECE_EDITS`` counts as all new.
+    """
     n = F.greatest(F.ceil(F.greatest(F.length(a), F.length(b)) / PIECE), F.lit(1)).cast("int")
 
     def piece(text: str, i: Column) -> Column:
         first = (F.length(text) * i / n).cast("int")
         return F.substring(text, first + 1, (F.length(text) * (i + 1) / n).cast("int") - first)
 
-    return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda s, i: s + F.levenshtein(piece(a, i), piece(b, i)))
+    def edits(i: Column) -> Column:
+        found = F.levenshtein(piece(a, i), piece(b, i), MAX_PIECE_EDITS)
+        return F.when(found < 0, F.lit(PIECE)).otherwise(found)
+
+    return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda s, i: s + edits(i))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -76,20 +84,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy("row_key", "doc_id", "line_no", "key")
         .agg(F.count("*").alias("n"), *(F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)))
         .where(F.col("n") >= MIN_WORDS)
-        .select("row_key", "doc_id", "line_no", F.col("key").alias("node"), _simhash().alias("bits"))
+        .select("row_key", "doc_id", "line_no", F.col("key").alias("node"), _simhash().alias("bits"), "n")
     )
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "line_no")
-    distinct = lines.groupBy("node").agg(F.min("bits").alias("bits"), F.min(place).alias("first"))
+    distinct = lines.groupBy("node").agg(F.min("bits").alias("bits"), F.min("n").alias("n"), F.min(place).alias("first"))
     block = [F.shiftrightunsigned("bits", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
     tokens = [F.xxhash64(F.lit(4 * i + j), block[i], block[j]) for i in range(4) for j in range(i)]
     holders = F.expr("count(*) over (partition by token)")
     postings = cut_lineage(
-        distinct.select(F.explode(F.array(*tokens)).alias("token"), F.struct("node", "bits").alias("item"))
+        distinct.select(F.explode(F.array(*tokens)).alias("token"), F.struct("node", "bits", "n").alias("item"))
         .withColumn("holders", holders).where("holders > 1").drop("holders")
     )
 
     def enough(shared: Column, a: Column, b: Column) -> Column:
-        return F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= MAX_BITS
+        near = F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= MAX_BITS
+        return near & (F.abs(a["n"] - b["n"]) <= 1 + 2 * MAX_EDITS * F.least(a["n"], b["n"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
