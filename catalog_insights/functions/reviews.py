@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A well-formed vote pair: two non-negative integers in square brackets,
 # separated by a comma, with optional blanks around each number ("[2, 3]", "[2,3]").
-VOTE_PAIR_PATTERN = r"^\[[ \t]*([0-9]+)[ \t]*,[ \t]*([0-9]+)[ \t]*\]$"
+VOTE_PAIR_PATTERN = r"^\[[ \t]*([0-9]+)[ \t]*,[ \t]*([0-9]+)[ \t]*\]\z"
 
 # The review year is read from the last four characters of the date text.
 YEAR_PATTERN = r"^[0-9]{4}$"
@@ -66,12 +66,18 @@ def year_readable(review_time: str | Column = "reviewTime") -> Column:
     return F.right(_col(review_time), F.lit(4)).rlike(YEAR_PATTERN)
 
 
+def _readable_seconds(unix_time: str | Column) -> Column:
+    """Epoch seconds within the years 1 to 9999, else NULL."""
+    seconds = F.nanvl(_col(unix_time), F.lit(None).cast("double"))
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
+
+
 def review_ts(unix_time: str | Column = "unixReviewTime") -> Column:
-    """Epoch seconds as a timestamp; NULL for NULL or NaN."""
-    return F.timestamp_seconds(F.nanvl(_col(unix_time), F.lit(None).cast("double")))
+    """Epoch seconds as a timestamp; NULL for NULL, NaN and times beyond the calendar."""
+    return F.timestamp_seconds(_readable_seconds(unix_time))
 
 
 def review_date(unix_time: str | Column = "unixReviewTime") -> Column:
     """UTC calendar day of the epoch seconds, independent of the session time zone."""
-    seconds = F.nanvl(_col(unix_time), F.lit(None).cast("double"))
+    seconds = _readable_seconds(unix_time)
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))

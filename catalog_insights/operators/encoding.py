@@ -72,13 +72,9 @@ def vector_mean(df: DataFrame, col: str) -> DataFrame:
 
 def category_one_hot_mean(products: DataFrame) -> DataFrame:
     """(position, category, mean): share of processed products in each category."""
-    enc = encode_categories(products)
-    means = vector_mean(enc.encoded, "categoryOneHot")
-    labels = products.sparkSession.createDataFrame(
-        list(enumerate(enc.labels)), "position int, category string"
-    )
-    # ``labels`` has one row per category, a bounded broadcast.
-    return means.join(F.broadcast(labels), "position").select("position", "category", "mean")
+    index = category_index(products)
+    total = index.agg(F.sum("products")).scalar()
+    return index.select(F.col("categoryIndex").cast("int").alias("position"), "category", (F.col("products") / total).alias("mean"))
 
 
 def category_pca(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:

@@ -9,7 +9,6 @@ share of the reviews cannot overload a task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -277,16 +276,12 @@ def _long_quantiles(wide: DataFrame, probs: list[float], names: list[str]) -> Da
 def product_feature_table(reviews: DataFrame, products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE) -> DataFrame:
     """One row per product joining the rating, category, neighbour and imputation features.
 
-    The de-duplicated catalogue is persisted once and every part reads it:
-    the per-product columns come from one projection of it, the two fill
+    Every part reads the same de-duplicated catalogue: the per-product columns come from one projection of it, the two fill
     prices from scalar subqueries over it, and the rating and
     neighbour aggregates are keyed by ``asin`` like the catalogue itself, so
-    the joins need no further shuffle of the catalogue.  Blocks lost with an
-    executor are recomputed from the lineage.
+    the joins need no further shuffle of the catalogue.
     """
-    catalog = products.select("asin", "title", "price", "categories", "salesRank", "related").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    catalog = products.select("asin", "title", "price", "categories", "salesRank", "related")
     best = P.best_sales_entry("salesRank")
     base = catalog.select(
         "asin",

@@ -103,3 +103,23 @@ def related_target_counts(products: DataFrame) -> DataFrame:
         .groupBy("target")
         .agg(F.count(F.lit(1)).alias("related_mentions"))
     )
+
+
+def related_rating_gap(reviews: DataFrame, products: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Per product and relation: its mean rating minus the mean of the mean ratings of the products listed.
+
+    Every mention counts; mentions without a rated catalogue product are skipped.
+    A gap below 1e-12 is rounding and counts as 0.
+    """
+    rating = F.nanvl("overall", F.lit(None).cast("double"))
+    rated = reviews.where("asin is not null").groupBy("asin").agg(F.avg(rating).alias("mean_rating"))
+    means = products.select("asin").join(rated.where("mean_rating is not null"), "asin")
+    edges = related_edges(products).where("target is not null").groupBy("asin", "relation", "target").agg(F.count("*").alias("n"))
+    hot = hot_key_salts(edges, "target", hot_share) if hot_share else []
+    named = join_unique_side(edges, means.withColumnRenamed("asin", "target"), "target", "inner", hot, spread=[F.col("asin"), F.col("relation")])
+    listed = named.groupBy("asin", "relation").agg((F.sum(F.col("n") * F.col("mean_rating")) / F.sum("n")).alias("related_mean_rating"))
+    relations = products.select("asin", F.explode(F.map_keys("related")).alias("relation"))
+    gap = F.col("mean_rating") - F.col("related_mean_rating")
+    return relations.join(means, "asin", "left").join(listed, ["asin", "relation"], "left").select(
+        "asin", "relation", "mean_rating", "related_mean_rating", F.when(F.abs(gap) < 1e-12, 0.0).otherwise(gap).alias("rating_gap")
+    )

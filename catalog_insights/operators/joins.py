@@ -113,6 +113,15 @@ def join_unique_side(
         raise ValueError(f"unsupported join type {how!r}")
     if unique_key and unique_key != key:
         unique = unique.withColumnRenamed(unique_key, key)
+    keyless, big = big.where(F.col(key).isNull()), big.where(F.col(key).isNotNull())
+    joined = _join_keyed(big, unique, key, how, hot, salts, spread)
+    # A NULL key matches nothing, so its rows skip the join, where they would all meet in one task.
+    return joined if how in {"inner", "left_semi"} else joined.unionByName(keyless, allowMissingColumns=True)
+
+
+def _join_keyed(
+    big: DataFrame, unique: DataFrame, key: str, how: str, hot: list | dict | None, salts: int, spread: list[Column] | None
+) -> DataFrame:
     if not hot:
         return big.join(unique, key, how)
     per_key = hot if isinstance(hot, dict) else {k: salts for k in hot}

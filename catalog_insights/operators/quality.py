@@ -8,20 +8,18 @@
 Reviews meet the catalogue only after being reduced per product key (rating
 co-moments, key counts), so a product that owns a large share of the reviews
 costs one row per task in any shuffle.  Where review rows themselves must be
-returned (orphans), the unknown keys are found from those per-key counts and,
-when few enough, broadcast to a map-side filter of the review rows.
+returned (orphans), the unknown keys are found from those per-key counts.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_insights.functions import products as P
 from catalog_insights.operators import graph
 from catalog_insights.operators.features import review_rating_totals
-from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_key_salts, join_unique_side
+from catalog_insights.operators.joins import DEFAULT_HOT_SHARE
 from catalog_insights.operators.stats import (
     exact_quantiles,
     missing_percent,
@@ -47,17 +45,33 @@ def _rating_moments_by_product(reviews: DataFrame, products: DataFrame, extra: l
 
 
 def _pearson_agg(group_cols: list[str], moments: DataFrame) -> DataFrame:
-    """Correlation of (price, rating) with each product weighted by its rating count."""
+    """Correlation of (price, rating) with each product weighted by its rating count.
+
+    Prices and ratings are taken relative to their means before anything is
+    multiplied; sums of large squares would lose the digits that matter.
+    """
     n = F.col("rated_rows").cast("double")
-    x = F.col("price")
+    means = moments.groupBy(*group_cols).agg(
+        (F.sum(n * F.col("price")) / F.sum(n)).alias("_mean_price"), (F.sum("rating_sum") / F.sum(n)).alias("_mean_rating")
+    )
+    if group_cols:
+        same = F.lit(True)
+        for c in group_cols:
+            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+        moments = moments.join(means.withColumnsRenamed({c: f"_{c}" for c in group_cols}), same)
+    else:
+        mean = means.select(F.struct("_mean_price", "_mean_rating").alias("m")).scalar()
+        moments = moments.withColumn("_m", mean).select("*", "_m.*")
+    x, my = F.col("price") - F.col("_mean_price"), F.col("_mean_rating")
+    y_sum = F.col("rating_sum") - n * my
     sums = moments.groupBy(*group_cols).agg(
         F.sum("rated_rows").alias("pairs"),
         F.sum(n * x).alias("sx"),
         F.sum(n * x * x).alias("sxx"),
-        F.sum("rating_sum").alias("sy"),
-        F.sum("rating_sq_sum").alias("syy"),
-        F.sum(x * F.col("rating_sum")).alias("sxy"),
-        (F.min(x) == F.max(x)).alias("x_const"),
+        F.sum(y_sum).alias("sy"),
+        F.sum(F.col("rating_sq_sum") - 2 * my * F.col("rating_sum") + n * my * my).alias("syy"),
+        F.sum(x * y_sum).alias("sxy"),
+        (F.min("price") == F.max("price")).alias("x_const"),
         (F.min("rating_min") == F.max("rating_max")).alias("y_const"),
     )
     pairs = F.col("pairs").cast("double")
@@ -130,36 +144,18 @@ def unknown_review_keys(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return review_key_counts(reviews).join(products.select("asin"), "asin", "left_anti")
 
 
-# Unknown product keys are broadcast to the review scan only up to this many.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def orphan_reviews(
-    reviews: DataFrame,
-    products: DataFrame,
-    hot_share: float | None = DEFAULT_HOT_SHARE,
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-    spread: list[Column] | None = None,
-) -> DataFrame:
+def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Review rows whose asin is NULL or names no product, columns unchanged.
 
     The keys that name no product are found from per-key review counts (a
-    shuffle of one row per key and task) and counted.  When there are at most
-    ``max_broadcast_keys`` of them they are broadcast and the review rows are
-    filtered map-side, with no shuffle of review rows at all.  Beyond that the
-    rows take an anti-join against the catalogue keys, salted on hot keys;
-    ``spread`` identifies review rows for the salt (see ``joins``).
+    shuffle of one row per key and task); the rows that hold them follow by a
+    semi-join, which adaptive execution turns into a map-side filter or splits by
+    key, as the sizes ask for.  Rows without a key do not enter the join.
     """
     rows = reviews.select(*REVIEW_COLUMNS)
-    unknown = unknown_review_keys(reviews, products).select("asin").persist(StorageLevel.MEMORY_AND_DISK)
-    if unknown.count() <= max_broadcast_keys:
-        marked = rows.join(F.broadcast(unknown.withColumn("_unknown", F.lit(True))), "asin", "left")
-        return marked.where(F.col("asin").isNull() | F.col("_unknown")).select(*REVIEW_COLUMNS)
-    unknown.unpersist()
-    hot = hot_key_salts(rows, "asin", hot_share) if hot_share else []
-    return join_unique_side(rows, products.select("asin"), "asin", "left_anti", hot, spread=spread).select(
-        *REVIEW_COLUMNS
-    )
+    unknown = unknown_review_keys(reviews, products).select("asin")
+    named = rows.where(F.col("asin").isNotNull()).join(unknown, "asin", "left_semi").select(*REVIEW_COLUMNS)
+    return named.unionAll(rows.where(F.col("asin").isNull()))
 
 
 def products_without_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -216,15 +212,8 @@ def quality_report(
     products: DataFrame,
     scale: int | None = 2,
     hot_share: float | None = DEFAULT_HOT_SHARE,
-    spread: list[Column] | None = None,
 ) -> DataFrame:
-    """The six-part report as one row of maps and scalars (q1 to q6).
-
-    Five parts read the catalogue, so the de-duplicated catalogue is persisted
-    once instead of being de-duplicated five times; lost blocks are recomputed
-    from the lineage.
-    """
-    products = products.persist(StorageLevel.MEMORY_AND_DISK)
+    """The six-part report as one row of maps and scalars (q1 to q6)."""
     missing = missing_value_report(reviews, products, scale)
 
     def pct_map(table: str):
@@ -247,7 +236,8 @@ def quality_report(
     q4 = category_counts(products).agg(
         F.map_from_entries(F.transform(ranked, lambda e: F.struct(e["category"], e["count"]))).alias("q4")
     )
-    q5 = _exists_flag(orphan_reviews(reviews, products, hot_share, spread=spread), "q5")
+    keyless = reviews.where(F.col("asin").isNull()).select("asin")
+    q5 = _exists_flag(unknown_review_keys(reviews, products).select("asin").unionAll(keyless), "q5")
     q6 = _exists_flag(graph.dangling_related(products, hot_share), "q6")
     out = side_by_side([pct_map("products"), pct_map("reviews"), q2, q3, q4, q5, q6])
     return out.select(

@@ -7,7 +7,6 @@ partial row per map task to the shuffle, not all of its rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,7 +117,7 @@ def review_parse_failures(reviews: DataFrame) -> DataFrame:
         F.count(o).alias("overall_present"),
         F.count_if(F.isnan(o)).alias("overall_failed"),
         F.count(u).alias("unixReviewTime_present"),
-        F.count_if(F.isnan(u)).alias("unixReviewTime_failed"),
+        F.count_if(u.isNotNull() & R.review_date(u).isNull()).alias("unixReviewTime_failed"),
     )
     fields = ["helpful", "reviewTime", "overall", "unixReviewTime"]
     return counts.select(
@@ -137,49 +136,30 @@ def review_parse_failures(reviews: DataFrame) -> DataFrame:
     )
 
 
-# Candidate fingerprints are broadcast to the row scan only up to this many.
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
+def _candidate_rows(df: DataFrame, fingerprint: Column) -> DataFrame:
+    """Rows whose fingerprint occurs more than once.
 
-
-def _candidate_rows(df: DataFrame, fingerprint: Column, max_broadcast: int) -> DataFrame | None:
-    """Rows whose fingerprint occurs more than once, or None when there are too many to broadcast.
-
-    Counting fingerprints shuffles one bigint per row (combined map-side).
-    The repeated fingerprints are counted; within the bound they go to every
-    task as a broadcast and the rows are filtered map-side, so only candidate
-    rows are shuffled afterwards.  A fingerprint collision only lets an extra
-    row through to the exact grouping that follows.
+    Counting fingerprints shuffles one bigint per row (combined map-side), and
+    whole rows are grouped only where one repeats.  A fingerprint collision only
+    lets an extra row through to the exact grouping that follows.
     """
     keyed = df.withColumn("_fp", fingerprint)
-    repeated = (
-        keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    if repeated.count() > max_broadcast:
-        repeated.unpersist()
-        return None
-    return keyed.join(F.broadcast(repeated), "_fp", "left_semi").drop("_fp")
-
-
-def repeated_rows(
-    df: DataFrame,
-    columns: list[str] | None = None,
-    count_name: str = "copies",
-    max_broadcast: int = MAX_BROADCAST_FINGERPRINTS,
-) -> DataFrame:
+    repeated = keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp")
+    return keyed.join(repeated, "_fp", "left_semi").drop("_fp")
+
+
+def repeated_rows(df: DataFrame, columns: list[str] | None = None, count_name: str = "copies") -> DataFrame:
     """Rows that occur more than once, with their number of copies.
 
     Grouping compares every column exactly, treating NULL as equal to NULL and
-    NaN as equal to NaN.  Only rows whose fingerprint repeats are grouped when
-    those fingerprints fit the broadcast bound; otherwise all rows are.  Copies
-    of one row are combined map-side either way, so even a row repeated across
-    a third of the table costs one partial row per task.
+    NaN as equal to NaN.  Copies of one row are combined map-side, so even a row
+    repeated across a third of the table costs one partial row per task.
     """
     cols = columns or df.columns
     rows = df.select(*cols)
-    candidates = _candidate_rows(rows, F.xxhash64(*[F.col(f"`{c}`") for c in cols]), max_broadcast)
-    source = rows if candidates is None else candidates
     return (
-        source.groupBy(*cols)
+        _candidate_rows(rows, F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias(count_name))
         .where(F.col(count_name) > 1)
     )
@@ -190,21 +170,17 @@ def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
     return repeated_rows(reviews.select(*REVIEW_COLUMNS))
 
 
-def reviewer_product_repeats(
-    reviews: DataFrame, max_broadcast: int = MAX_BROADCAST_FINGERPRINTS
-) -> DataFrame:
+def reviewer_product_repeats(reviews: DataFrame) -> DataFrame:
     """(reviewerID, asin) pairs with several review rows: rows and distinct rows.
 
     Pairs are counted first by a fingerprint of (reviewerID, asin); only the
-    rows of repeated pairs (when their fingerprints fit the broadcast bound)
-    are then grouped on all nine columns to count distinct rows.
+    rows of repeated pairs are then grouped on all nine columns to count distinct rows.
     """
     keyed = reviews.select(*REVIEW_COLUMNS).where(
         F.col("reviewerID").isNotNull() & F.col("asin").isNotNull()
     )
-    candidates = _candidate_rows(keyed, F.xxhash64("reviewerID", "asin"), max_broadcast)
-    source = keyed if candidates is None else candidates
-    distinct_rows = source.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    candidates = _candidate_rows(keyed, F.xxhash64("reviewerID", "asin"))
+    distinct_rows = candidates.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         distinct_rows.groupBy("reviewerID", "asin")
         .agg(
@@ -283,10 +259,32 @@ def text_length_by_rating(reviews: DataFrame) -> DataFrame:
         F.avg("words").alias("mean_words"),
     )
     quartiles = exact_quantiles(
-        sized.withColumn("_g", F.coalesce(F.col("overall"), F.lit(-1.0))),
+        # NULL is a group of its own: the text form keeps it apart from every number.
+        sized.withColumn("_g", F.coalesce(F.col("overall").cast("string"), F.lit("none"))),
         "words", [0.25, 0.5, 0.75], ["q25_words", "q50_words", "q75_words"], ["_g"], "linear",
     )
-    keyed = counts.withColumn("_g", F.coalesce(F.col("overall"), F.lit(-1.0)))
+    keyed = counts.withColumn("_g", F.coalesce(F.col("overall").cast("string"), F.lit("none")))
     return keyed.join(quartiles, "_g", "left").select(
         "overall", "reviews", "texts", "mean_words", "q25_words", "q50_words", "q75_words"
     )
+
+
+def reviewer_cohorts(reviews: DataFrame) -> DataFrame:
+    """Per year of reviewers' first review and year of writing: reviewers of the cohort, reviews and mean rating.
+
+    Reviews are reduced to one row per reviewer and year first, so a busy reviewer
+    costs a row for each year.
+    """
+    yearly = (
+        reviews.select("reviewerID", R.review_year("reviewTime").alias("review_year"), R.present_rating("overall").alias("r"))
+        .where("reviewerID is not null and review_year is not null")
+        .groupBy("reviewerID", "review_year")
+        .agg(F.count("*").alias("n"), F.count("r").alias("rated"), F.sum("r").alias("total"))
+    )
+    first = F.min("review_year").over(Window.partitionBy("reviewerID"))
+    cohorts = yearly.withColumn("first_year", first).groupBy("first_year", "review_year").agg(
+        F.count("*").alias("active"), F.sum("n").alias("reviews"), F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating")
+    )
+    # Everyone writes in their first year, so that year's writers are the whole cohort.
+    size = F.max(F.when(F.col("first_year") == F.col("review_year"), F.col("active"))).over(Window.partitionBy("first_year"))
+    return cohorts.select("first_year", "review_year", size.alias("reviewers"), "reviews", "mean_rating")

@@ -4,7 +4,7 @@
   measures in one aggregate (one pass, partial aggregation on every executor).
 * ``exact_quantiles``: exact quantiles without gathering a column into one task
   or onto the driver.  Values are reduced to (value, multiplicity) pairs, the
-  pairs are range-bucketed with an approximate sketch, per-bucket totals give
+  pairs are divided into value ranges, per-range totals give
   each bucket its rank offset, and a running count inside each bucket yields
   every value's exact rank.  The requested ranks are then picked in one
   aggregate.  Both the "linear" (interpolated) and "lower" (smallest value with
@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,27 +78,23 @@ def cumulative_counts(
     about 1/buckets of a group's distinct values.
     """
     v = F.col(value_col)
-    # Bucket bounds, bucket totals and running counts all read the value counts,
-    # so they are computed once and kept (one row per distinct value; lost
-    # blocks are recomputed from the lineage).
     vc = (
         values.where(v.isNotNull() & ~_is_nan(values, value_col))
         .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("c"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = vc.groupBy(*group_cols).agg(
-        F.percentile_approx(v, probs, 10 * buckets).alias("_bounds")
     )
+    # Ranges of equal width on a logarithmic scale: the same ones whenever they are computed.
+    scaled = F.signum(v) * F.log1p(F.abs(v))
+    bounds = vc.groupBy(*group_cols).agg(F.struct(F.min(scaled).alias("low"), F.max(scaled).alias("high")).alias("_bounds"))
     if constant_groups:
         # A single group: its bounds arrive as a scalar subquery instead of a join.
         bucketed = vc.withColumn("_bounds", bounds.select("_bounds").scalar())
     else:
         bucketed = vc.join(bounds, group_cols)
-    bucketed = bucketed.withColumn(
-        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < v))
-    ).drop("_bounds")
+    width = F.col("_bounds.high") - F.col("_bounds.low")
+    place = F.floor((scaled - F.col("_bounds.low")) / width * buckets)
+    infinite = F.lit(float("inf"))
+    bucketed = bucketed.withColumn("_bucket", F.when((width > 0) & (width < infinite), place).otherwise(0)).drop("_bounds")
     totals = bucketed.groupBy(*group_cols, "_bucket").agg(F.sum("c").alias("_bc"))
     by_group = Window.partitionBy(*group_cols)
     offsets = totals.select(

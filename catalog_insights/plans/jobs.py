@@ -7,13 +7,14 @@ so writing and returning do not compute them twice.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from catalog_insights.operators import features, models, quality, reviewers
+from catalog_insights.session import fresh_folder
 from catalog_insights.sources import csv, sinks, tables
 
 
@@ -24,15 +25,16 @@ class JobResult:
     elapsed_seconds: float
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _computed(df: DataFrame) -> DataFrame:
+    """A report of a few rows, computed once; nothing stays cached behind it."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def reviewer_summary_from_csv(spark: SparkSession, reviews_csv: str, output_json: str) -> JobResult:
     """Read review exports with declared types, profile reviewers, write the JSON summary."""
     start = time.monotonic()
     ingested = csv.ingest_reviews(spark, reviews_csv)
-    summary = _materialise(reviewers.reviewer_summary(ingested.rows))
+    summary = _computed(reviewers.reviewer_summary(ingested.rows))
     sinks.write_json_document(sinks.summary_document(summary), "doc", output_json)
     return JobResult(summary, output_json, time.monotonic() - start)
 
@@ -40,14 +42,17 @@ def reviewer_summary_from_csv(spark: SparkSession, reviews_csv: str, output_json
 def quality_report_from_csv(
     spark: SparkSession, reviews_csv: str, products_csv: str, output_json: str
 ) -> JobResult:
-    """Read both exports (products with inferred types), compute the six-part report, write JSON.
+    """Read both exports , compute the six-part report, write JSON.
 
-    The elapsed seconds cover reading, computing and writing.
+    The exports are parsed once, into tables in the session's shared folder.  The
+    elapsed seconds cover reading, computing and writing.
     """
     start = time.monotonic()
-    review_rows = csv.ingest_reviews(spark, reviews_csv).rows
-    product_rows = tables.distinct_products(csv.ingest_products(spark, products_csv, infer_types=True).rows)
-    report = _materialise(quality.quality_report(review_rows, product_rows))
+    staged = fresh_folder(spark, "quality-report")
+    ingest_reviews_csv(spark, reviews_csv, f"{staged}/reviews.parquet", f"{staged}/bad_reviews")
+    ingest_products_csv(spark, products_csv, f"{staged}/products.parquet", f"{staged}/bad_products")
+    review_rows, product_rows = tables.reviews(spark, staged), tables.products(spark, staged)
+    report = _computed(quality.quality_report(review_rows, product_rows))
     sinks.write_json_document(sinks.quality_document(report), "doc", output_json)
     return JobResult(report, output_json, time.monotonic() - start)
 
@@ -55,7 +60,7 @@ def quality_report_from_csv(
 def quality_report_job(spark: SparkSession, tables_dir: str, output_json: str) -> JobResult:
     """The six-part report over Parquet tables, written as one JSON document."""
     start = time.monotonic()
-    report = _materialise(
+    report = _computed(
         quality.quality_report(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir))
     )
     sinks.write_json_document(sinks.quality_document(report), "doc", output_json)
@@ -64,7 +69,7 @@ def quality_report_job(spark: SparkSession, tables_dir: str, output_json: str) -
 
 def reviewer_summary_job(spark: SparkSession, tables_dir: str, output_json: str) -> JobResult:
     start = time.monotonic()
-    summary = _materialise(reviewers.reviewer_summary(tables.reviews(spark, tables_dir)))
+    summary = _computed(reviewers.reviewer_summary(tables.reviews(spark, tables_dir)))
     sinks.write_json_document(sinks.summary_document(summary), "doc", output_json)
     return JobResult(summary, output_json, time.monotonic() - start)
 
@@ -128,3 +133,74 @@ def save_title_embedding_results(spark: SparkSession, tables_dir: str, results_r
     from catalog_insights.plans import text
 
     return sinks.save_record(text.title_embeddings_record(spark, tables_dir), results_root, "title_embeddings")
+
+
+def _saved(spark: SparkSession, record: DataFrame, name: str, results_root: str | None) -> DataFrame:
+    """Saves a result record under its job's name, by default in a new shared folder, and reads it back."""
+    path = sinks.save_record(record, results_root or fresh_folder(spark, "results"), name)
+    return spark.read.schema(record.schema).json(path)
+
+
+def _feature_report(spark: SparkSession, tables_dir: str, name: str, results_root: str | None) -> DataFrame:
+    reviews, products = tables.reviews(spark, tables_dir, ["asin", "overall"]), tables.products(spark, tables_dir)
+    return _saved(spark, REPORTS[name](reviews, products), name, results_root)
+
+
+def product_ratings_report(spark: SparkSession, tables_dir: str, results_root: str | None = None) -> DataFrame:
+    """The summary record of product ratings, saved as JSON."""
+    return _feature_report(spark, tables_dir, "product_ratings_report", results_root)
+
+
+def category_sales_report(spark: SparkSession, tables_dir: str, results_root: str | None = None) -> DataFrame:
+    """The summary record of categories and sales ranks, saved as JSON."""
+    return _feature_report(spark, tables_dir, "category_sales_report", results_root)
+
+
+def also_viewed_report(spark: SparkSession, tables_dir: str, results_root: str | None = None) -> DataFrame:
+    """The summary record of also-viewed neighbours, saved as JSON."""
+    return _feature_report(spark, tables_dir, "also_viewed_report", results_root)
+
+
+def impute_products_report(spark: SparkSession, tables_dir: str, results_root: str | None = None) -> DataFrame:
+    """The summary record of imputed prices and titles, saved as JSON."""
+    return _feature_report(spark, tables_dir, "impute_products_report", results_root)
+
+
+def product_features(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The per-product feature table, written as Parquet."""
+    return spark.read.parquet(write_feature_table(spark, tables_dir, output or fresh_folder(spark, "product-features")))
+
+
+def saved_reviewer_summary(spark: SparkSession, tables_dir: str, output_json: str | None = None) -> DataFrame:
+    """The reviewer summary, written as one JSON document."""
+    return reviewer_summary_job(spark, tables_dir, output_json or fresh_folder(spark, "reviewer-summary")).result
+
+
+def saved_quality_report(spark: SparkSession, tables_dir: str, output_json: str | None = None) -> DataFrame:
+    """The quality report, written as one JSON document; its elapsed seconds are logged."""
+    done = quality_report_job(spark, tables_dir, output_json or fresh_folder(spark, "quality-report"))
+    logging.getLogger(__name__).info("quality report written to %s in %.1f s", done.output, done.elapsed_seconds)
+    return done.result
+
+
+def saved_rating_model(spark: SparkSession, tables_dir: str, results_root: str | None = None) -> DataFrame:
+    """Fits and tests the rating tree; its test error is saved as a result record."""
+    result = _computed(models.rating_model(*(tables.rating_examples(spark, tables_dir, t) for t in ("rating_train", "rating_test"))))
+    _saved(spark, result.select("test_rmse"), "rating_model", results_root)
+    return result
+
+
+def saved_rating_model_tuning(spark: SparkSession, tables_dir: str, results_root: str | None = None) -> DataFrame:
+    """Compares tree depths; the best tree's errors are saved as a result record."""
+    sweep = models.rating_model_tuning(*(tables.rating_examples(spark, tables_dir, t) for t in ("rating_train", "rating_test")))
+    return _saved(spark, models.tuning_record(spark, sweep), "rating_model_tuning", results_root)
+
+
+def saved_title_embeddings(spark: SparkSession, tables_dir: str, results_root: str | None = None) -> DataFrame:
+    """Title vectors of all products; vocabulary size and synonyms are saved as a result record."""
+    from catalog_insights.plans import text
+
+    fitted = text.fit_vectors(spark, tables_dir)
+    _saved(spark, text.title_embeddings_record(spark, tables_dir, fitted), "title_embeddings", results_root)
+    processed, vectors = fitted
+    return vectors.transform(processed)

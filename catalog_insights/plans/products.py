@@ -134,3 +134,9 @@ def category_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.reviews(spark, tables_dir, ["asin", "overall", "unixReviewTime"]),
         tables.products(spark, tables_dir, ["asin", "categories"]),
     )
+
+
+def related_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.related_rating_gap(
+        tables.reviews(spark, tables_dir, ["asin", "overall"]), tables.products(spark, tables_dir, ["asin", "related"])
+    )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalog_insights.operators import graph
 from catalog_insights.operators import quality as ops
-from catalog_insights.operators.joins import file_row_identity
 from catalog_insights.sources import tables
 
 
@@ -38,7 +37,7 @@ def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.orphan_reviews(
-        tables.reviews(spark, tables_dir), tables.products(spark, tables_dir, ["asin"]), spread=file_row_identity()
+        tables.reviews(spark, tables_dir), tables.products(spark, tables_dir, ["asin"])
     )
 
 
@@ -48,7 +47,7 @@ def dangling_related(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.quality_report(
-        tables.reviews(spark, tables_dir), tables.products(spark, tables_dir), spread=file_row_identity()
+        tables.reviews(spark, tables_dir), tables.products(spark, tables_dir)
     )
 
 

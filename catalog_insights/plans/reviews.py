@@ -72,3 +72,7 @@ def distinct_reviewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def text_length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.text_length_by_rating(tables.reviews(spark, tables_dir, ["overall", "reviewText"]))
+
+
+def reviewer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.reviewer_cohorts(tables.reviews(spark, tables_dir, ["reviewerID", "reviewTime", "overall"]))

@@ -36,9 +36,9 @@ def title_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vectors.transform(processed)
 
 
-def title_embeddings_record(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Result record: processed products, vocabulary size and the three synonym lists."""
-    processed, vectors = fit_vectors(spark, tables_dir)
+def title_embeddings_record(spark: SparkSession, tables_dir: str, fitted: tuple | None = None) -> DataFrame:
+    """Result record: processed products, vocabulary size and the three synonym lists; ``fitted`` is a former ``fit_vectors``."""
+    processed, vectors = fitted or fit_vectors(spark, tables_dir)
     synonyms = ops.word_synonyms(vectors, spark)
     lists = synonyms.groupBy("query_word").agg(
         F.sort_array(F.collect_list(F.struct("rank", "word", "similarity"))).alias("_s")
@@ -61,9 +61,10 @@ def title_embeddings_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def word_synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_synonyms(spark: SparkSession, tables_dir: str, words: tuple[str, ...] = ops.QUERY_WORDS) -> DataFrame:
+    """The ten nearest words of each of ``words``."""
     _, vectors = fit_vectors(spark, tables_dir)
-    return ops.word_synonyms(vectors, spark)
+    return ops.word_synonyms(vectors, spark, words)
 
 
 def most_reviewed_catalog_product(spark: SparkSession, tables_dir: str) -> str | None:

@@ -8,6 +8,9 @@ ANSI mode), and ``build_session`` applies them for local runs.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the query plans are written against.
@@ -20,6 +23,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state lives on the executors' disks, not in their heaps.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -34,7 +40,6 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 MIN_SPLIT_BYTES = 128 * 1024 * 1024
 MAX_SPLIT_BYTES = 1024 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 65536
 
 
 def sizing_conf(
@@ -49,15 +54,14 @@ def sizing_conf(
     1 GB each).  The jobs project a few columns and aggregate map-side before
     they shuffle, so a shuffle moves a fraction of the input
     (``shuffle_fraction``); shuffles start with about ``partition_bytes`` of it
-    per partition, in whole waves over the cores, capped to keep the number of
-    shuffle blocks manageable, and adaptive execution merges small partitions
+    per partition, in whole waves over the cores, and adaptive execution merges small partitions
     and splits skewed ones (above twice the target).
     """
     cores = max(1, total_cores)
     split = min(MAX_SPLIT_BYTES, max(MIN_SPLIT_BYTES, input_bytes // (cores * 4)))
     shuffle_bytes = int(input_bytes * shuffle_fraction)
     waves = max(1, -(-shuffle_bytes // (partition_bytes * cores)))
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(cores, waves * cores))
+    partitions = max(cores, waves * cores)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(split),
@@ -96,6 +100,25 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return value or None
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The session's shared folder (``spark.checkpoint.dir``), also set as its checkpoint folder.
+
+    Only a local session without one gets a temporary folder; on a cluster a
+    machine's own folder would be out of the executors' reach, so that is an error.
+    """
+    if not checkpoint_root(spark) and spark.sparkContext.master.startswith("local["):
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="catalog-insights-"))
+    root = require_checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder for one run's files, below the shared folder."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def require_checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; an error when the session names none."""
     root = checkpoint_root(spark)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,11 @@ NESTED_PRODUCT_TYPES = {
     "related": "map<string,array<string>>",
 }
 
-# JSON reader options that accept Python literal quoting.
-_LITERAL_JSON_OPTIONS = {
-    "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
-}
+# A plain decimal number; Spark's cast would also read "5d" or "Infinity".
+NUMBER_PATTERN = r"^[ ]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ ]*\z"
+
+# Holds a record's text when it has more or fewer fields than the header.
+CORRUPT = "_corrupt_record"
 
 
 @dataclass
@@ -50,8 +51,8 @@ class Ingested:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as strings, columns named by the header."""
-    return (
+    """All fields as strings, columns named by the header, and ``CORRUPT``."""
+    reader = (
         spark.read.option("header", "true")
         .option("multiLine", "true")
         .option("quote", '"')
@@ -59,8 +60,11 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
-        .csv(path)
+        .option("columnPruning", "false")
+        .option("columnNameOfCorruptRecord", CORRUPT)
     )
+    header = reader.csv(path).schema
+    return reader.schema(header.add(CORRUPT, "string")).csv(path)
 
 
 def null_tokens(col: str | Column, tokens=MISSING_TOKENS) -> Column:
@@ -75,7 +79,16 @@ def _require(df: DataFrame, columns: list[str]) -> None:
         raise ValueError(f"CSV header lacks columns {missing}; found {df.columns}")
 
 
-def _as_text(df: DataFrame, columns: list[str]) -> Column:
+def is_number(c: Column) -> Column:
+    return c.rlike(NUMBER_PATTERN)
+
+
+def _record(columns: list[str]) -> Column:
+    """The record as CSV text: as it was read if its fields did not fit the header."""
+    return F.coalesce(F.col(CORRUPT), _as_text(columns))
+
+
+def _as_text(columns: list[str]) -> Column:
     return F.to_csv(F.struct(*[F.col(c) for c in columns]), {"quote": '"', "escape": '"'})
 
 
@@ -83,86 +96,58 @@ def ingest_reviews(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> Ing
     """Typed review rows (nine columns, two doubles) and unreadable records."""
     raw = read_csv_text(spark, path)
     _require(raw, REVIEW_COLUMNS)
-    cleaned = raw.select(*[null_tokens(c, tokens).alias(c) for c in REVIEW_COLUMNS])
-    readable = F.lit(True)
+    cleaned = raw.select(*[null_tokens(c, tokens).alias(c) for c in REVIEW_COLUMNS], CORRUPT)
+    readable = F.col(CORRUPT).isNull()
     for c in REVIEW_DOUBLE_COLUMNS:
-        readable = readable & (F.col(c).isNull() | F.col(c).try_cast("double").isNotNull())
+        readable = readable & (F.col(c).isNull() | is_number(F.col(c)))
     typed = cleaned.where(readable).select(
         *[F.col(c).cast("double").alias(c) if c in REVIEW_DOUBLE_COLUMNS else F.col(c) for c in REVIEW_COLUMNS]
     )
-    bad = cleaned.where(~readable).select(_as_text(cleaned, REVIEW_COLUMNS).alias("record"))
+    bad = cleaned.where(~readable).select(_record(REVIEW_COLUMNS).alias("record"))
     return Ingested(typed, bad)
 
 
-# A bare Python None used as a value inside a literal list or map.
-_NONE_VALUE = r"([\[,:]\s*)None(?=\s*[,\]}])"
-# A Python \xhh escape (not preceded by another backslash), rewritten as a JSON \u00hh escape.
-_HEX_ESCAPE = r"(^|[^\\])\\x([0-9a-fA-F]{2})"
-
-
 def parse_python_literal(col: str | Column, ddl_type: str) -> Column:
     """Parse Python literal text (lists, dicts, quoted strings, None) into a Spark value.
 
-    Unparseable text gives NULL; callers compare with the input to detect it.
+    Python's own parser reads the text, so every escape and quote means what it
+    meant when it was written.  Text that is not a literal, or is followed by
+    anything else, gives NULL; callers compare with the input to detect it.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    as_json = F.regexp_replace(F.regexp_replace(c, _NONE_VALUE, "$1null"), _HEX_ESCAPE, "$1\\\\u00$2")
-    return F.from_json(as_json, ddl_type, _LITERAL_JSON_OPTIONS)
 
+    def as_json(texts: pd.Series) -> pd.Series:
+        import ast
+        import json
 
-def infer_double_columns(df: DataFrame, candidates: list[str]) -> list[str]:
-    """Columns among ``candidates`` whose present values all read as numbers.
+        def convert(text):
+            try:
+                return None if text is None else json.dumps(ast.literal_eval(text))
+            except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+                return None
 
-    One aggregate over the data; the answer (a few flags) is all that reaches
-    the driver.
-    """
-    if not candidates:
-        return []
-    aggs = []
-    for c in candidates:
-        v = F.col(c)
-        aggs += [
-            F.count(v).alias(f"{c}__n"),
-            F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"{c}__bad"),
-        ]
-    row = df.agg(*aggs).first()
-    return [c for c in candidates if row[f"{c}__n"] > 0 and row[f"{c}__bad"] == 0]
-
-
-def ingest_products(
-    spark: SparkSession,
-    path: str,
-    tokens=MISSING_TOKENS,
-    infer_types: bool = False,
-) -> Ingested:
+        return texts.map(convert)
+
+    c = F.col(col) if isinstance(col, str) else col
+    return F.from_json(F.pandas_udf(as_json, "string")(c), ddl_type)
+
+
+def ingest_products(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> Ingested:
     """Typed product rows with parsed nested fields, and unreadable records.
 
-    ``price`` is read as a double.  With ``infer_types`` the plain columns other
-    than the key are scanned, and any whose values all read as numbers become
-    doubles (``price`` among them); the rest stay strings.
+    ``price`` is a double whatever the data holds; other plain columns stay text.
     """
     raw = read_csv_text(spark, path)
     _require(raw, PRODUCT_COLUMNS)
-    cleaned = raw.select(*[null_tokens(c, tokens).alias(c) for c in PRODUCT_COLUMNS])
-    plain = [c for c in PRODUCT_COLUMNS if c not in NESTED_PRODUCT_TYPES and c != "asin"]
-    doubles = infer_double_columns(cleaned, plain) if infer_types else ["price"]
+    cleaned = raw.select(*[null_tokens(c, tokens).alias(c) for c in PRODUCT_COLUMNS], CORRUPT)
     parsed = cleaned.select(
         *PRODUCT_COLUMNS,
+        CORRUPT,
         *[parse_python_literal(c, t).alias(f"_{c}") for c, t in NESTED_PRODUCT_TYPES.items()],
     )
-    readable = F.lit(True)
+    readable = F.col(CORRUPT).isNull() & (F.col("price").isNull() | is_number(F.col("price")))
     for c in NESTED_PRODUCT_TYPES:
         readable = readable & (F.col(c).isNull() | F.col(f"_{c}").isNotNull())
-    if not infer_types:
-        readable = readable & (F.col("price").isNull() | F.col("price").try_cast("double").isNotNull())
-    out_cols = []
-    for c in PRODUCT_COLUMNS:
-        if c in NESTED_PRODUCT_TYPES:
-            out_cols.append(F.col(f"_{c}").alias(c))
-        elif c in doubles:
-            out_cols.append(F.col(c).try_cast("double").alias(c))
-        else:
-            out_cols.append(F.col(c))
-    typed = parsed.where(readable).select(*out_cols)
-    bad = parsed.where(~readable).select(_as_text(parsed, PRODUCT_COLUMNS).alias("record"))
+    nested = [F.col(f"_{c}").alias(c) if c in NESTED_PRODUCT_TYPES else F.col(c) for c in PRODUCT_COLUMNS]
+    typed = parsed.where(readable).select(*nested).withColumn("price", F.col("price").cast("double"))
+    bad = parsed.where(~readable).select(_record(PRODUCT_COLUMNS).alias("record"))
     return Ingested(typed, bad)

@@ -67,11 +67,11 @@ def test_products_literal_fields(spark, scratch_dir):
     assert [r["record"].split(",")[0] for r in got.quarantine.collect()] == ["B0D"]
 
 
-def test_inferred_price_type(spark, scratch_dir):
+def test_price_is_double(spark, scratch_dir):
     header = ",".join(PRODUCT_COLUMNS) + "\n"
     body = "B0A,t,1.5,,,,,\nB0B,u,N/A,,,,,\n"
     write(os.path.join(scratch_dir, "p2", "part-0.csv"), header + body)
-    got = csv.ingest_products(spark, os.path.join(scratch_dir, "p2"), infer_types=True)
+    got = csv.ingest_products(spark, os.path.join(scratch_dir, "p2"))
     types = dict(got.rows.dtypes)
     assert types["price"] == "double" and types["title"] == "string"
 

@@ -1,6 +1,7 @@
 """The six-product edge fixture, with values worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalog_insights.operators import features, graph, quality, reviewers
 from catalog_insights.sources.tables import distinct_products
@@ -138,11 +139,11 @@ def test_all_null_prices_stay_null(spark):
     assert features.price_quantiles(products).count() == 0
 
 
-def test_orphans_same_with_and_without_broadcast(edge):
+def test_orphans_match_plain_anti_join(edge):
     reviews, products = edge
-    broadcast = sorted(map(repr, quality.orphan_reviews(reviews, products).collect()))
-    salted = sorted(map(repr, quality.orphan_reviews(reviews, products, hot_share=0.1, max_broadcast_keys=0).collect()))
-    assert broadcast == salted and len(broadcast) == 1
+    found = sorted(map(repr, quality.orphan_reviews(reviews, products).collect()))
+    plain = reviews.join(products.select("asin"), "asin", "left_anti").select(*reviews.columns)
+    assert found == sorted(map(repr, plain.select(*quality.REVIEW_COLUMNS).collect())) and len(found) == 1
 
 
 def test_repeats_same_with_and_without_prefilter(spark, odd_dir):
@@ -152,7 +153,11 @@ def test_repeats_same_with_and_without_prefilter(spark, odd_dir):
     for build in (reviewers.duplicate_review_rows, reviewers.reviewer_product_repeats):
         filtered = sorted(map(repr, build(reviews).collect()))
         if build is reviewers.duplicate_review_rows:
-            full = sorted(map(repr, reviewers.repeated_rows(reviews, max_broadcast=0).collect()))
+            every = reviews.groupBy(*reviews.columns).agg(F.count("*").alias("copies")).where("copies > 1")
         else:
-            full = sorted(map(repr, reviewers.reviewer_product_repeats(reviews, max_broadcast=0).collect()))
+            keyed = reviews.where("reviewerID is not null and asin is not null")
+            every = keyed.groupBy("reviewerID", "asin").agg(
+                F.count("*").alias("reviews"), F.size(F.collect_set(F.struct("*"))).cast("long").alias("distinct_rows")
+            ).where("reviews > 1")
+        full = sorted(map(repr, every.collect()))
         assert filtered == full and filtered

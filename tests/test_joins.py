@@ -68,13 +68,20 @@ def test_salts_follow_each_keys_share(skewed):
         assert split == plain
 
 
-def test_orphans_salted_on_file_rows_match_broadcast(spark, sf001_dir):
+def test_orphans_match_plain_anti_join(spark, sf001_dir):
     from catalog_insights.operators import quality
-    from catalog_insights.operators.joins import file_row_identity
     from catalog_insights.sources import tables
 
     reviews, products = tables.reviews(spark, sf001_dir), tables.products(spark, sf001_dir, ["asin"])
-    broadcast = quality.orphan_reviews(reviews, products)
-    salted = quality.orphan_reviews(reviews, products, hot_share=0.01, max_broadcast_keys=0,
-                                    spread=file_row_identity())
-    assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, salted.collect()))
+    plain = reviews.join(products, "asin", "left_anti").select(*tables.REVIEW_COLUMNS)
+    assert sorted(map(repr, quality.orphan_reviews(reviews, products).collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_null_keys_skip_the_join(spark):
+    big = spark.createDataFrame([(None, i) for i in range(50)] + [("a", 50), ("b", 51)], "key string, n int")
+    unique = spark.createDataFrame([("a", 1)], "key string, v int")
+    for how in ("left", "left_anti"):
+        joined = join_unique_side(big, unique, "key", how)
+        assert sorted(map(repr, joined.collect())) == sorted(map(repr, big.join(unique, "key", how).select(joined.columns).collect()))
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert "isnotnull(key" in plan and "Union" in plan
