@@ -49,8 +49,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
         before, state = state, _state(edges)
         if state == before:
             break
-    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("group"))
-    return stars.union(edges.select("b", "b").distinct())
+    own = F.struct(F.col("b").alias("node"), F.col("b").alias("group"))
+    star = F.struct(F.col("a").alias("node"), F.col("b").alias("group"))
+    return edges.select(F.explode(F.array(star, own)).alias("s")).select("s.*").distinct()
 
 
 def similarity_groups(
@@ -108,5 +109,6 @@ def similarity_groups(
             .drop("of")
         )
     merged = cut_lineage(connected_groups(links)).select(F.col("node").alias("group"), F.col("group").alias("top"))
-    every = first.union(merged.select("group", "group")).distinct()
-    return every.join(merged, "group", "left").select("node", F.coalesce("top", "group").alias("group"))
+    moved = first.join(merged, "group", "left").select("node", F.coalesce("top", "group").alias("group"))
+    lone = merged.join(first.select(F.col("node").alias("group")), "group", "left_anti")
+    return cut_lineage(moved).union(cut_lineage(lone.select(F.col("group").alias("node"), F.col("top").alias("group"))))
