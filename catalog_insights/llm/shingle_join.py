@@ -191,7 +191,8 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
         """The pairs whose full sets are similar; only documents in pairs are read for it."""
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         wanted = occupied(nodes.join(classes, "set_key").select(F.xxhash64("doc_id").alias("doc_key")), "doc_key")
-        sets = cut_lineage(
+        # Both joins below read the one shuffle of this aggregate.
+        sets = (
             map_batches(
                 docs.select("text", F.xxhash64("doc_id").alias("doc_key")),
                 _full_sets(wanted),
