@@ -2,14 +2,15 @@
 
 Near-duplicate detection yields nodes (documents, lines) that share tokens.
 ``similarity_groups`` finds the groups that verified links connect, without
-listing all pairs of a large group: first every node is compared with one
-leading node of its tokens, which joins most of a group in one step; after that
-only pairs from different groups are left to compare.  No link is lost, since
-two nodes of one group are connected already.
+listing all pairs of a large group: every node is compared with one leading node
+of its tokens, and what did not join then with another one, as long as that leaves
+clearly fewer pairs; after that all pairs from different groups are compared.
+No link is lost, since two nodes of one group are connected already.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,7 +52,47 @@ def connected_groups(links: DataFrame) -> DataFrame:
             break
     own = F.struct(F.col("b").alias("node"), F.col("b").alias("group"))
     star = F.struct(F.col("a").alias("node"), F.col("b").alias("group"))
-    return edges.select(F.explode(F.array(star, own)).alias("s")).select("s.*").distinct()
+    return cut_lineage(edges.select(F.explode(F.array(star, own)).alias("s")).select("s.*").distinct())
+
+
+def _with_leader(postings: DataFrame, enough: Callable[[Column, Column, Column], Column], turn: int) -> DataFrame:
+    """One pair ``a, b`` for each group: of its nodes and the leading nodes of their tokens, those that share most.
+
+    All tokens rank nodes alike, by a hash that changes with ``turn``.
+    """
+    lead = F.min(F.struct(F.xxhash64("item.node", F.lit(turn)).alias("rank"), "item", "group")).over(Window.partitionBy("token"))
+    return (
+        postings.withColumn("lead", lead)
+        .where("group != lead.group")
+        .groupBy("group", "item", F.col("lead.item").alias("lead"))
+        .agg(F.count("*").alias("shared"))
+        .where(enough(F.col("shared"), F.col("item"), F.col("lead")))
+        .groupBy("group")
+        .agg(F.max_by(F.struct(F.col("item.node").alias("a"), F.col("lead.node").alias("b")), F.struct("shared", "lead.node", "item.node")).alias("pair"))
+        .select("pair.*")
+    )
+
+
+def _still_apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of those tokens that several groups hold."""
+    token = Window.partitionBy("token")
+    return (
+        postings.select("token", "item", F.col("item.node").alias("node"))
+        .join(groups, "node", "left")
+        .withColumn("group", F.coalesce("group", "node"))
+        .withColumn("low", F.min("group").over(token))
+        .withColumn("high", F.max("group").over(token))
+        .where("low != high")
+        .select("token", "item", "group")
+    )
+
+
+def _pairs_apart(postings: DataFrame) -> tuple[int, float]:
+    """The number of postings, and of pairs of nodes that share a token and not a group."""
+    of_group = postings.groupBy("token", "group").agg(F.count("*").cast("double").alias("n"))
+    of_token = of_group.groupBy("token").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("together"))
+    found = of_token.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("together")) / 2).first()
+    return int(found[0] or 0), found[1] or 0.0
 
 
 def similarity_groups(
@@ -66,49 +107,27 @@ def similarity_groups(
     that share so many tokens are candidates.  ``verify`` gets candidate pairs ``a, b`` of nodes
     and returns those that are links.
     """
-    token = Window.partitionBy("token")
-    leading = (
-        postings.withColumn("lead", F.min("item").over(token))
-        .where("item.node != lead.node")
-        .groupBy("item", "lead")
-        .agg(F.count("*").alias("shared"))
-        .where(enough(F.col("shared"), F.col("item"), F.col("lead")))
-        .groupBy(F.col("item.node").alias("a"))
-        .agg(F.max_by("lead.node", F.struct("shared", "lead.node")).alias("b"))
-    )
-    first = cut_lineage(connected_groups(verify(cut_lineage(leading))))
-    grouped = (
-        postings.withColumn("node", F.col("item.node"))
-        .join(first, "node", "left")
-        .withColumn("group", F.coalesce("group", "node"))
-        .withColumn("low", F.min("group").over(token))
-        .withColumn("high", F.max("group").over(token))
-        .where("low != high")
-        .select("token", "item", "group")
-    )
-    grouped = cut_lineage(grouped)
-    here = grouped.select("token", "group").distinct()
+    apart, before = postings.withColumn("group", F.col("item.node")), float("inf")
+    groups = None
+    for turn in itertools.count():
+        links = verify(cut_lineage(_with_leader(apart, enough, turn)))
+        groups = connected_groups(links if groups is None else links.union(groups))
+        apart = cut_lineage(_still_apart(apart, groups))
+        rows, pairs = _pairs_apart(apart)
+        if pairs <= 2 * rows or pairs > 0.8 * before:
+            break
+        before = pairs
+    here = apart.select("token", "group").distinct()
     there = here.select("token", F.col("group").alias("group_2"))
-    other = grouped.select("token", F.col("group").alias("group_2"), F.col("item").alias("item_2"))
+    other = apart.select("token", F.col("group").alias("group_2"), F.col("item").alias("item_2"))
     pairs = (
         here.join(there, "token")
         .where("group < group_2")
-        .join(grouped, ["token", "group"])
+        .join(apart, ["token", "group"])
         .join(other, ["token", "group_2"])
         .groupBy("item", "item_2")
         .agg(F.count("*").alias("shared"))
         .where(enough(F.col("shared"), F.col("item"), F.col("item_2")))
         .select(F.col("item.node").alias("a"), F.col("item_2.node").alias("b"))
     )
-    pairs = cut_lineage(pairs)
-    links = verify(pairs)
-    for side in ("a", "b"):
-        links = (
-            links.join(first.select(F.col("node").alias(side), F.col("group").alias("of")), side, "left")
-            .withColumn(side, F.coalesce("of", side))
-            .drop("of")
-        )
-    merged = cut_lineage(connected_groups(links)).select(F.col("node").alias("group"), F.col("group").alias("top"))
-    moved = first.join(merged, "group", "left").select("node", F.coalesce("top", "group").alias("group"))
-    lone = merged.join(first.select(F.col("node").alias("group")), "group", "left_anti")
-    return cut_lineage(moved).union(cut_lineage(lone.select(F.col("group").alias("node"), F.col("top").alias("group"))))
+    return connected_groups(verify(cut_lineage(pairs)).union(groups))
