@@ -10,6 +10,7 @@ No link is lost, since two nodes of one group are connected already.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Callable
 
@@ -56,34 +57,41 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def _with_leader(postings: DataFrame, enough: Callable[[Column, Column, Column], Column], turn: int) -> DataFrame:
-    """One pair ``a, b`` for each group: of its nodes and the leading nodes of their tokens, those that share most.
+    """For each group the pair ``a, b`` that shares most, of a node in it and a leading node in the group ``top``.
 
-    All tokens rank nodes alike, by a hash that changes with ``turn``.
+    A token's leading node is the one of most ``weight``; after the first turn only a quarter of
+    the nodes, another one each time, goes before the others.
     """
-    lead = F.min(F.struct(F.xxhash64("item.node", F.lit(turn)).alias("rank"), "item", "group")).over(Window.partitionBy("token"))
+    drawn = F.xxhash64("item.node", F.lit(turn))
+    rank = F.struct((drawn % 4 == 0) | F.lit(turn == 0), "weight", drawn)
+    lead = F.max(F.struct(rank.alias("rank"), "item", "group")).over(Window.partitionBy("token"))
     return (
         postings.withColumn("lead", lead)
         .where("group != lead.group")
-        .groupBy("group", "item", F.col("lead.item").alias("lead"))
+        .groupBy("group", "item", F.col("lead.item").alias("lead"), F.col("lead.group").alias("top"))
         .agg(F.count("*").alias("shared"))
         .where(enough(F.col("shared"), F.col("item"), F.col("lead")))
         .groupBy("group")
-        .agg(F.max_by(F.struct(F.col("item.node").alias("a"), F.col("lead.node").alias("b")), F.struct("shared", "lead.node", "item.node")).alias("pair"))
-        .select("pair.*")
+        .agg(F.max(F.struct("shared", F.col("item.node").alias("a"), F.col("lead.node").alias("b"), "top")).alias("best"))
+        .select("group", "best.a", "best.b", "best.top")
     )
 
 
-def _still_apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The postings of those tokens that several groups hold."""
+def _still_apart(postings: DataFrame, joined: DataFrame) -> DataFrame:
+    """The postings of those tokens that several groups hold, once each ``group`` of ``joined`` belongs to its ``top``.
+
+    Follows two steps from group to group.  Longer chains stay divided for now.
+    """
     token = Window.partitionBy("token")
+    further = joined.select(F.col("group").alias("top"), F.col("top").alias("further"))
+    moves = joined.join(further, "top", "left").select("group", F.coalesce("further", "top").alias("top"))
     return (
-        postings.select("token", "item", F.col("item.node").alias("node"))
-        .join(groups, "node", "left")
-        .withColumn("group", F.coalesce("group", "node"))
+        postings.join(moves, "group", "left")
+        .select("token", "item", "weight", F.coalesce("top", "group").alias("group"))
         .withColumn("low", F.min("group").over(token))
         .withColumn("high", F.max("group").over(token))
         .where("low != high")
-        .select("token", "item", "group")
+        .drop("low", "high")
     )
 
 
@@ -103,16 +111,17 @@ def similarity_groups(
     """``node, group`` for the nodes that verified links connect; nodes without links may be missing.
 
     ``postings`` has ``token`` and ``item``, a struct whose first field is ``node``; each pair of
-    them once, and only tokens of several nodes.  ``enough(shared, item_1, item_2)`` says whether two items
+    them once, and only tokens of several nodes.  Nodes of more ``weight`` are compared with others first; those
+    in the middle of a group should have more.  ``enough(shared, item_1, item_2)`` says whether two items
     that share so many tokens are candidates.  ``verify`` gets candidate pairs ``a, b`` of nodes
     and returns those that are links.
     """
     apart, before = postings.withColumn("group", F.col("item.node")), float("inf")
-    groups = None
+    links = []
     for turn in itertools.count():
-        links = verify(cut_lineage(_with_leader(apart, enough, turn)))
-        groups = connected_groups(links if groups is None else links.union(groups))
-        apart = cut_lineage(_still_apart(apart, groups))
+        led = cut_lineage(_with_leader(apart, enough, turn))
+        links.append(cut_lineage(verify(led.select("a", "b"))))
+        apart = cut_lineage(_still_apart(apart, led.join(links[-1], ["a", "b"]).select("group", "top")))
         rows, pairs = _pairs_apart(apart)
         if pairs <= 2 * rows or pairs > 0.8 * before:
             break
@@ -123,11 +132,12 @@ def similarity_groups(
     pairs = (
         here.join(there, "token")
         .where("group < group_2")
-        .join(apart, ["token", "group"])
+        .join(apart.drop("weight"), ["token", "group"])
         .join(other, ["token", "group_2"])
         .groupBy("item", "item_2")
         .agg(F.count("*").alias("shared"))
         .where(enough(F.col("shared"), F.col("item"), F.col("item_2")))
         .select(F.col("item.node").alias("a"), F.col("item_2.node").alias("b"))
     )
-    return connected_groups(verify(cut_lineage(pairs)).union(groups))
+    links.append(verify(cut_lineage(pairs)))
+    return connected_groups(functools.reduce(DataFrame.union, links))

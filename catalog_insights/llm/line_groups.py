@@ -93,7 +93,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     holders = F.expr("count(*) over (partition by token)")
     postings = cut_lineage(
         distinct.select(F.explode(F.array(*tokens)).alias("token"), F.struct("node", "bits", "n").alias("item"))
-        .withColumn("holders", holders).where("holders > 1").drop("holders")
+        .withColumn("holders", holders).where("holders > 1").select("token", "item", F.lit(0).alias("weight"))
     )
 
     def enough(shared: Column, a: Column, b: Column) -> Column:

@@ -176,7 +176,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
         .where("holders > 1")
     )
     items = classes.select(F.col("set_key").alias("node"), F.struct(F.col("set_key").alias("node"), "size", "need").alias("item"))
-    postings = cut_lineage(shared.join(items, "node").select("token", "item"))
+    # A text that others were made from has few shingles of its own, so others hold most of its prefix.
+    weight = F.sum("holders").over(Window.partitionBy("node")).alias("weight")
+    postings = cut_lineage(shared.join(items, "node").select("token", "item", weight))
 
     def enough(shared: Column, a: Column, b: Column) -> Column:
         """Whether the sets may be similar, from what their prefixes share.
