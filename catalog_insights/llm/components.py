@@ -56,7 +56,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return cut_lineage(edges.select(F.explode(F.array(star, own)).alias("s")).select("s.*").distinct())
 
 
-def _with_leader(postings: DataFrame, enough: Callable[[Column, Column, Column], Column], turn: int) -> DataFrame:
+def _with_leader(postings: DataFrame, needed: Callable[[Column, Column], Column], turn: int) -> DataFrame:
     """For each group the pair ``a, b`` that shares most, of a node in it and a leading node in the group ``top``.
 
     A token's leading node is the one of most ``weight``; after the first turn only a quarter of
@@ -68,11 +68,16 @@ def _with_leader(postings: DataFrame, enough: Callable[[Column, Column, Column],
     return (
         postings.withColumn("lead", lead)
         .where("group != lead.group")
-        .groupBy("group", "item", F.col("lead.item").alias("lead"), F.col("lead.group").alias("top"))
+        .select(
+            "group", F.col("item.node").alias("a"), F.col("lead.item.node").alias("b"), F.col("lead.group").alias("top"),
+            needed(F.col("item"), F.col("lead.item")).alias("needed"),
+        )
+        .where("needed is not null")
+        .groupBy("group", "a", "b", "top", "needed")
         .agg(F.count("*").alias("shared"))
-        .where(enough(F.col("shared"), F.col("item"), F.col("lead")))
+        .where("shared >= needed")
         .groupBy("group")
-        .agg(F.max(F.struct("shared", F.col("item.node").alias("a"), F.col("lead.node").alias("b"), "top")).alias("best"))
+        .agg(F.max(F.struct("shared", "a", "b", "top")).alias("best"))
         .select("group", "best.a", "best.b", "best.top")
     )
 
@@ -103,41 +108,57 @@ def _pairs_apart(postings: DataFrame) -> tuple[int, float]:
     return int(found[0] or 0), found[1] or 0.0
 
 
+def _candidates(postings: DataFrame, needed: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs ``a, b`` of nodes from different groups that share as many tokens as they need.
+
+    Per token, only nodes outside its largest group look for partners, so a large group costs no
+    more than its size times the number of the others.  Pairs that cannot be links are left out by the join's own
+    condition and never become rows.
+    """
+    held = F.count("*").over(Window.partitionBy("token", "group"))
+    largest = F.max(F.struct("held", "group")).over(Window.partitionBy("token"))
+    rows = cut_lineage(
+        postings.withColumn("held", held)
+        .withColumn("largest", largest["group"] == F.col("group"))
+        .select("token", "group", "item", "largest")
+    )
+    x, y = rows.where("not largest").alias("x"), rows.alias("y")
+    once = F.col("y.largest") | (F.col("x.item.node") < F.col("y.item.node"))
+    least = needed(F.col("x.item"), F.col("y.item"))
+    met = (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & once & least.isNotNull()
+    ends = F.col("x.item.node"), F.col("y.item.node")
+    return (
+        x.join(y, met)
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), least.alias("needed"))
+        .groupBy("a", "b", "needed")
+        .agg(F.count("*").alias("shared"))
+        .where("shared >= needed")
+        .select("a", "b")
+    )
+
+
 def similarity_groups(
     postings: DataFrame,
-    enough: Callable[[Column, Column, Column], Column],
+    needed: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """``node, group`` for the nodes that verified links connect; nodes without links may be missing.
 
     ``postings`` has ``token`` and ``item``, a struct whose first field is ``node``; each pair of
     them once, and only tokens of several nodes.  Nodes of more ``weight`` are compared with others first; those
-    in the middle of a group should have more.  ``enough(shared, item_1, item_2)`` says whether two items
-    that share so many tokens are candidates.  ``verify`` gets candidate pairs ``a, b`` of nodes
-    and returns those that are links.
+    in the middle of a group should have more.  ``needed(item_1, item_2)`` is the number of tokens that two
+    items share if they are linked, and NULL if they cannot be; it is the same in either order.  ``verify`` gets
+    candidate pairs ``a, b`` of nodes and returns those that are links.
     """
     apart, before = postings.withColumn("group", F.col("item.node")), float("inf")
     links = []
     for turn in itertools.count():
-        led = cut_lineage(_with_leader(apart, enough, turn))
+        led = cut_lineage(_with_leader(apart, needed, turn))
         links.append(cut_lineage(verify(led.select("a", "b"))))
         apart = cut_lineage(_still_apart(apart, led.join(links[-1], ["a", "b"]).select("group", "top")))
         rows, pairs = _pairs_apart(apart)
         if pairs <= 2 * rows or pairs > 0.8 * before:
             break
         before = pairs
-    here = apart.select("token", "group").distinct()
-    there = here.select("token", F.col("group").alias("group_2"))
-    other = apart.select("token", F.col("group").alias("group_2"), F.col("item").alias("item_2"))
-    pairs = (
-        here.join(there, "token")
-        .where("group < group_2")
-        .join(apart.drop("weight"), ["token", "group"])
-        .join(other, ["token", "group_2"])
-        .groupBy("item", "item_2")
-        .agg(F.count("*").alias("shared"))
-        .where(enough(F.col("shared"), F.col("item"), F.col("item_2")))
-        .select(F.col("item.node").alias("a"), F.col("item_2.node").alias("b"))
-    )
-    links.append(verify(cut_lineage(pairs)))
+    links.append(verify(cut_lineage(_candidates(apart, needed))))
     return connected_groups(functools.reduce(DataFrame.union, links))

@@ -96,9 +96,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .withColumn("holders", holders).where("holders > 1").select("token", "item", F.lit(0).alias("weight"))
     )
 
-    def enough(shared: Column, a: Column, b: Column) -> Column:
+    def needed(a: Column, b: Column) -> Column:
         near = F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= MAX_BITS
-        return near & (F.abs(a["n"] - b["n"]) <= 1 + 2 * MAX_EDITS * F.least(a["n"], b["n"]))
+        return F.when(near & (F.abs(a["n"] - b["n"]) <= 1 + 2 * MAX_EDITS * F.least(a["n"], b["n"])), F.lit(1))
 
     def verify(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -111,7 +111,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .select("a", "b")
         )
 
-    groups = similarity_groups(postings, enough, verify)
+    groups = similarity_groups(postings, needed, verify)
     named = distinct.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), "first")
     kept = named.groupBy("group").agg(F.min("first").alias("kept"))
     return (

@@ -8,7 +8,7 @@ a few more) must share shingles, so only prefixes are shuffled and compared.
 How many more is chosen per document (adaptive multi-match prefixes; Wang, Li
 and Feng, "Can we beat the prefix filtering?").  With ``need`` more shingles in
 the prefix, a partner must share ``need`` of them, and more if the two sets differ
-little in size (see ``enough``).  A document whose prefix holds
+little in size (see ``needed``).  A document whose prefix holds
 frequent shingles would meet many candidates by a single one, so it takes a
 longer prefix when that is estimated to cost less than verifying them.
 
@@ -16,6 +16,10 @@ The estimates come from one pass that counts shingles in ``LEVELS`` cells by
 hash and keeps those that stand out in a batch: a table of fixed size.  It only decides the
 order and the prefix lengths; results do not depend on it.
 
+Every set also has a sketch of ``SKETCH_BITS`` bits, each of which tells whether an odd number
+of its shingles fall there.  Two sketches never differ in more bits than their sets in
+shingles, so most pairs that share a passage only are left out without reading the sets.
+
 Steps: equal sets become one class; prefixes of classes meet by shingle;
 candidates are verified on their full sets; linked classes form groups.
 """
@@ -39,6 +43,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 MAX_NEED = 6
 LEVELS = 1 << 24
+SKETCH_BITS = 256
 _SHORT = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
@@ -100,23 +105,31 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, min_percent: int) -> tuple[
     return tokens[: shortest + need - 1], need
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of a set's shingles in each of ``SKETCH_BITS`` places, packed into longs."""
+    held = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).view(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(held.astype(np.uint8)).view(np.int64)
+
+
 def _described(levels: np.ndarray, min_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                sizes, keys, needs, prefixes = [], [], [], []
+                sizes, keys, needs, prefixes, sketches = [], [], [], [], []
                 for s in shingle_sets(words_of(part.column("text"))):
                     tokens, need = prefix(s, levels, min_percent) if len(s) else (s, 0)
                     sizes.append(len(s))
                     keys.append(set_key(s))
                     needs.append(need)
                     prefixes.append(tokens)
+                    sketches.append(sketch(s))
                 ends = np.cumsum([0, *map(len, prefixes)])
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(as_long(np.concatenate(prefixes))))
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "row_key": part.column("row_key"),
                     "n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.int64()),
                     "need": pa.array(needs, pa.int32()), "prefix": tokens,
+                    "sketch": pa.array(sketches, pa.list_(pa.int64())),
                 })
 
     return run
@@ -160,7 +173,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
         map_batches(
             docs.select("doc_id", "text", row_key().alias("row_key")),
             _described(levels, min_percent),
-            "doc_id long, row_key long, n_shingles long, set_key long, need int, prefix array<long>",
+            "doc_id long, row_key long, n_shingles long, set_key long, need int, prefix array<long>, sketch array<long>",
         )
     )
     described = (
@@ -169,25 +182,30 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
         .agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n_shingles", "need", "prefix")))
     )
     classes = cut_lineage(rows.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("need").alias("need")))
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("need").alias("need"), F.max("sketch").alias("sketch")))
     shared = (
         described.select(F.col("set_key").alias("node"), F.explode("prefix").alias("token"))
         .withColumn("holders", F.count("*").over(Window.partitionBy("token")))
         .where("holders > 1")
     )
-    items = classes.select(F.col("set_key").alias("node"), F.struct(F.col("set_key").alias("node"), "size", "need").alias("item"))
+    bits = [F.col("sketch")[i].alias(f"bits_{i}") for i in range(SKETCH_BITS // 64)]
+    item = F.struct(F.col("set_key").alias("node"), "size", "need", *bits).alias("item")
+    items = classes.select(F.col("set_key").alias("node"), item)
     # A text that others were made from has few shingles of its own, so others hold most of its prefix.
     weight = F.sum("holders").over(Window.partitionBy("node")).alias("weight")
     postings = cut_lineage(shared.join(items, "node").select("token", "item", weight))
 
-    def enough(shared: Column, a: Column, b: Column) -> Column:
-        """Whether the sets may be similar, from what their prefixes share.
+    def needed(a: Column, b: Column) -> Column:
+        """How many tokens the prefixes of two similar sets share; NULL where sizes or sketches rule a link out.
 
-        Whatever else they have in common comes after one of the two prefixes.
+        Whatever else the sets have in common comes after one of the two prefixes.
         """
-        least = F.ceil((a["size"] + b["size"]) * min_percent / (100 + min_percent))
+        sizes = a["size"] + b["size"]
+        least = F.ceil(sizes * min_percent / (100 + min_percent))
         after = [F.ceil(x["size"] * min_percent / 100) - x["need"] for x in (a, b)]
-        return (shared >= least - F.greatest(*after)) & (least <= F.least(a["size"], b["size"]))
+        differ = sum(F.bit_count(a[f"bits_{i}"].bitwiseXOR(b[f"bits_{i}"])) for i in range(SKETCH_BITS // 64))
+        possible = (least <= F.least(a["size"], b["size"])) & (differ <= sizes - 2 * least)
+        return F.when(possible, F.greatest(least - F.greatest(*after), F.lit(1)))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar; only documents in pairs are read for it."""
@@ -215,7 +233,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
             .select("a", "b")
         )
 
-    groups = similarity_groups(postings, enough, verify)
+    groups = similarity_groups(postings, needed, verify)
     named = classes.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     named = named.withColumn("group", F.coalesce("group", "set_key"))
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
