@@ -3,8 +3,8 @@
 Near-duplicate detection yields nodes (documents, lines) that share tokens.
 ``similarity_groups`` finds the groups that verified links connect, without
 listing all pairs of a large group: every node is compared with one leading node
-of its tokens, and what did not join then with another one, as long as that leaves
-clearly fewer pairs; after that all pairs from different groups are compared.
+of its tokens, and what did not join then with another one, as long as a turn still
+joins a tenth of what the first one did; after that all pairs from different groups are compared.
 No link is lost, since two nodes of one group are connected already.
 """
 
@@ -85,43 +85,32 @@ def _with_leader(postings: DataFrame, needed: Callable[[Column, Column], Column]
 def _still_apart(postings: DataFrame, joined: DataFrame) -> DataFrame:
     """The postings of those tokens that several groups hold, once each ``group`` of ``joined`` belongs to its ``top``.
 
-    Follows two steps from group to group.  Longer chains stay divided for now.
+    Follows two steps from group to group.  Longer chains stay divided for now.  ``largest`` marks
+    the postings of each token's largest group.
     """
-    token = Window.partitionBy("token")
     further = joined.select(F.col("group").alias("top"), F.col("top").alias("further"))
     moves = joined.join(further, "top", "left").select("group", F.coalesce("further", "top").alias("top"))
+    held = F.count("*").over(Window.partitionBy("token", "group"))
+    token = Window.partitionBy("token")
     return (
         postings.join(moves, "group", "left")
         .select("token", "item", "weight", F.coalesce("top", "group").alias("group"))
-        .withColumn("low", F.min("group").over(token))
-        .withColumn("high", F.max("group").over(token))
-        .where("low != high")
-        .drop("low", "high")
+        .withColumn("held", held)
+        .withColumn("most", F.max(F.struct("held", "group")).over(token))
+        .withColumn("holders", F.count("*").over(token))
+        .where("holders > most.held")
+        .select("token", "item", "weight", "group", (F.col("group") == F.col("most.group")).alias("largest"))
     )
 
 
-def _pairs_apart(postings: DataFrame) -> tuple[int, float]:
-    """The number of postings, and of pairs of nodes that share a token and not a group."""
-    of_group = postings.groupBy("token", "group").agg(F.count("*").cast("double").alias("n"))
-    of_token = of_group.groupBy("token").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("together"))
-    found = of_token.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("together")) / 2).first()
-    return int(found[0] or 0), found[1] or 0.0
-
-
 def _candidates(postings: DataFrame, needed: Callable[[Column, Column], Column]) -> DataFrame:
-    """The pairs ``a, b`` of nodes from different groups that share as many tokens as they need.
+    """The pairs ``a, b`` of nodes from different groups that share as many tokens as they need (``_still_apart`` gives ``postings``).
 
     Per token, only nodes outside its largest group look for partners, so a large group costs no
     more than its size times the number of the others.  Pairs that cannot be links are left out by the join's own
     condition and never become rows.
     """
-    held = F.count("*").over(Window.partitionBy("token", "group"))
-    largest = F.max(F.struct("held", "group")).over(Window.partitionBy("token"))
-    rows = cut_lineage(
-        postings.withColumn("held", held)
-        .withColumn("largest", largest["group"] == F.col("group"))
-        .select("token", "group", "item", "largest")
-    )
+    rows = postings.select("token", "group", "item", "largest")
     x, y = rows.where("not largest").alias("x"), rows.alias("y")
     once = F.col("y.largest") | (F.col("x.item.node") < F.col("y.item.node"))
     least = needed(F.col("x.item"), F.col("y.item"))
@@ -150,15 +139,14 @@ def similarity_groups(
     items share if they are linked, and NULL if they cannot be; it is the same in either order.  ``verify`` gets
     candidate pairs ``a, b`` of nodes and returns those that are links.
     """
-    apart, before = postings.withColumn("group", F.col("item.node")), float("inf")
-    links = []
+    apart, first, links = postings.withColumn("group", F.col("item.node")), 0, []
     for turn in itertools.count():
         led = cut_lineage(_with_leader(apart, needed, turn))
         links.append(cut_lineage(verify(led.select("a", "b"))))
-        apart = cut_lineage(_still_apart(apart, led.join(links[-1], ["a", "b"]).select("group", "top")))
-        rows, pairs = _pairs_apart(apart)
-        if pairs <= 2 * rows or pairs > 0.8 * before:
+        joined = links[-1].count()
+        first = first or joined
+        if turn and joined <= first / 10:
             break
-        before = pairs
+        apart = cut_lineage(_still_apart(apart, led.join(links[-1], ["a", "b"]).select("group", "top")))
     links.append(verify(cut_lineage(_candidates(apart, needed))))
     return connected_groups(functools.reduce(DataFrame.union, links))
