@@ -53,8 +53,9 @@ def _simhash() -> Column:
 def _edits(a: str, b: str) -> Column:
     """Edit distance, of long lines piece by piece (which never gives less than the whole's).
 
-    A piece with over ``MAX_PIECE_EDITS`` counts as all new.
+    A piece with over ``MAX_PIECE_EDITS``, or more than the whole line may have, counts as all new.
     """
+    most = F.least(F.floor(F.greatest(F.length(a), F.length(b)) * MAX_EDITS), F.lit(MAX_PIECE_EDITS)).cast("int")
     n = F.greatest(F.ceil(F.greatest(F.length(a), F.length(b)) / PIECE), F.lit(1)).cast("int")
 
     def piece(text: str, i: Column) -> Column:
@@ -62,7 +63,7 @@ def _edits(a: str, b: str) -> Column:
         return F.substring(text, first + 1, (F.length(text) * (i + 1) / n).cast("int") - first)
 
     def edits(i: Column) -> Column:
-        found = F.levenshtein(piece(a, i), piece(b, i), MAX_PIECE_EDITS)
+        found = F.call_function("levenshtein", piece(a, i), piece(b, i), most)
         return F.when(found < 0, F.lit(PIECE)).otherwise(found)
 
     return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda s, i: s + edits(i))
@@ -104,10 +105,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         texts = maybe_in(_lines(docs).select("key", "line"), "key", occupied_rows(nodes, "key"))
         texts = cut_lineage(texts.join(nodes, "key", "left_semi").groupBy("key").agg(F.any_value("line").alias("line")))
+        # The pairs are small and their comparison is long, so they are spread over all tasks by number, not by size.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        longest = F.greatest(F.length("line_a"), F.length("line_b"))
         return (
             pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(_edits("line_a", "line_b") <= F.greatest(F.length("line_a"), F.length("line_b")) * MAX_EDITS)
+            .where(F.abs(F.length("line_a") - F.length("line_b")) <= longest * MAX_EDITS)
+            .repartition(tasks, "a", "b")
+            .where(_edits("line_a", "line_b") <= longest * MAX_EDITS)
             .select("a", "b")
         )
 
