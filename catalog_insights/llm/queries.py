@@ -43,7 +43,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its number of shingles and the smallest id of its near-duplicate group."""
-    return shingle_join.near_duplicates(_table(spark, tables_dir, "documents")).drop("row_key")
+    return shingle_join.near_duplicates(_table(spark, tables_dir, "documents")).drop("row_key", "group_key")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

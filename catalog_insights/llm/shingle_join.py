@@ -158,14 +158,15 @@ def _full_sets(wanted: np.ndarray):
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """``doc_id, row_key, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``; others are ignored).
+    """``doc_id, row_key, n_shingles, component_id, group_key`` for every row of ``docs`` (``doc_id, text``; others are ignored).
 
     ``component_id`` is the smallest ``doc_id`` of all documents that links of
     at least ``min_percent`` percent similarity connect with the row, itself included.
     NULL, empty and blank texts have no shingles and no links, so they keep their
     own id.  Repeated rows and rows that share a ``doc_id`` are documents of their
     own; ``row_key`` (see ``row_key()``) tells the latter apart.  A NULL id counts
-    only where a group has no other.
+    only where a group has no other.  Groups whose smallest ids are equal or NULL differ
+    in ``group_key``, which is NULL for texts without shingles.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     levels = frequency_levels(docs)
@@ -237,9 +238,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     named = classes.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     named = named.withColumn("group", F.coalesce("group", "set_key"))
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    of_class = named.join(smallest, "group").select("set_key", "component_id")
+    of_class = named.join(smallest, "group").select("set_key", "component_id", F.col("group").alias("group_key"))
     return rows.join(of_class, "set_key", "left").select(
-        "doc_id", "row_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "row_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_key"
     )
 
 
@@ -252,7 +253,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     found = near_duplicates(docs)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
     kept = (
-        found.where("n_shingles > 0").groupBy("component_id").agg(first).select("first.row_key")
+        found.where("n_shingles > 0").groupBy("group_key").agg(first).select("first.row_key")
         .union(found.where("n_shingles = 0").select("row_key").distinct())
     )
     rows = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
