@@ -1,14 +1,15 @@
 """Removing lines that nearly repeat.
 
-Lines are compared without case, digits and punctuation.  Each distinct line gets a
-SimHash: per bit, what most of its words' hashes have there.  Lines that differ little
-have hashes that differ in few bits.  The 64 bits are four blocks; lines that agree in
-two of them are candidates (by the pigeonhole principle, all whose hashes differ in at
-most two bits, and most of those that differ in a few more).  Candidates are verified by
-edit distance.  Of every group that similar lines connect, the first occurrence stays.
-
-The bits are counted in packed sums: one long holds the counts of four bits, so 16 sums
-over a line's words give all 64.
+Lines are compared without case, digits and punctuation, and nearly repeat each other if their
+edit distance is at most ``MAX_EDITS`` of the longer one's length.  Edits leave pieces of a line
+as they were, so lines that share a piece are candidates, and the exact edit distance decides.
+
+Lines of up to ``SHORT`` characters have a piece of ``SHORT_PIECE`` characters at every place, longer
+ones a piece of ``PIECE`` characters at every word.  Of more than ``SAMPLES`` pieces, those with the
+smallest hashes are taken (MinHash), so similar lines mostly take the same ones.  Lines with replaced words practically always meet that way.
+Only edits spread so evenly that they hit nearly every piece can keep two lines apart.
+
+Of every group that similar lines connect, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -16,38 +17,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_insights.llm.cells import maybe_in, occupied_rows
 from catalog_insights.llm.components import similarity_groups
 from catalog_insights.llm.shingle_join import row_key
 from catalog_insights.llm.workspace import cut_lineage
 
 MIN_WORDS = 4
-MAX_BITS = 6
 MAX_EDITS = 0.15
-PIECE = 1000
+SHORT = 80
+SHORT_PIECE = 8
+PIECE = 12
+SAMPLES = 32
+PIECEWISE = 1000
 MAX_PIECE_EDITS = 250
-_LANES = 0x0001_0001_0001_0001
 _IGNORED = "0123456789.,;:!?\"'()[]{}<>|/\\#*$%&@^~=+_-`"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``row_key, doc_id, line_no, line, key`` for every line; ``line`` is normalised and ``key`` its hash."""
+    """``row_key, doc_id, line_no, line, node`` for every line; ``line`` is normalised and ``node`` its hash."""
     found = docs.select(row_key().alias("row_key"), "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
     found = found.withColumn("line", F.translate(F.lower("line"), _IGNORED, ""))
-    return found.withColumn("key", F.xxhash64("line"))
+    return found.withColumn("node", F.xxhash64("line"))
 
 
-def _simhash() -> Column:
-    """The SimHash from the packed sums ``s0`` to ``s15`` and the number of words ``n``."""
-    bits = [
-        F.when(F.shiftrightunsigned(f"s{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), F.lit(1 << (k + 16 * lane) if k + 16 * lane < 63 else -(1 << 63)))
-        .otherwise(F.lit(0))
-        for k in range(16)
-        for lane in range(4)
-    ]
-    while len(bits) > 1:
-        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2], strict=True)]
-    return bits[0]
+def _most_edits(a: Column, b: Column) -> Column:
+    """How many edits lines of these lengths may differ in."""
+    return F.floor(F.greatest(a, b) * MAX_EDITS).cast("int")
 
 
 def _edits(a: str, b: str) -> Column:
@@ -56,7 +50,7 @@ def _edits(a: str, b: str) -> Column:
     A piece with over ``MAX_PIECE_EDITS``, or more than the whole line may have, counts as all new.
     """
     most = F.least(F.floor(F.greatest(F.length(a), F.length(b)) * MAX_EDITS), F.lit(MAX_PIECE_EDITS)).cast("int")
-    n = F.greatest(F.ceil(F.greatest(F.length(a), F.length(b)) / PIECE), F.lit(1)).cast("int")
+    n = F.greatest(F.ceil(F.greatest(F.length(a), F.length(b)) / PIECEWISE), F.lit(1)).cast("int")
 
     def piece(text: str, i: Column) -> Column:
         first = (F.length(text) * i / n).cast("int")
@@ -64,11 +58,35 @@ def _edits(a: str, b: str) -> Column:
 
     def edits(i: Column) -> Column:
         found = F.call_function("levenshtein", piece(a, i), piece(b, i), most)
-        return F.when(found < 0, F.lit(PIECE)).otherwise(found)
+        return F.when(found < 0, F.lit(PIECEWISE)).otherwise(found)
 
     return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda s, i: s + edits(i))
 
 
+def _sampled(pattern: str) -> Column:
+    """The smallest hashes of what ``pattern`` finds in ``line``, at most ``SAMPLES``."""
+    found = F.regexp_extract_all("line", F.lit(pattern), F.lit(1))
+    return F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda piece: F.xxhash64(piece)))), 1, SAMPLES)
+
+
+def _tokens() -> Column:
+    """The sampled pieces of ``line``; lines a little under ``SHORT`` have those of longer ones too, as they may be similar to some."""
+    every = _sampled(f"(?s)(?=(.{{{SHORT_PIECE}}}))")
+    at_words = _sampled(f"(?s)(?<!\\S)(?=(\\S.{{{PIECE - 1}}}))")
+    return (
+        F.when(F.length("line") > SHORT, at_words)
+        .when(F.length("line") < int(SHORT * (1 - MAX_EDITS)), every)
+        .otherwise(F.concat(every, at_words))
+    )
+
+
+def _postings(distinct: DataFrame) -> DataFrame:
+    """``token, item, weight`` for the sampled pieces that several lines have."""
+    tokens = distinct.select("node", F.length("line").alias("size"), F.explode(_tokens()).alias("token"))
+    holders = F.expr("count(*) over (partition by token)")
+    return tokens.withColumn("holders", holders).where("holders > 1").select("token", F.struct("node", "size").alias("item"), F.lit(0).alias("weight"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``row_key, line_no, kept_doc, kept_line`` for every line that nearly repeats one that stays.
 
@@ -76,52 +94,31 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``doc_id`` stays (then by hash of the row and line number).  Rows that are equal in id and text
     count as one document, so their lines stay or go alike.
     """
-    word = F.xxhash64("word")
-    lines = cut_lineage(
-        _lines(docs)
-        .select("row_key", "doc_id", "line_no", "key", F.explode(F.split("line", r"\s+")).alias("word"))
-        .where("word != ''")
-        .select("row_key", "doc_id", "line_no", "key", word.alias("h"))
-        .groupBy("row_key", "doc_id", "line_no", "key")
-        .agg(F.count("*").alias("n"), *(F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)))
-        .where(F.col("n") >= MIN_WORDS)
-        .select("row_key", "doc_id", "line_no", F.col("key").alias("node"), _simhash().alias("bits"), "n")
-    )
+    lines = _lines(docs).where(F.regexp_count("line", F.lit(r"\S+")) >= MIN_WORDS)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "line_no")
-    distinct = lines.groupBy("node").agg(F.min("bits").alias("bits"), F.min("n").alias("n"), F.min(place).alias("first"))
-    block = [F.shiftrightunsigned("bits", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
-    tokens = [F.xxhash64(F.lit(4 * i + j), block[i], block[j]) for i in range(4) for j in range(i)]
-    holders = F.expr("count(*) over (partition by token)")
-    postings = cut_lineage(
-        distinct.select(F.explode(F.array(*tokens)).alias("token"), F.struct("node", "bits", "n").alias("item"))
-        .withColumn("holders", holders).where("holders > 1").select("token", "item", F.lit(0).alias("weight"))
-    )
+    distinct = cut_lineage(lines.groupBy("node").agg(F.any_value("line").alias("line"), F.min(place).alias("first")))
+    postings = cut_lineage(_postings(distinct))
 
     def needed(a: Column, b: Column) -> Column:
-        near = F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= MAX_BITS
-        return F.when(near & (F.abs(a["n"] - b["n"]) <= 1 + 2 * MAX_EDITS * F.least(a["n"], b["n"])), F.lit(1))
+        return F.when(F.abs(a["size"] - b["size"]) <= _most_edits(a["size"], b["size"]), F.lit(1))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        texts = maybe_in(_lines(docs).select("key", "line"), "key", occupied_rows(nodes, "key"))
-        texts = cut_lineage(texts.join(nodes, "key", "left_semi").groupBy("key").agg(F.any_value("line").alias("line")))
         # The pairs are small and their comparison is long, so they are spread over all tasks by number, not by size.
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        longest = F.greatest(F.length("line_a"), F.length("line_b"))
+        most = _most_edits(F.length("line_a"), F.length("line_b"))
         return (
-            pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(F.abs(F.length("line_a") - F.length("line_b")) <= longest * MAX_EDITS)
+            pairs.join(distinct.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(distinct.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
             .repartition(tasks, "a", "b")
-            .where(_edits("line_a", "line_b") <= longest * MAX_EDITS)
+            .where(_edits("line_a", "line_b") <= most)
             .select("a", "b")
         )
 
     groups = similarity_groups(postings, needed, verify)
-    named = distinct.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), "first")
+    named = distinct.select("node", "first").join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"), "first")
     kept = named.groupBy("group").agg(F.min("first").alias("kept"))
     return (
-        lines.join(named.join(kept, "group").select("node", "kept"), "node")
+        lines.select("row_key", "line_no", "node").join(named.join(kept, "group").select("node", "kept"), "node")
         .where((F.col("row_key") != F.col("kept.row_key")) | (F.col("line_no") != F.col("kept.line_no")))
         .select("row_key", "line_no", F.col("kept.doc_id").alias("kept_doc"), F.col("kept.line_no").alias("kept_line"))
     )
