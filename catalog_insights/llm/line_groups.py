@@ -27,8 +27,6 @@ SHORT = 80
 SHORT_PIECE = 8
 PIECE = 12
 SAMPLES = 32
-PIECEWISE = 1000
-MAX_PIECE_EDITS = 250
 _IGNORED = "0123456789.,;:!?\"'()[]{}<>|/\\#*$%&@^~=+_-`"
 
 
@@ -44,25 +42,6 @@ def _most_edits(a: Column, b: Column) -> Column:
     return F.floor(F.greatest(a, b) * MAX_EDITS).cast("int")
 
 
-def _edits(a: str, b: str) -> Column:
-    """Edit distance, of long lines piece by piece (which never gives less than the whole's).
-
-    A piece with over ``MAX_PIECE_EDITS``, or more than the whole line may have, counts as all new.
-    """
-    most = F.least(F.floor(F.greatest(F.length(a), F.length(b)) * MAX_EDITS), F.lit(MAX_PIECE_EDITS)).cast("int")
-    n = F.greatest(F.ceil(F.greatest(F.length(a), F.length(b)) / PIECEWISE), F.lit(1)).cast("int")
-
-    def piece(text: str, i: Column) -> Column:
-        first = (F.length(text) * i / n).cast("int")
-        return F.substring(text, first + 1, (F.length(text) * (i + 1) / n).cast("int") - first)
-
-    def edits(i: Column) -> Column:
-        found = F.call_function("levenshtein", piece(a, i), piece(b, i), most)
-        return F.when(found < 0, F.lit(PIECEWISE)).otherwise(found)
-
-    return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda s, i: s + edits(i))
-
-
 def _sampled(pattern: str) -> Column:
     """The smallest hashes of what ``pattern`` finds in ``line``, at most ``SAMPLES``."""
     found = F.regexp_extract_all("line", F.lit(pattern), F.lit(1))
@@ -110,7 +89,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             pairs.join(distinct.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
             .join(distinct.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
             .repartition(tasks, "a", "b")
-            .where(_edits("line_a", "line_b") <= most)
+            .where(F.call_function("levenshtein", "line_a", "line_b", most) >= 0)
             .select("a", "b")
         )
 
