@@ -6,7 +6,9 @@ numbers, names and units are typed placeholders (*slots*); benchmark and
 documents are then joined on hashed windows of ``WINDOW`` template words.  Runs of
 matching windows must cover ``MIN_COVER`` words of an item (or the whole item, if
 shorter), and the slots must be replaced consistently: every value of the item by
-one value in the document throughout.
+one value in the document throughout.  Equal values can have different roles, so a match
+also counts where slots conflict, if its literal words or a consistent stretch are long enough.
+Windows of fewer than ``MIN_LITERAL`` literal words say little, so their slots must be equal.
 
 The benchmark's windows mark a table of cells of fixed size, which every task
 tests its documents against, so only windows that probably match are shuffled.
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_insights.llm.cells import may_hold, occupied
@@ -92,13 +94,15 @@ def _windows(key: str, lengths: list[int], wanted: np.ndarray | None):
                 hashes, values, bounds = templates(part.column("text"))
                 texts = np.repeat(np.arange(part.num_rows), np.diff(bounds))
                 literal = np.concatenate([[0], np.cumsum(values == 0)])
+                exact = np.where(values == 0, hashes, values)
                 for size in lengths:
                     found = windows(hashes, size)
                     if not len(found):
                         continue
                     last = len(found) + size - 1
                     fits = texts[: len(found)] == texts[size - 1 : last]
-                    fits &= literal[size : last + 1] - literal[: len(found)] >= min(MIN_LITERAL, size)
+                    telling = literal[size : last + 1] - literal[: len(found)] >= MIN_LITERAL
+                    found = np.where(telling, found, windows(exact, size))
                     if size < WINDOW:  # a shorter window is a whole short item
                         fits &= wanted is not None or np.diff(bounds)[texts[: len(found)]] == size
                     if wanted is not None:
@@ -125,7 +129,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     in the document), ``changed_slots`` (distinct slot values that differ; 0 for a
     plain copy).  ``docs`` needs ``doc_id, text`` and ``benchmark`` ``item_id, text``; NULL
     texts are empty and match nothing, as do items of fewer than ``MIN_LITERAL``
-    literal words in a row.  Repeated rows give one row.
+    template words.  Repeated rows give one row.
     """
     columns = "long, at long, n_words long, size long, window long, slots array<long>"
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
@@ -140,18 +144,33 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("slots").alias("item_slots"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"),
     )
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
+    places = F.expr("sequence(item_at, item_at + size - 1)")
+    literal = F.filter(places, lambda at: F.get("item_slots", (at - F.col("item_at")).cast("int")) == 0)
+    part = F.struct("item_at", (F.col("item_at") + F.col("size")).alias("item_end"), places.alias("places"), pairs.alias("slots"))
+    united = lambda arrays: F.array_distinct(F.flatten(arrays))
+    consistent = lambda slots: F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda x: x["item_slots"])))
+
+    def consistent_from(first: Column) -> Column:
+        """Whether the ``MIN_COVER`` words from the window ``first`` on match with consistent slots."""
+        inside = F.filter("parts", lambda x: (x["item_at"] >= first["item_at"]) & (x["item_end"] <= first["item_at"] + MIN_COVER))
+        whole = F.size(united(F.transform(inside, lambda x: x["places"]))) == MIN_COVER
+        return whole & consistent(united(F.transform(inside, lambda x: x["slots"])))
+
+    enough = F.when(F.col("covered") == F.col("item_words"), WINDOW).otherwise(MIN_COVER)
     runs = (
         found.withColumn("salt", F.pmod("doc.row_key", F.lit(SALTS)).cast("int"))
         .join(salted, ["window", "salt"])
         .groupBy("doc", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
             F.max("item_words").alias("item_words"),
-            F.size(F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(item_at, item_at + size - 1)"))))).alias("covered"),
+            F.size(united(F.collect_set(places))).alias("covered"),
+            F.size(united(F.collect_set(literal))).alias("literal"),
             F.min("at").alias("doc_at"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"),
+            united(F.collect_set(pairs)).alias("slots"),
+            F.collect_set(part).alias("parts"),
         )
-        .withColumn("values", F.size(F.array_distinct(F.col("slots.item_slots"))))
-        .where((F.size("slots") == F.col("values")) & (F.col("covered") >= F.least(F.lit(MIN_COVER), "item_words")))
+        .where(F.col("covered") >= F.least(F.lit(MIN_COVER), "item_words"))
+        .where(consistent(F.col("slots")) | (F.col("literal") >= enough) | F.exists("parts", consistent_from))
         .withColumn("changed_slots", F.size(F.filter("slots", lambda x: x["item_slots"] != x["slots"])))
     )
     best = F.max_by(F.struct("covered", "item_words", "doc_at", "changed_slots"), F.struct("covered", -F.col("doc_at")))
