@@ -6,15 +6,20 @@ probability that the word's class follows the class before, and that the class
 emits this word.  Exchange clustering finds the classes: each item moves to the
 class that makes the corpus likeliest, again and again.
 
-The ``TOP_WORDS`` most frequent words are items of their own; other words form items by
-their last two bytes, which tell much of a rare word's language and form.  Pair
-counts of items and the ``HEAD`` most frequent words' counts have a fixed size, and
-every task gets them.  All other words' counts are joined; being rare, they have no
-hot keys.
+Every word that occurs ``MIN_COUNT`` times gets a class by its own neighbours; rarer ones
+share items by their last two bytes, which tell much of a rare word's language and form.  First a
+table of the ``TOP_WORDS`` most frequent words and of all endings gives ``CLASSES`` classes.  With more
+words these are split further.  Then all words move at once, half of them in each turn: tasks
+compare the classes around a word with those around each class, and only the table of class pairs is
+collected.  A turn that does not make the corpus likelier is undone.
+
+The ``HEAD`` most frequent words' counts and classes go to every task.  Other words' are joined;
+being rare, they have no hot keys.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalog_insights.llm.cells import may_hold, occupied
 from catalog_insights.llm.words import Words, as_long, slices, words_of
 from catalog_insights.llm.workspace import cut_lineage, map_batches
 
@@ -31,6 +37,9 @@ ENDINGS = 512
 ITEMS = 1 + TOP_WORDS + ENDINGS
 CLASSES = 64
 SWEEPS = 12
+MIN_COUNT = 5
+MAX_SPLIT = 16
+TURNS = 4
 HEAD = 1 << 18
 ADDED = 0.1
 BACKOFF = 5.0
@@ -127,14 +136,92 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
+def _items_of(clustered: np.ndarray, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """Each word's item: its hash if its cell is ``clustered``, or else one more than its ending."""
+    return np.where(may_hold(clustered, hashes), as_long(hashes), 1 + endings)
+
+
+def _counted_items(clustered: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, ending = (batch.column(c).to_numpy() for c in ("word", "ending"))
+            items = _items_of(clustered, word.view(np.uint64), ending)
+            yield pa.record_batch({"item": items, "word": word, "ending": ending, "n": batch.column("n")})
+
+    return run
+
+
+def _neighbours(clustered: np.ndarray):
+    """How often items follow each other."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = words_of(part.column("text"))
+                items, _ = _with_ends(_items_of(clustered, words.hashes, _endings(words)), words.bounds)
+                order = np.lexsort((items[1:], items[:-1]))
+                a, b = items[:-1][order], items[1:][order]
+                first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(a)])
+                yield pa.record_batch({"a": a[first], "b": b[first], "n": np.diff(np.append(first, len(a)))})
+
+    return run
+
+
+def _moved(table: np.ndarray, turn: int):
+    """The likeliest class for every second item, given the classes around it."""
+    n = len(table)
+    smooth = table + ADDED
+    fit = np.hstack([np.log(smooth / smooth.sum(axis=1, keepdims=True)), np.log(smooth / smooth.sum(axis=0)).T])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 2000):
+                part = batch.slice(first, 2000)
+                item, old = (part.column(c).to_numpy() for c in ("item", "class"))
+                around = part.column("around")
+                rows = np.repeat(np.arange(len(item)), np.diff(around.offsets.to_numpy()))
+                near = around.flatten()
+                counts = np.bincount(rows * 2 * n + near.field("place").to_numpy(), near.field("n").to_numpy(), len(item) * 2 * n)
+                gain = counts.reshape(-1, 2 * n) @ fit.T
+                gain[:, 0] = -np.inf
+                moves = (item != _END) & ((item >> 7) % 2 == turn % 2)
+                yield pa.record_batch({"item": item, "class": np.where(moves, gain.argmax(axis=1), old).astype(np.int32)})
+
+    return run
+
+
+def cluster(pairs: DataFrame, classes: DataFrame, n_classes: int) -> tuple[DataFrame, np.ndarray]:
+    """Improved ``item, class`` for all items of the pairs ``a, b, n``, and how often the classes follow each other."""
+    entropy = lambda x: float((x * np.log(np.maximum(x, 1))).sum())
+    best, kept = -np.inf, None
+    for turn in range(TURNS + 1):
+        sides = [
+            pairs.join(classes.withColumnRenamed("item", other), other)
+            .groupBy(F.col(own).alias("item"), (F.col("class") + first).alias("place")).agg(F.sum("n").alias("n"))
+            for own, other, first in (("a", "b", 0), ("b", "a", n_classes))
+        ]
+        around = sides[0].union(sides[1]).groupBy("item").agg(F.collect_list(F.struct("place", "n")).alias("around"))
+        around = cut_lineage(around.join(classes, "item"))
+        table = np.zeros((n_classes, n_classes))
+        following = around.select("class", F.explode("around").alias("x")).where(F.col("x.place") < n_classes)
+        for row in following.groupBy("class", "x.place").agg(F.sum("x.n")).toLocalIterator():
+            table[row[0], row[1]] = row[2]
+        likelihood = entropy(table) - entropy(table.sum(axis=0)) - entropy(table.sum(axis=1))
+        if likelihood <= best:
+            break
+        best, kept = likelihood, (classes, table)
+        if turn < TURNS:
+            classes = cut_lineage(map_batches(around, _moved(table, turn), "item long, class int"))
+    return kept
+
+
 class Model(NamedTuple):
-    """``steps[a, b]``: log10 probability that class b follows a; ``emitted``: each item's log10 of its class's size."""
+    """``steps[a, b]``: log10 probability that class b follows a, less that of b's size; ``vocabulary`` holds classes as items."""
 
     vocabulary: Vocabulary
-    classes: np.ndarray
+    clustered: np.ndarray
+    endings: np.ndarray
     steps: np.ndarray
-    emitted: np.ndarray
-    end_count: int
 
 
 def _scores(model: Model):
@@ -142,15 +229,21 @@ def _scores(model: Model):
         for batch in batches:
             for part in slices(batch):
                 words = words_of(part.column("text"))
-                counts, items = model.vocabulary.look_up(words)
-                every, ends = _with_ends(items, words.bounds)
-                classes = model.classes[every]
-                steps = model.steps[classes[:-1], classes[1:]] - model.emitted[every[1:]]
+                counts, classes = model.vocabulary.look_up(words)
                 rare = counts < 0
+                classes = np.where(rare, model.endings[_endings(words)], classes)
+                asked = np.where(rare & may_hold(model.clustered, words.hashes), as_long(words.hashes), 0)
+                every, ends = _with_ends(classes, words.bounds)
+                asked, _ = _with_ends(asked, words.bounds)
+                later = (asked[:-1] != 0) | (asked[1:] != 0)
+                steps = np.where(later, 0.0, model.steps[every[:-1], every[1:]])
                 held = np.where(rare, 0.0, np.log10(np.maximum(counts, 0) + ADDED))
-                sums = [np.concatenate([[0], np.cumsum(x)]) for x in (steps, held, ~rare)]
+                sums = [np.concatenate([[0], np.cumsum(x)]) for x in (steps, held, ~rare, later)]
                 firsts = np.concatenate([[0], ends[:-1]])
                 outside = np.concatenate([[0], np.cumsum(rare)])[words.bounds]
+                at = np.flatnonzero(later)
+                open_steps = pa.StructArray.from_arrays(
+                    [pa.array(x) for x in (asked[at], asked[at + 1], every[at], every[at + 1])], ["a", "b", "class_a", "class_b"])
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
                     "n_tokens": pa.array(np.diff(words.bounds) + 1),
@@ -158,11 +251,21 @@ def _scores(model: Model):
                     "held": pa.array(sums[1][words.bounds[1:]] - sums[1][words.bounds[:-1]]),
                     "known": pa.array((sums[2][words.bounds[1:]] - sums[2][words.bounds[:-1]]).astype(np.int64)),
                     "rare": pa.ListArray.from_arrays(pa.array(outside, pa.int32()), pa.array(as_long(words.hashes[rare]))),
+                    "open": pa.ListArray.from_arrays(pa.array(np.append(0, sums[3][ends]), pa.int32()), open_steps),
                 })
 
     return run
 
 
+def _steps(steps: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch.column(c).to_numpy() for c in ("class_a", "class_b"))
+            yield pa.record_batch({"row": batch.column("row"), "step": steps[a, b]})
+
+    return run
+
+
 def class_scores(docs: DataFrame, held_out: Column, learned: Column) -> DataFrame:
     """Every document's log10 probability under a model of the ``learned`` documents.
 
@@ -188,42 +291,70 @@ def class_scores(docs: DataFrame, held_out: Column, learned: Column) -> DataFram
     pairs = np.zeros(ITEMS * ITEMS)
     pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     pairs = pairs.reshape(ITEMS, ITEMS)
-    classes = exchange(pairs)
-    n_ends = int(pairs[:, _END].sum())
-
-    tokens, known = np.zeros(ITEMS), np.zeros(ITEMS)
-    for row in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        tokens[1 + TOP_WORDS + row[0]], known[1 + TOP_WORDS + row[0]] = row[1], row[2]
-    for k in range(min(TOP_WORDS, len(word))):
-        tokens[1 + k], known[1 + k] = n[k], 1
-        tokens[1 + TOP_WORDS + ending[k]] -= n[k]
-        known[1 + TOP_WORDS + ending[k]] -= 1
+    seeds = exchange(pairs)
+
+    frequent = counts.where(F.col("n") >= MIN_COUNT)
+    clustered = occupied(frequent, "word")
+    split = min(MAX_SPLIT, max(1, math.isqrt(frequent.count()) // CLASSES))
+    n_classes = 1 + (CLASSES - 1) * split
+    spark = docs.sparkSession
+    tops = spark.createDataFrame([(int(w), int(seeds[1 + k])) for k, w in enumerate(word[:TOP_WORDS])], "word long, seed int")
+    by_ending = F.element_at(F.array(*map(F.lit, seeds[1 + TOP_WORDS :].tolist())), F.col("ending").cast("int") + 1)
+    parts = F.pmod(F.xxhash64("item"), F.lit(split))
+    items = cut_lineage(
+        map_batches(counts.select("word", "ending", "n"), _counted_items(clustered), "item long, word long, ending long, n long")
+        .groupBy("item").agg(F.min("word").alias("word"), F.min("ending").alias("ending"), F.sum("n").alias("n"), F.count("*").alias("known"))
+        .join(F.broadcast(tops), (F.col("item") == tops["word"]), "left")
+        .select("item", "n", "known", (1 + (F.coalesce("seed", by_ending) - 1) * split + parts).cast("int").alias("class"))
+    )
+    neighbours = map_batches(training, _neighbours(clustered), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    start = items.select("item", "class").union(spark.range(1).select(F.col("id").alias("item"), F.lit(0).alias("class")))
+    classes, following = cluster(cut_lineage(neighbours), start, n_classes)
+    classes = classes.where(F.col("item") != _END)
+
+    n_ends = int(following[:, 0].sum())
+    tokens, known = np.zeros(n_classes), np.zeros(n_classes)
+    for row in items.drop("class").join(classes, "item").groupBy("class").agg(F.sum("n"), F.sum("known")).collect():
+        tokens[row[0]], known[row[0]] = row[1], row[2]
     train_tokens, n_distinct = tokens.sum() + n_ends, known.sum() + (n_ends > 0)
-    member = np.eye(CLASSES)[classes]
-    emitted = np.log10((tokens @ member + ADDED * (known @ member + 1)))[classes]
-    emitted[_END] = 0
-    following = member.T @ pairs @ member
-    single = (following.sum(axis=0) + 1) / (following.sum() + CLASSES)
-    steps = np.log10((following + BACKOFF * single) / (following.sum(axis=1, keepdims=True) + BACKOFF))
-
-    model = Model(vocabulary, classes, steps, emitted, n_ends)
+    emitted = np.log10(tokens + ADDED * (known + 1))
+    emitted[0] = 0
+    single = (following.sum(axis=0) + 1) / (following.sum() + n_classes)
+    steps = np.log10((following + BACKOFF * single) / (following.sum(axis=1, keepdims=True) + BACKOFF)) - emitted
+
+    endings = 1 + (seeds[1 + TOP_WORDS :] - 1) * split
+    for row in classes.where(F.col("item").between(1, ENDINGS)).collect():
+        endings[row["item"] - 1] = row["class"]
+    head = spark.createDataFrame(top.select(["word", "ending"])).join(classes, F.col("word") == F.col("item"), "left").toArrow()
+    own = head.column("class").to_pandas().to_numpy()
+    own = np.where(np.isnan(own), endings[head.column("ending").to_numpy()], own).astype(np.int64)
+    vocabulary = vocabulary._replace(items=own[np.argsort(head.column("word").to_numpy().view(np.uint64))])
+    model = Model(vocabulary, clustered, endings, steps)
     scored = map_batches(
         rows.drop("learned"), _scores(model),
-        "doc_id long, held_out boolean, n_tokens long, steps double, held double, known long, rare array<long>",
+        "doc_id long, held_out boolean, n_tokens long, steps double, held double, known long, rare array<long>, "
+        "open array<struct<a:long,b:long,class_a:long,class_b:long>>",
     )
     scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
         .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more"), F.count("n").alias("found"))
     )
+    of = lambda side: classes.select(F.col("item").alias(side), F.col("class").cast("long").alias(f"own_{side}"))
+    later = (
+        scored.select("row", F.explode("open").alias("x")).select("row", "x.*").join(of("a"), "a", "left").join(of("b"), "b", "left")
+        .select("row", F.coalesce("own_a", "class_a").alias("class_a"), F.coalesce("own_b", "class_b").alias("class_b"))
+    )
+    later = map_batches(later, _steps(steps), "row long, step double").groupBy("row").agg(F.sum("step").alias("later"))
+    every_step = F.col("steps") + F.coalesce("later", F.lit(0.0))
     emission = F.col("held") + F.coalesce("more", F.lit(0.0))
     size = float(np.log10(train_tokens + ADDED * (n_distinct + 1)))
     end = float(np.log10(n_ends + ADDED))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "open").join(rare, "row", "left").join(later, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("known") + F.coalesce("found", F.lit(0)) + int(n_ends > 0)).alias("n_known"),
         F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
         (emission + end - F.col("n_tokens") * size).alias("base_score"),
-        (F.col("steps") + emission).alias("score"),
-        F.pow(F.lit(10.0), -(F.col("steps") + emission) / F.col("n_tokens")).alias("perplexity"),
+        (every_step + emission).alias("score"),
+        F.pow(F.lit(10.0), -(every_step + emission) / F.col("n_tokens")).alias("perplexity"),
     )
