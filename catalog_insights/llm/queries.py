@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_insights.llm import (
-    chat_windows,
+    centroids,
     class_model,
     line_groups,
     mixing,
@@ -97,3 +97,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat others, and their line numbers."""
     return line_groups.without_repeated_lines(_table(spark, tables_dir, "documents")).select("doc.doc_id", "text", "dropped")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its cluster of 40, its squared distance from the centroid, and the clusters' sums of these."""
+    seed = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    return centroids.clustered(_table(spark, tables_dir, "embeddings"), seed)
