@@ -19,6 +19,7 @@ from catalog_insights.llm import (
     quality,
     secret_ledger,
     shingle_join,
+    spelling,
     template_match,
     token_files,
     vector_search,
@@ -103,3 +104,15 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its cluster of 40, its squared distance from the centroid, and the clusters' sums of these."""
     seed = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
     return centroids.clustered(_table(spark, tables_dir, "embeddings"), seed)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The frequent long words of all documents with their nearest spellings.
+
+    About one word in 31, by a checksum of document and word, loses a letter first, as misspelled words do.
+    """
+    runs = spelling.letter_runs(_table(spark, tables_dir, "documents"))
+    h = F.crc32(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "run").cast("binary"))
+    at = (h % F.char_length("run")).cast("int")
+    shortened = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.char_length("run")))
+    return spelling.variants(runs.select(F.when(h % 31 == 0, shortened).otherwise(F.col("run")).alias("word")))
