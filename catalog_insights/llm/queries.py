@@ -22,6 +22,7 @@ from catalog_insights.llm import (
     spelling,
     template_match,
     token_files,
+    toxicity,
     vector_search,
 )
 from catalog_insights.llm.workspace import fresh_folder
@@ -56,6 +57,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from four fifths of the labelled documents."""
+    documents = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    held_out = F.coalesce(_share_of(5) == 0, F.lit(False))
+    scores = toxicity.score(documents, toxicity.fit(documents, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability under a class bigram model of nine tenths of the documents."""
     documents = _table(spark, tables_dir, "documents")

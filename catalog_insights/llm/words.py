@@ -76,7 +76,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each run of bytes, from running sums over blocks of whole runs."""
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
@@ -105,7 +105,7 @@ def words_of(texts: pa.Array, separators: np.ndarray = WHITESPACE) -> Words:
     after[offsets[1:][offsets[1:] > 0] - 1] = True
     starts = np.flatnonzero(inside & before)
     ends = np.flatnonzero(inside & after) + 1
-    return Words(data, starts, ends, _hash_runs(data, starts, ends), np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, hash_runs(data, starts, ends), np.searchsorted(starts, offsets))
 
 
 def windows(hashes: np.ndarray, n: int) -> np.ndarray:
