@@ -204,3 +204,10 @@ def saved_title_embeddings(spark: SparkSession, tables_dir: str, results_root: s
     _saved(spark, text.title_embeddings_record(spark, tables_dir, fitted), "title_embeddings", results_root)
     processed, vectors = fitted
     return vectors.transform(processed)
+
+
+def saved_latest_reviews(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The latest review of each reviewer and product, written as a Parquet table."""
+    from catalog_insights.plans import reviews
+
+    return spark.read.parquet(sinks.write_table(reviews.latest_reviews(spark, tables_dir), output or fresh_folder(spark, "latest-reviews")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalog_insights.operators import baskets, review_rows
 from catalog_insights.operators import reviewers as ops
 from catalog_insights.sources import tables
 
@@ -76,3 +77,20 @@ def text_length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviewer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reviewer_cohorts(tables.reviews(spark, tables_dir, ["reviewerID", "reviewTime", "overall"]))
+
+
+def latest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review table that analyses start from: the latest review of each reviewer and product."""
+    return review_rows.latest_reviews(tables.reviews(spark, tables_dir))
+
+
+def most_helpful_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten reviews of each product that most readers found helpful."""
+    return review_rows.most_helpful_reviews(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir, ["asin"]))
+
+
+def also_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations for products without related lists: what their reviewers also reviewed."""
+    return baskets.also_reviewed_products(
+        tables.reviews(spark, tables_dir, ["reviewerID", "asin"]), tables.products(spark, tables_dir, ["asin"])
+    )
