@@ -11,9 +11,11 @@ import logging
 import time
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catalog_insights.operators import features, models, quality, reviewers
+from catalog_insights.operators import features, models, quality, rating_examples, reviewers
 from catalog_insights.session import fresh_folder
 from catalog_insights.sources import csv, sinks, tables
 
@@ -211,3 +213,23 @@ def saved_latest_reviews(spark: SparkSession, tables_dir: str, output: str | Non
     from catalog_insights.plans import reviews
 
     return spark.read.parquet(sinks.write_table(reviews.latest_reviews(spark, tables_dir), output or fresh_folder(spark, "latest-reviews")))
+
+
+def rating_model_from_reviews(spark: SparkSession, tables_dir: str, output: str | None = None, depth: int = 5) -> DataFrame:
+    """The whole rating-model job from the raw tables: examples, a tree, and a prediction for every example.
+
+    Writes the labelled examples as a table ``examples`` and the test error as the result record
+    ``rating_model_from_reviews``, both below ``output`` (by default a new shared folder).
+    Without training examples, predictions and error are NULL.
+    """
+    output = output or fresh_folder(spark, "rating-model")
+    built = rating_examples.rating_examples(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir, ["asin", "title", "price", "salesRank"]))
+    examples = spark.read.parquet(sinks.write_table(built, f"{output}/examples"))
+    train = examples.where("side = 'train'")
+    if train.isEmpty():
+        scored = examples.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = models.predict(models.fit_tree(train, depth), examples).withColumn("features", vector_to_array("features"))
+    error = models.rmse(scored.where("side = 'test'")).select(F.col("rmse").alias("test_rmse"))
+    sinks.save_record(error, output, "rating_model_from_reviews")
+    return scored.select("reviewerID", "asin", "features", "overall", "side", "prediction")
