@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 from catalog_insights.functions import products as P
 from catalog_insights.operators.joins import DEFAULT_HOT_SHARE, hot_key_salts, join_unique_side
+from catalog_insights.operators.staging import stored
+
+DAMPING = 0.85
+# Steps between two looks at how far importances still move, and the greatest relative move to stop at.
+STEPS = 4
+TOLERANCE = 2e-4
+# Most links of one product that travel in one row.
+LINKS_PER_ROW = 1024
 
 
 def related_edges(products: DataFrame) -> DataFrame:
@@ -123,3 +131,43 @@ def related_rating_gap(reviews: DataFrame, products: DataFrame, hot_share: float
     return relations.join(means, "asin", "left").join(listed, ["asin", "relation"], "left").select(
         "asin", "relation", "mean_rating", "related_mean_rating", F.when(F.abs(gap) < 1e-12, 0.0).otherwise(gap).alias("rating_gap")
     )
+
+
+def product_links(products: DataFrame, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Distinct (asin, target) where any list of ``asin`` names another catalogue product."""
+    named = related_edges(products).where("target is not null and target != asin").select("asin", "target").distinct()
+    return join_unique_side(named, _catalog_keys(products), "target", "left_semi", hot_key_salts(named, "target", hot_share), spread=[F.col("asin")])
+
+
+def product_importance(products: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """PageRank of every product in the graph of related products, and the number of products that link to it.
+
+    Importance is passed on along links until no product's share moves by more than ``TOLERANCE`` within
+    ``STEPS`` steps.  What products without links would spread evenly changes all others in
+    proportion, so the steps leave it out and the shares are scaled to a sum of 1 at the end.
+    """
+    links = stored(product_links(products))
+    degree = links.groupBy("asin").agg(F.count("*").alias("n"))
+    row = F.pmod(F.xxhash64("target"), F.ceil(F.col("n") / LINKS_PER_ROW))
+    dealt = join_unique_side(links, degree, "asin", "inner", hot_key_salts(links, "asin"), spread=[F.col("target")])
+    lists = stored(dealt.groupBy("asin", "n", row.alias("row")).agg(F.collect_list("target").alias("targets")))
+    n_products, n_named = products.count(), links.select("target").distinct().count()
+    # Products that nobody links to keep 1 and need no row.
+    worth, total = None, float(n_products)
+    while True:
+        before = worth
+        for _ in range(STEPS):
+            giving = lists.withColumn("worth", F.lit(1.0)) if worth is None else lists.join(worth.select("asin", "worth"), "asin", "left")
+            given = giving.select(F.explode("targets").alias("asin"), (F.coalesce("worth", F.lit(1.0)) / F.col("n")).alias("part"))
+            worth = given.groupBy("asin").agg((F.lit(1.0) + damping * F.sum("part")).alias("worth"))
+        old = before.select("asin", F.col("worth").alias("old")) if before is not None else worth.select("asin", F.lit(1.0).alias("old"))
+        worth = stored(worth.join(old, "asin", "left"))
+        new_total = (worth.agg(F.sum("worth")).first()[0] or 0.0) + n_products - n_named
+        moved = F.abs(F.col("worth") / F.col("old") * (total / max(new_total, 1.0)) - 1)
+        change = max(worth.agg(F.max(moved)).first()[0] or 0.0, abs(total / max(new_total, 1.0) - 1) if n_named < n_products else 0.0)
+        total = new_total
+        if change < TOLERANCE:
+            break
+    links_in = links.groupBy("target").agg(F.count("*").alias("links_in")).withColumnRenamed("target", "asin")
+    found = products.select("asin").join(worth.select("asin", "worth"), "asin", "left").join(links_in, "asin", "left")
+    return found.select("asin", (F.coalesce("worth", F.lit(1.0)) / total).alias("importance"), F.coalesce("links_in", F.lit(0)).cast("bigint").alias("links_in"))

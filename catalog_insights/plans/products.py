@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalog_insights.operators import baskets, graph
 from catalog_insights.operators import features as ops
-from catalog_insights.operators import graph
 from catalog_insights.sources import tables
 
 RATING_REVIEW_COLUMNS = ["asin", "overall"]
@@ -140,3 +140,13 @@ def related_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.related_rating_gap(
         tables.reviews(spark, tables_dir, ["asin", "overall"]), tables.products(spark, tables_dir, ["asin", "related"])
     )
+
+
+def product_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each product is in the graph of related products."""
+    return graph.product_importance(tables.products(spark, tables_dir, ["asin", "related"]))
+
+
+def also_bought_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that are bought together, as rules with support, confidence and lift."""
+    return baskets.also_bought_rules(tables.products(spark, tables_dir, ["asin", "related"]))
