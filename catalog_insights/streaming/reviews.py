@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from catalog_insights.functions import reviews as R
 from catalog_insights.operators import reviewers
 from catalog_insights.operators.joins import hot_key_salts, join_unique_side
+from catalog_insights.operators.staging import stored
 from catalog_insights.session import require_checkpoint_root
 from catalog_insights.sources.tables import REVIEW_COLUMNS
 
@@ -51,14 +52,14 @@ class StreamPaths:
 
 
 def catalog_keys(spark: SparkSession, products: DataFrame) -> DataFrame:
-    """Catalogue keys, hash-partitioned on ``asin`` and persisted for the life of a stream.
+    """The catalogue's keys as they are when a stream starts, kept in the shared folder.
 
-    Micro-batches join against this one copy; because it is already
-    partitioned on the key, each batch shuffles only its own rows, never the
-    catalogue.  Lost blocks are recomputed from the catalogue.
+    Micro-batches join against this one copy; because it is already hash-partitioned on
+    ``asin``, each batch shuffles only its own rows, never the catalogue.  Every start reads
+    the catalogue anew, so products delivered since the last start are known.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return products.select("asin").repartition(partitions, "asin").persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(products.select("asin").repartition(partitions, "asin"))
 
 
 def known_keys(batch: DataFrame, keys: DataFrame) -> DataFrame:
@@ -169,37 +170,19 @@ def product_ratings_result(spark: SparkSession, output: str) -> DataFrame:
 # --- daily counts with late rows --------------------------------------------------
 
 def start_daily_review_counts(
-    spark: SparkSession,
-    paths: StreamPaths,
-    lateness: str | None = None,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
+    spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Reviews, rated reviews and mean rating per UTC review day, late rows included.
 
     The state holds one small row per calendar day, so it is bounded by the
-    calendar (about 365 rows a year) whatever the review volume, and a row
-    counts however late it arrives.  Passing ``lateness`` (for example
-    ``"1000 days"``, beyond the 31 months reviews may lag) adds an event-time
-    watermark that closes older days and drops rows arriving after that.
+    calendar (about 365 rows a year) whatever the review volume.  It needs no
+    watermark, and a row counts however late it arrives.
     """
-    stream = read_review_stream(spark, paths.source, files_per_batch)
-    timed = stream.select(
-        R.review_ts("unixReviewTime").alias("ts"),
-        R.review_date("unixReviewTime").alias("review_date"),
-        R.present_rating("overall").alias("r"),
-    ).where(F.col("ts").isNotNull())
-    if lateness:
-        grouped = timed.withWatermark("ts", lateness).groupBy(
-            F.window("ts", "1 day").alias("day"), "review_date"
-        )
-    else:
-        grouped = timed.groupBy("review_date")
-    daily = grouped.agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count("r").alias("rated_reviews"),
-        F.avg("r").alias("mean_rating"),
-    ).select("review_date", "reviews", "rated_reviews", "mean_rating")
+    rating = R.present_rating("overall")
+    days = read_review_stream(spark, paths.source, files_per_batch).select(R.review_date("unixReviewTime").alias("review_date"), rating.alias("r"))
+    daily = days.where("review_date is not null").groupBy("review_date").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("r").alias("rated_reviews"), F.avg("r").alias("mean_rating")
+    )
     return _start(daily, paths, lambda df, bid: _write_batch(df, paths.output, bid), "update", available_now)
 
 
@@ -221,7 +204,7 @@ def start_orphan_quarantine(
     """Append reviews of known products to ``paths.output`` and the rest, with a reason, to ``quarantine``.
 
     Each micro-batch first matches its distinct product keys against the
-    persisted, key-partitioned catalogue keys (only the batch's keys move),
+    stored, key-partitioned catalogue keys (only the batch's keys move),
     then joins its rows to that small known set, salting keys that own a
     large share of the batch.
     """

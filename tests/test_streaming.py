@@ -100,3 +100,19 @@ def test_compacted_snapshot_reads_the_same(spark, paths, scratch_dir):
     full = streams.latest_rows(spark, paths.output, ["reviewerID"])
     from_snapshot = streams.latest_rows(spark, paths.output, ["reviewerID"], snapshot=snapshot)
     assert rows_of(full, "reviewerID") == rows_of(from_snapshot, "reviewerID")
+
+
+def test_streams_know_products_delivered_since_the_last_start(spark, scratch_dir):
+    catalogue = os.path.join(scratch_dir, "products")
+    row = lambda asin: ("r", asin, None, None, None, 5.0, None, 0.0, None)
+    for start, delivered in enumerate([["A", "B"], ["C", "D"]]):
+        spark.createDataFrame([(a,) for a in delivered], "asin string").write.mode("append").parquet(catalogue)
+        at = streams.StreamPaths(*(os.path.join(scratch_dir, f"{part}{start}") for part in ("src", "out", "chk")))
+        write_batch(spark, at.source, [row(a) for a in "ABCDE"])
+        products = spark.read.parquet(catalogue)
+        streams.start_orphan_quarantine(spark, at, f"{at.output}-held", products).awaitTermination()
+        known = ["A", "B", "C", "D"][: 2 * start + 2]
+        assert sorted(r["asin"] for r in streams.appended_rows(spark, at.output).collect()) == known
+        rated = streams.StreamPaths(at.source, f"{at.output}-rated", f"{at.checkpoint}-rated")
+        streams.start_product_ratings(spark, rated, products).awaitTermination()
+        assert sorted(r["asin"] for r in streams.product_ratings_result(spark, rated.output).collect()) == known
