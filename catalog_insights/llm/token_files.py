@@ -7,12 +7,14 @@ that looks for a range of documents, or only for lengths and offsets, skips the
 by the page index.
 
 Byte-level BPE never joins characters across a single space before a visible
-character, and most words repeat.  So texts are divided there, every task
-remembers the ids of words it has seen, and only new words go to the tokenizer.
+character, and most words repeat.  So texts are divided there, many at once as Arrow
+columns, and only the distinct words of a batch are looked up.  Every task remembers
+the ids of words it has seen; new ones go to the tokenizer.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,11 +52,24 @@ _BYTE_CHARACTERS = [chr(b if b in _OWN else 256 + _OTHER.index(b)) for b in rang
 _encoders: dict[int, Encoder] = {}
 
 
+def divides_as_gpt2(tokenizer: str) -> bool:
+    """Whether a tokenizer file divides and encodes texts the way the shortcuts of ``Encoder`` take for granted."""
+    parts = json.loads(tokenizer)
+    before, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    return (
+        parts.get("normalizer") is None and model.get("type") == "BPE"
+        and not any(model.get(k) for k in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
+        and before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space", True)
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in parts.get("added_tokens", []))
+    )
+
+
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer of GPT-2's kind, given as the text of its JSON file.
+    """Encodes texts with a tokenizer, given as the text of its JSON file.
 
     Gives what the tokenizer's own ``encode`` gives.  That walks through every text again, which
-    takes several times as long as looking up words it has seen.
+    takes several times as long as looking up words it has seen.  Only byte-level BPE of
+    GPT-2's kind allows that; with another tokenizer every text goes to its ``encode``.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -62,13 +78,14 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
+        self.shortcuts = divides_as_gpt2(tokenizer)
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
         self.after_space: dict[str, bytes] = {}
         self.of_piece: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         """The ids of a text: by its pieces, or by the tokenizer where characters are rare or special."""
-        if self.special.search(text) or not text.replace("\n", "").replace("\t", "").isprintable():
+        if not self.shortcuts or self.special.search(text) or not text.replace("\n", "").replace("\t", "").isprintable():
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
         pieces = _PIECES.findall(text)
         for piece in pieces:
@@ -77,20 +94,43 @@ class Encoder:
                 self.of_piece[piece] = array("i", [t.id for t in found]).tobytes()
         return b"".join([self.of_piece[p] for p in pieces])
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as packed 32-bit integers."""
-        for text in texts:
-            for remembered in (self.after_space, self.of_piece):
-                if len(remembered) > MAX_REMEMBERED:
-                    remembered.clear()
-            if _BLANK_AFTER_SPACE.search(text):
-                yield self._ids(text)
-                continue
-            first, *words = text.split(" ")
-            seen = self.after_space
-            for word in set(words).difference(seen):
-                seen[word] = self._ids(f" {word}")
-            yield self._ids(first) + b"".join([seen[w] for w in words])
+    def _joined(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that have a visible character behind every space, in a row, and each text's number of ids."""
+        words = pc.split_pattern(texts, " ")
+        firsts, distinct = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py(), words.flatten().dictionary_encode()
+        leading = words.flatten().take(pa.array(firsts)).dictionary_encode()
+        seen, later = self.after_space, distinct.dictionary.to_pylist()
+        for word in set(later).difference(seen):
+            seen[word] = self._ids(f" {word}")
+        held = [seen[w] for w in later] + [self._ids(w) for w in leading.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, held), np.int64, len(held)) // 4
+        which = distinct.indices.to_numpy().copy()
+        which[firsts] = len(later) + leading.indices.to_numpy()
+        ids, starts, counts = np.frombuffer(b"".join(held), np.int32), np.cumsum(sizes) - sizes, sizes[which]
+        ends = np.cumsum(counts)
+        places = np.repeat(starts[which] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+        return ids[places], np.add.reduceat(counts, firsts) if len(firsts) else counts
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, ``END_ID`` after each, and where each text ends."""
+        for remembered in (self.after_space, self.of_piece):
+            if len(remembered) > MAX_REMEMBERED:
+                remembered.clear()
+        listed = texts.to_pylist()
+        apart = np.array([not self.shortcuts or bool(_BLANK_AFTER_SPACE.search(t)) for t in listed], bool)
+        found, sizes = self._joined(texts.filter(pa.array(~apart)))
+        alone = [np.frombuffer(self._ids(listed[i]), np.int32) for i in np.flatnonzero(apart)]
+        counts = np.empty(len(listed), np.int64)
+        counts[~apart], counts[apart] = sizes, [len(x) for x in alone]
+        ends = np.cumsum(counts + 1)
+        ids = np.full(ends[-1] if len(ends) else 0, END_ID, np.int32)
+        joined = np.ones(len(ids), bool)
+        joined[ends - 1] = False
+        for i, own in zip(np.flatnonzero(apart), alone, strict=True):
+            ids[ends[i] - 1 - len(own) : ends[i] - 1] = own
+            joined[ends[i] - 1 - len(own) : ends[i] - 1] = False
+        ids[joined] = found
+        return ids, ends
 
 
 def _encoded(tokenizer: str):
@@ -98,16 +138,14 @@ def _encoded(tokenizer: str):
         key = zlib.crc32(tokenizer.encode())
         if key not in _encoders:  # kept between tasks, with the words it has seen
             _encoders[key] = Encoder(tokenizer)
-        encoder = _encoders[key]
-        end, before = np.array([END_ID], np.int32).tobytes(), 0
+        before = 0
         for batch in batches:
             for part in slices(batch):
-                ids = [x + end for x in encoder.encode(part.column("text").to_pylist())]
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-                tokens = pa.array(np.frombuffer(b"".join(ids), np.int32))
+                ids, ends = _encoders[key].encode(part.column("text"))
+                ends = np.concatenate([[0], ends])
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "offset": pa.array(before + ends[:-1]),
-                    "n_tokens": pa.array(np.diff(ends)), "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens),
+                    "n_tokens": pa.array(np.diff(ends)), "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                 })
                 before += int(ends[-1])
 
