@@ -83,16 +83,21 @@ class Encoder:
         self.after_space: dict[str, bytes] = {}
         self.of_piece: dict[str, bytes] = {}
 
+    def _piece(self, piece: str) -> bytes:
+        found = self.of_piece.get(piece)
+        if found is None:
+            tokens = self.model.tokenize("".join([_BYTE_CHARACTERS[b] for b in piece.encode()]))
+            found = self.of_piece[piece] = array("i", [t.id for t in tokens]).tobytes()
+        return found
+
     def _ids(self, text: str) -> bytes:
         """The ids of a text: by its pieces, or by the tokenizer where characters are rare or special."""
-        if not self.shortcuts or self.special.search(text) or not text.replace("\n", "").replace("\t", "").isprintable():
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
-        pieces = _PIECES.findall(text)
-        for piece in pieces:
-            if piece not in self.of_piece:
-                found = self.model.tokenize("".join([_BYTE_CHARACTERS[b] for b in piece.encode()]))
-                self.of_piece[piece] = array("i", [t.id for t in found]).tobytes()
-        return b"".join([self.of_piece[p] for p in pieces])
+        if self.shortcuts and not self.special.search(text):
+            if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+                return self._piece(text)
+            if text.replace("\n", "").replace("\t", "").isprintable():
+                return b"".join(map(self._piece, _PIECES.findall(text)))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
     def _joined(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that have a visible character behind every space, in a row, and each text's number of ids."""
