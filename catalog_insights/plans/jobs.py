@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_insights.operators import features, models, quality, rating_examples, reviewers
+from catalog_insights.operators import features, models, quality, rating_examples, review_rows, reviewers
 from catalog_insights.session import fresh_folder
 from catalog_insights.sources import csv, sinks, tables
 
@@ -233,3 +233,11 @@ def rating_model_from_reviews(spark: SparkSession, tables_dir: str, output: str
     error = models.rmse(scored.where("side = 'test'")).select(F.col("rmse").alias("test_rmse"))
     sinks.save_record(error, output, "rating_model_from_reviews")
     return scored.select("reviewerID", "asin", "features", "overall", "side", "prediction")
+
+
+def review_table_from_exports(spark: SparkSession, exports: str, table_out: str, quarantine_out: str) -> DataFrame:
+    """From a folder of overlapping review exports to the table of latest reviews; unreadable records are set aside as text."""
+    ingested = csv.ingest_reviews(spark, exports)
+    sinks.write_table(review_rows.latest_reviews(ingested.rows), table_out)
+    sinks.write_text(ingested.quarantine, quarantine_out)
+    return spark.read.parquet(table_out)

@@ -1,10 +1,8 @@
 """Ingest of review and product CSV exports.
 
 The exports are headed UTF-8 CSV files whose fields may contain commas,
-doubled quotes and line breaks.  Columns are matched by header name, so their
-order does not matter; every file of one folder must carry the same header
-(Spark validates each file's header against the first and fails rather than
-misreading).  Files with quoted line breaks are read whole, one task per file,
+doubled quotes and line breaks.  Columns are matched by each file's own header, so
+files of one folder may order them differently.  Files with quoted line breaks are read whole, one task per file,
 so large exports should be written as many files.
 
 Empty fields and the usual missing-value words become NULL.  Rows whose
@@ -14,6 +12,8 @@ to a quarantine DataFrame, as raw text, next to the typed rows.
 
 from __future__ import annotations
 
+import functools
+import urllib.parse
 from dataclasses import dataclass
 
 import pandas as pd
@@ -50,21 +50,35 @@ class Ingested:
     quarantine: DataFrame
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files below ``path``, those with equal first lines together.
+
+    A pass over the lines, without parsing them, finds each file's first one.
+    """
+    lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("place"))
+    first = lines.groupBy("file_path").agg(F.min_by("value", F.struct("file_block_start", "place")).alias("header"))
+    groups: dict[str, list[str]] = {}
+    # A path for each file, which the driver lists anyway.
+    for row in first.orderBy("file_path").toLocalIterator():
+        groups.setdefault(row["header"], []).append(urllib.parse.unquote(row["file_path"]))
+    return list(groups.values())
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as strings, columns named by the header, and ``CORRUPT``."""
-    reader = (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("enforceSchema", "false")
-        .option("mode", "PERMISSIVE")
-        .option("columnPruning", "false")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-    )
-    header = reader.csv(path).schema
-    return reader.schema(header.add(CORRUPT, "string")).csv(path)
+    """All fields as strings, columns named by each file's header, and ``CORRUPT``.
+
+    A column that only some files have is NULL in the others.
+    """
+    options = {
+        "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "enforceSchema": "false",
+        "mode": "PERMISSIVE", "columnPruning": "false", "columnNameOfCorruptRecord": CORRUPT,
+    }
+    groups = files_by_header(spark, path)
+    parts = []
+    for files in groups if len(groups) > 1 else [path]:
+        header = spark.read.options(**options).csv(files).schema
+        parts.append(spark.read.options(**options).schema(header.add(CORRUPT, "string")).csv(files))
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def null_tokens(col: str | Column, tokens=MISSING_TOKENS) -> Column:

@@ -76,11 +76,15 @@ def test_price_is_double(spark, scratch_dir):
     assert types["price"] == "double" and types["title"] == "string"
 
 
-def test_mixed_headers_fail_instead_of_misreading(spark, scratch_dir):
-    import pytest
-
-    folder = os.path.join(scratch_dir, "mixed")
-    write(os.path.join(folder, "part-0.csv"), "a,b\n1,x\n")
-    write(os.path.join(folder, "part-1.csv"), "b,a\ny,2\n")
-    with pytest.raises(Exception):
-        csv.read_csv_text(spark, folder).collect()
+def test_files_may_order_their_columns_differently(spark, scratch_dir):
+    # Made-up reviews with quotes, commas and line breaks, as uniform and as mixed files.
+    rows = [[f"r{i}", "B1", "n", "[1, 2]", f'line {i}\n"quoted", text', str(i % 5), "", "0", "06 1, 2006"] for i in range(12)]
+    quoted = lambda fields: ",".join('"' + f.replace('"', '""') + '"' for f in fields)
+    for folder, turns in (("uniform", [0, 0, 0]), ("mixed", [0, 4, 7])):
+        for k, turn in enumerate(turns):
+            lines = [REVIEW_COLUMNS, *rows[4 * k : 4 * k + 4]]
+            write(os.path.join(scratch_dir, folder, f"part {k}.csv"), "".join(quoted(x[turn:] + x[:turn]) + "\n" for x in lines))
+    found = [csv.ingest_reviews(spark, os.path.join(scratch_dir, folder)) for folder in ("uniform", "mixed")]
+    uniform, mixed = (sorted(map(tuple, f.rows.collect())) for f in found)
+    assert uniform == mixed and len(mixed) == 12 and mixed[0][4] == 'line 0\n"quoted", text'
+    assert found[1].quarantine.count() == 0
