@@ -241,3 +241,12 @@ def review_table_from_exports(spark: SparkSession, exports: str, table_out: str,
     sinks.write_table(review_rows.latest_reviews(ingested.rows), table_out)
     sinks.write_text(ingested.quarantine, quarantine_out)
     return spark.read.parquet(table_out)
+
+
+def similar_titles(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """For every product the ten others with the most similar titles, written as a Parquet table for look-up."""
+    from catalog_insights.operators.similar_titles import similar_titles as search
+    from catalog_insights.plans import text
+
+    found = search(text.title_embeddings(spark, tables_dir))
+    return spark.read.parquet(sinks.write_table(found, output or fresh_folder(spark, "similar-titles")))
