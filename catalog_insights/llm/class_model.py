@@ -6,15 +6,16 @@ probability that the word's class follows the class before, and that the class
 emits this word.  Exchange clustering finds the classes: each item moves to the
 class that makes the corpus likeliest, again and again.
 
-Every word that occurs ``MIN_COUNT`` times gets a class by its own neighbours; rarer ones
-share items by their last two bytes, which tell much of a rare word's language and form.  First a
-table of the ``TOP_WORDS`` most frequent words and of all endings gives ``CLASSES`` classes.  With more
-words these are split further.  Then all words move at once, half of them in each turn: tasks
-compare the classes around a word with those around each class, and only the table of class pairs is
-collected.  A turn that does not make the corpus likelier is undone.
-
-The ``HEAD`` most frequent words' counts and classes go to every task.  Other words' are joined;
-being rare, they have no hot keys.
+First a table of the ``TOP_WORDS`` most frequent words and of all endings gives ``CLASSES`` classes.
+With more words these are split further.  Then items move at once, half of them in each turn:
+tasks count the classes around each item, and the item goes to the class with the likeliest
+surroundings.  A turn that does not make the corpus likelier is undone.
+
+The ``HEAD`` most frequent words are items of their own, the others share ``CELLS`` cells by
+their last two bytes and a hash.  So every task holds all items' classes in a few megabytes,
+however large the corpus is, and pairs of words are never stored.  Items that occur less than
+``MIN_COUNT`` times keep the class of their ending, which tells much of a rare word's language and form.
+Counts of words outside of the head are joined; being rare, they have no hot keys.
 """
 
 from __future__ import annotations
@@ -28,8 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_insights.llm.cells import may_hold, occupied
-from catalog_insights.llm.words import Words, as_long, slices, words_of
+from catalog_insights.llm.words import Words, as_long, mix, slices, words_of
 from catalog_insights.llm.workspace import cut_lineage, map_batches
 
 TOP_WORDS = 511
@@ -41,6 +41,9 @@ MIN_COUNT = 5
 MAX_SPLIT = 16
 TURNS = 4
 HEAD = 1 << 18
+CELLS_PER_ENDING = 2048
+CELLS = ENDINGS * CELLS_PER_ENDING
+MAX_TOKENS = 1 << 21
 ADDED = 0.1
 BACKOFF = 5.0
 _END = 0
@@ -62,19 +65,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Vocabulary(NamedTuple):
-    """The head words' hashes, ascending, with their counts and items."""
+    """The head words' hashes, ascending, with their counts and numbers in the first table."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    items: np.ndarray
+    first: np.ndarray
 
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's count (-1 outside of the head) and item."""
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place in the head, and whether it is there."""
         if not len(self.hashes):
-            return np.full(len(words.hashes), -1), 1 + TOP_WORDS + _endings(words)
-        at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-        known = self.hashes[at] == words.hashes
-        return np.where(known, self.counts[at], -1), np.where(known, self.items[at], 1 + TOP_WORDS + _endings(words))
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+    def items(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Each word's item: its place in the head, or ``HEAD`` and its cell."""
+        at, known = self.find(hashes)
+        cell = endings * CELLS_PER_ENDING + (hashes >> np.uint64(20)).astype(np.int64) % CELLS_PER_ENDING
+        return np.where(known, at, HEAD + cell)
 
 
 def _with_ends(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +96,10 @@ def _pair_counts(vocabulary: Vocabulary):
         for batch in batches:
             for part in slices(batch):
                 words = words_of(part.column("text"))
-                items, _ = _with_ends(vocabulary.look_up(words)[1], words.bounds)
-                sums += np.bincount(items[:-1] * ITEMS + items[1:], minlength=len(sums))
+                at, known = vocabulary.find(words.hashes)
+                own = 1 + TOP_WORDS + _endings(words)
+                numbers, _ = _with_ends(np.where(known, vocabulary.first[at], own) if known.any() else own, words.bounds)
+                sums += np.bincount(numbers[:-1] * ITEMS + numbers[1:], minlength=len(sums))
         pairs = np.flatnonzero(sums)
         yield pa.record_batch({"pair": pairs, "n": sums[pairs]})
 
@@ -136,39 +146,70 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
-def _items_of(clustered: np.ndarray, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    """Each word's item: its hash if its cell is ``clustered``, or else one more than its ending."""
-    return np.where(may_hold(clustered, hashes), as_long(hashes), 1 + endings)
+def _coded(vocabulary: Vocabulary):
+    """Every text as the list of its words' items."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = words_of(part.column("text"))
+                items = vocabulary.items(words.hashes, _endings(words)).astype(np.int32)
+                yield pa.record_batch({"items": pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), pa.array(items))})
 
-def _counted_items(clustered: np.ndarray):
+    return run
+
+
+def _item_counts(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word, ending = (batch.column(c).to_numpy() for c in ("word", "ending"))
-            items = _items_of(clustered, word.view(np.uint64), ending)
-            yield pa.record_batch({"item": items, "word": word, "ending": ending, "n": batch.column("n")})
+            yield pa.record_batch({"item": vocabulary.items(word.view(np.uint64), ending), "n": batch.column("n")})
 
     return run
 
 
-def _neighbours(clustered: np.ndarray):
-    """How often items follow each other."""
+def _class_rows(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Items and classes of many texts in a row, each text between two ends; an end's item is -1."""
+    for batch in batches:
+        bounds = batch.column("items").offsets.to_numpy().astype(np.int64)
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + MAX_TOKENS, "right")) - 1)
+            items = batch.column("items").slice(first, last - first).flatten().to_numpy()
+            own = bounds[first : last + 1] - bounds[first]
+            of_items = np.concatenate([[-1], np.insert(items, own[1:], -1)])
+            yield of_items, np.where(of_items < 0, _END, classes[of_items])
+            first = last
+
+
+def _following(classes: np.ndarray, n: int):
+    """How often classes follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                words = words_of(part.column("text"))
-                items, _ = _with_ends(_items_of(clustered, words.hashes, _endings(words)), words.bounds)
-                order = np.lexsort((items[1:], items[:-1]))
-                a, b = items[:-1][order], items[1:][order]
-                first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(a)])
-                yield pa.record_batch({"a": a[first], "b": b[first], "n": np.diff(np.append(first, len(a)))})
+        sums = np.zeros(n * n, np.int64)
+        for _, own in _class_rows(batches, classes):
+            sums += np.bincount(own[:-1].astype(np.int64) * n + own[1:], minlength=n * n)
+        pairs = np.flatnonzero(sums)
+        yield pa.record_batch({"pair": pairs, "n": sums[pairs]})
 
     return run
 
 
-def _moved(table: np.ndarray, turn: int):
-    """The likeliest class for every second item, given the classes around it."""
+def _around(classes: np.ndarray, n: int, moving: np.ndarray):
+    """How often each class stands behind (from 0) and before (from ``n``) the ``moving`` items."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items, own in _class_rows(batches, classes):
+            at = np.flatnonzero((items >= 0) & moving[items])
+            keys = items[at].astype(np.int64) * 2 * n
+            places, counts = np.unique(np.concatenate([keys + own[at + 1], keys + n + own[at - 1]]), return_counts=True)
+            yield pa.record_batch({"key": places, "n": pa.array(counts, pa.int64())})
+
+    return run
+
+
+def _moved(table: np.ndarray):
+    """The likeliest class for every item, given the classes around it."""
     n = len(table)
     smooth = table + ADDED
     fit = np.hstack([np.log(smooth / smooth.sum(axis=1, keepdims=True)), np.log(smooth / smooth.sum(axis=0)).T])
@@ -177,50 +218,50 @@ def _moved(table: np.ndarray, turn: int):
         for batch in batches:
             for first in range(0, batch.num_rows, 2000):
                 part = batch.slice(first, 2000)
-                item, old = (part.column(c).to_numpy() for c in ("item", "class"))
                 around = part.column("around")
-                rows = np.repeat(np.arange(len(item)), np.diff(around.offsets.to_numpy()))
+                rows = np.repeat(np.arange(len(part)), np.diff(around.offsets.to_numpy()))
                 near = around.flatten()
-                counts = np.bincount(rows * 2 * n + near.field("place").to_numpy(), near.field("n").to_numpy(), len(item) * 2 * n)
+                counts = np.bincount(rows * 2 * n + near.field("place").to_numpy(), near.field("n").to_numpy(), part.num_rows * 2 * n)
                 gain = counts.reshape(-1, 2 * n) @ fit.T
-                gain[:, 0] = -np.inf
-                moves = (item != _END) & ((item >> 7) % 2 == turn % 2)
-                yield pa.record_batch({"item": item, "class": np.where(moves, gain.argmax(axis=1), old).astype(np.int32)})
+                gain[:, _END] = -np.inf
+                yield pa.record_batch({"item": part.column("item"), "class": gain.argmax(axis=1).astype(np.int32)})
 
     return run
 
 
-def cluster(pairs: DataFrame, classes: DataFrame, n_classes: int) -> tuple[DataFrame, np.ndarray]:
-    """Improved ``item, class`` for all items of the pairs ``a, b, n``, and how often the classes follow each other."""
+def cluster(coded: DataFrame, classes: np.ndarray, n: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Improved ``classes`` of all items in the texts ``coded``, and how often the ``n`` classes follow each other.
+
+    Only ``frequent`` items move.
+    """
     entropy = lambda x: float((x * np.log(np.maximum(x, 1))).sum())
     best, kept = -np.inf, None
     for turn in range(TURNS + 1):
-        sides = [
-            pairs.join(classes.withColumnRenamed("item", other), other)
-            .groupBy(F.col(own).alias("item"), (F.col("class") + first).alias("place")).agg(F.sum("n").alias("n"))
-            for own, other, first in (("a", "b", 0), ("b", "a", n_classes))
-        ]
-        around = sides[0].union(sides[1]).groupBy("item").agg(F.collect_list(F.struct("place", "n")).alias("around"))
-        around = cut_lineage(around.join(classes, "item"))
-        table = np.zeros((n_classes, n_classes))
-        following = around.select("class", F.explode("around").alias("x")).where(F.col("x.place") < n_classes)
-        for row in following.groupBy("class", "x.place").agg(F.sum("x.n")).toLocalIterator():
-            table[row[0], row[1]] = row[2]
+        found = map_batches(coded, _following(classes, n), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        table = np.zeros(n * n)
+        table[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+        table = table.reshape(n, n)
         likelihood = entropy(table) - entropy(table.sum(axis=0)) - entropy(table.sum(axis=1))
         if likelihood <= best:
             break
         best, kept = likelihood, (classes, table)
         if turn < TURNS:
-            classes = cut_lineage(map_batches(around, _moved(table, turn), "item long, class int"))
+            moving = frequent & (np.arange(len(classes)) % 2 == turn % 2)
+            places = map_batches(coded, _around(classes, n, moving), "key long, n long").select(
+                F.floor(F.col("key") / (2 * n)).alias("item"), F.struct((F.col("key") % (2 * n)).alias("place"), "n").alias("near")
+            )
+            around = places.groupBy("item").agg(F.collect_list("near").alias("around"))
+            moves = map_batches(around, _moved(table), "item long, class int").toArrow()
+            classes = classes.copy()
+            classes[moves.column("item").to_numpy()] = moves.column("class").to_numpy()
     return kept
 
 
 class Model(NamedTuple):
-    """``steps[a, b]``: log10 probability that class b follows a, less that of b's size; ``vocabulary`` holds classes as items."""
+    """``steps[a, b]``: log10 probability that class b follows a, less that of b's size; ``classes`` are those of all items."""
 
     vocabulary: Vocabulary
-    clustered: np.ndarray
-    endings: np.ndarray
+    classes: np.ndarray
     steps: np.ndarray
 
 
@@ -229,43 +270,23 @@ def _scores(model: Model):
         for batch in batches:
             for part in slices(batch):
                 words = words_of(part.column("text"))
-                counts, classes = model.vocabulary.look_up(words)
-                rare = counts < 0
-                classes = np.where(rare, model.endings[_endings(words)], classes)
-                asked = np.where(rare & may_hold(model.clustered, words.hashes), as_long(words.hashes), 0)
-                every, ends = _with_ends(classes, words.bounds)
-                asked, _ = _with_ends(asked, words.bounds)
-                later = (asked[:-1] != 0) | (asked[1:] != 0)
-                steps = np.where(later, 0.0, model.steps[every[:-1], every[1:]])
-                held = np.where(rare, 0.0, np.log10(np.maximum(counts, 0) + ADDED))
-                sums = [np.concatenate([[0], np.cumsum(x)]) for x in (steps, held, ~rare, later)]
-                firsts = np.concatenate([[0], ends[:-1]])
-                outside = np.concatenate([[0], np.cumsum(rare)])[words.bounds]
-                at = np.flatnonzero(later)
-                open_steps = pa.StructArray.from_arrays(
-                    [pa.array(x) for x in (asked[at], asked[at + 1], every[at], every[at + 1])], ["a", "b", "class_a", "class_b"])
+                at, known = model.vocabulary.find(words.hashes)
+                counts = model.vocabulary.counts[at] if known.any() else np.zeros(len(at))
+                every, ends = _with_ends(model.classes[model.vocabulary.items(words.hashes, _endings(words))], words.bounds)
+                held = np.where(known, np.log10(counts + ADDED), 0.0)
+                steps, held, of_head = (np.concatenate([[0], np.cumsum(x)]) for x in (model.steps[every[:-1], every[1:]], held, known))
+                outside = np.concatenate([[0], np.cumsum(~known)])[words.bounds]
+                firsts, a, b = np.concatenate([[0], ends[:-1]]), words.bounds[:-1], words.bounds[1:]
                 yield pa.record_batch({
-                    "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
-                    "n_tokens": pa.array(np.diff(words.bounds) + 1),
-                    "steps": pa.array(sums[0][ends] - sums[0][firsts]),
-                    "held": pa.array(sums[1][words.bounds[1:]] - sums[1][words.bounds[:-1]]),
-                    "known": pa.array((sums[2][words.bounds[1:]] - sums[2][words.bounds[:-1]]).astype(np.int64)),
-                    "rare": pa.ListArray.from_arrays(pa.array(outside, pa.int32()), pa.array(as_long(words.hashes[rare]))),
-                    "open": pa.ListArray.from_arrays(pa.array(np.append(0, sums[3][ends]), pa.int32()), open_steps),
+                    "doc_id": part.column("doc_id"), "held_out": part.column("held_out"), "n_tokens": pa.array(b - a + 1),
+                    "steps": pa.array(steps[ends] - steps[firsts]), "held": pa.array(held[b] - held[a]),
+                    "known": pa.array((of_head[b] - of_head[a]).astype(np.int64)),
+                    "rare": pa.ListArray.from_arrays(pa.array(outside, pa.int32()), pa.array(as_long(words.hashes[~known]))),
                 })
 
     return run
 
 
-def _steps(steps: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(c).to_numpy() for c in ("class_a", "class_b"))
-            yield pa.record_batch({"row": batch.column("row"), "step": steps[a, b]})
-
-    return run
-
-
 def class_scores(docs: DataFrame, held_out: Column, learned: Column) -> DataFrame:
     """Every document's log10 probability under a model of the ``learned`` documents.
 
@@ -283,78 +304,51 @@ def class_scores(docs: DataFrame, held_out: Column, learned: Column) -> DataFram
     )
     top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
     word, n, ending = (top.column(c).to_numpy() for c in ("word", "n", "ending"))
-    items = np.where(np.arange(len(word)) < TOP_WORDS, 1 + np.arange(len(word)), 1 + TOP_WORDS + ending)
+    first = np.where(np.arange(len(word)) < TOP_WORDS, 1 + np.arange(len(word)), 1 + TOP_WORDS + ending)
     order = np.argsort(word.view(np.uint64))
-    vocabulary = Vocabulary(word.view(np.uint64)[order], n[order], items[order])
+    vocabulary = Vocabulary(word.view(np.uint64)[order], n[order], first[order])
 
     found = map_batches(training, _pair_counts(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(ITEMS * ITEMS)
     pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    pairs = pairs.reshape(ITEMS, ITEMS)
-    seeds = exchange(pairs)
-
-    frequent = counts.where(F.col("n") >= MIN_COUNT)
-    clustered = occupied(frequent, "word")
-    split = min(MAX_SPLIT, max(1, math.isqrt(frequent.count()) // CLASSES))
+    seeds = exchange(pairs.reshape(ITEMS, ITEMS))
+
+    # At most HEAD + CELLS rows, whatever the number of words.
+    held = map_batches(counts.select("word", "ending", "n"), _item_counts(vocabulary), "item long, n long")
+    held = held.groupBy("item").agg(F.sum("n").alias("n"), F.count("*").alias("known")).toArrow()
+    tokens, distinct = np.zeros((2, HEAD + CELLS))
+    for sums, column in ((tokens, "n"), (distinct, "known")):
+        sums[held.column("item").to_numpy()] = held.column(column).to_numpy()
+    split = min(MAX_SPLIT, max(1, math.isqrt(counts.where(F.col("n") >= MIN_COUNT).count()) // CLASSES))
     n_classes = 1 + (CLASSES - 1) * split
-    spark = docs.sparkSession
-    tops = spark.createDataFrame([(int(w), int(seeds[1 + k])) for k, w in enumerate(word[:TOP_WORDS])], "word long, seed int")
-    by_ending = F.element_at(F.array(*map(F.lit, seeds[1 + TOP_WORDS :].tolist())), F.col("ending").cast("int") + 1)
-    parts = F.pmod(F.xxhash64("item"), F.lit(split))
-    items = cut_lineage(
-        map_batches(counts.select("word", "ending", "n"), _counted_items(clustered), "item long, word long, ending long, n long")
-        .groupBy("item").agg(F.min("word").alias("word"), F.min("ending").alias("ending"), F.sum("n").alias("n"), F.count("*").alias("known"))
-        .join(F.broadcast(tops), (F.col("item") == tops["word"]), "left")
-        .select("item", "n", "known", (1 + (F.coalesce("seed", by_ending) - 1) * split + parts).cast("int").alias("class"))
-    )
-    neighbours = map_batches(training, _neighbours(clustered), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    start = items.select("item", "class").union(spark.range(1).select(F.col("id").alias("item"), F.lit(0).alias("class")))
-    classes, following = cluster(cut_lineage(neighbours), start, n_classes)
-    classes = classes.where(F.col("item") != _END)
-
-    n_ends = int(following[:, 0].sum())
-    tokens, known = np.zeros(n_classes), np.zeros(n_classes)
-    for row in items.drop("class").join(classes, "item").groupBy("class").agg(F.sum("n"), F.sum("known")).collect():
-        tokens[row[0]], known[row[0]] = row[1], row[2]
-    train_tokens, n_distinct = tokens.sum() + n_ends, known.sum() + (n_ends > 0)
-    emitted = np.log10(tokens + ADDED * (known + 1))
-    emitted[0] = 0
+    start = np.concatenate([seeds[vocabulary.first], np.ones(HEAD - len(word), np.int64), np.repeat(seeds[1 + TOP_WORDS :], CELLS_PER_ENDING)])
+    start = (1 + (start - 1) * split + mix(np.arange(len(start), dtype=np.uint64)).astype(np.int64) % split).astype(np.int16)
+    classes, following = cluster(cut_lineage(map_batches(training, _coded(vocabulary), "items array<int>")), start, n_classes, tokens >= MIN_COUNT)
+
+    n_ends = int(following[:, _END].sum())
+    train_tokens, n_distinct = tokens.sum() + n_ends, distinct.sum() + (n_ends > 0)
+    emitted = np.log10(np.bincount(classes, tokens, n_classes) + ADDED * (np.bincount(classes, distinct, n_classes) + 1))
+    emitted[_END] = 0
     single = (following.sum(axis=0) + 1) / (following.sum() + n_classes)
     steps = np.log10((following + BACKOFF * single) / (following.sum(axis=1, keepdims=True) + BACKOFF)) - emitted
 
-    endings = 1 + (seeds[1 + TOP_WORDS :] - 1) * split
-    for row in classes.where(F.col("item").between(1, ENDINGS)).collect():
-        endings[row["item"] - 1] = row["class"]
-    head = spark.createDataFrame(top.select(["word", "ending"])).join(classes, F.col("word") == F.col("item"), "left").toArrow()
-    own = head.column("class").to_pandas().to_numpy()
-    own = np.where(np.isnan(own), endings[head.column("ending").to_numpy()], own).astype(np.int64)
-    vocabulary = vocabulary._replace(items=own[np.argsort(head.column("word").to_numpy().view(np.uint64))])
-    model = Model(vocabulary, clustered, endings, steps)
     scored = map_batches(
-        rows.drop("learned"), _scores(model),
-        "doc_id long, held_out boolean, n_tokens long, steps double, held double, known long, rare array<long>, "
-        "open array<struct<a:long,b:long,class_a:long,class_b:long>>",
+        rows.drop("learned"), _scores(Model(vocabulary, classes, steps)),
+        "doc_id long, held_out boolean, n_tokens long, steps double, held double, known long, rare array<long>",
     )
     scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
         .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more"), F.count("n").alias("found"))
     )
-    of = lambda side: classes.select(F.col("item").alias(side), F.col("class").cast("long").alias(f"own_{side}"))
-    later = (
-        scored.select("row", F.explode("open").alias("x")).select("row", "x.*").join(of("a"), "a", "left").join(of("b"), "b", "left")
-        .select("row", F.coalesce("own_a", "class_a").alias("class_a"), F.coalesce("own_b", "class_b").alias("class_b"))
-    )
-    later = map_batches(later, _steps(steps), "row long, step double").groupBy("row").agg(F.sum("step").alias("later"))
-    every_step = F.col("steps") + F.coalesce("later", F.lit(0.0))
     emission = F.col("held") + F.coalesce("more", F.lit(0.0))
     size = float(np.log10(train_tokens + ADDED * (n_distinct + 1)))
     end = float(np.log10(n_ends + ADDED))
-    return scored.drop("rare", "open").join(rare, "row", "left").join(later, "row", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("known") + F.coalesce("found", F.lit(0)) + int(n_ends > 0)).alias("n_known"),
         F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
         (emission + end - F.col("n_tokens") * size).alias("base_score"),
-        (every_step + emission).alias("score"),
-        F.pow(F.lit(10.0), -(every_step + emission) / F.col("n_tokens")).alias("perplexity"),
+        (F.col("steps") + emission).alias("score"),
+        F.pow(F.lit(10.0), -(F.col("steps") + emission) / F.col("n_tokens")).alias("perplexity"),
     )

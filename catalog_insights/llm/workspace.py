@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import pathlib
-import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-import catalog_insights
 
+from catalog_insights.operators.staging import map_batches
 from catalog_insights.session import checkpoint_root
 
+__all__ = ["cut_lineage", "fresh_folder", "map_batches", "shared_root"]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``.
@@ -42,17 +39,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """The path of a new folder for one run's files, below the shared folder."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-_shipped: set[str] = set()
-
-
-def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``df.mapInArrow`` for a function of this package, whose code is sent to the executors once per application."""
-    context = df.sparkSession.sparkContext
-    if context.applicationId not in _shipped:
-        package = pathlib.Path(catalog_insights.__path__[0])
-        archive = f"{tempfile.mkdtemp(prefix='catalog-insights-code-')}/{package.name}"
-        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
-        _shipped.add(context.applicationId)
-    return df.mapInArrow(function, schema)
