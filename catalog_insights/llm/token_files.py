@@ -33,6 +33,8 @@ from catalog_insights.llm.workspace import map_batches
 
 END_ID = 0
 MAX_REMEMBERED = 300_000
+# More text at once repeats more words.
+SLICE_BYTES = 4 << 20
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -49,6 +51,7 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 _OWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _OTHER = sorted(set(range(256)) - set(_OWN))
 _BYTE_CHARACTERS = [chr(b if b in _OWN else 256 + _OTHER.index(b)) for b in range(256)]
+_MARKS = tuple(".,;:!?")
 _encoders: dict[int, Encoder] = {}
 
 
@@ -80,7 +83,7 @@ class Encoder:
         self.model = self.tokenizer.model
         self.shortcuts = divides_as_gpt2(tokenizer)
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
-        self.after_space: dict[str, bytes] = {}
+        self.after_space: dict[str, bytes] = {"": b""}
         self.of_piece: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
@@ -99,14 +102,29 @@ class Encoder:
                 return b"".join(map(self._piece, _PIECES.findall(text)))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of words behind a space; most are one piece, or one with a mark at its end."""
+        seen, tokenize, space = self.after_space, self.model.tokenize, _BYTE_CHARACTERS[ord(" ")]
+        plain = self.shortcuts and not self.special.search(" ".join(words))
+        for word in words:
+            core, mark = (word[:-1], word[-1]) if word[-1:] in _MARKS else (word, "")
+            if not (plain and core.isalpha()):
+                seen[word] = self._ids(f" {word}")
+                continue
+            ids = seen.get(core)
+            if ids is None:
+                text = core if core.isascii() else "".join([_BYTE_CHARACTERS[b] for b in core.encode()])
+                ids = seen[core] = array("i", [t.id for t in tokenize(space + text)]).tobytes()
+            if mark:
+                seen[word] = ids + self._piece(mark)
+
     def _joined(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that have a visible character behind every space, in a row, and each text's number of ids."""
         words = pc.split_pattern(texts, " ")
         firsts, distinct = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py(), words.flatten().dictionary_encode()
         leading = words.flatten().take(pa.array(firsts)).dictionary_encode()
         seen, later = self.after_space, distinct.dictionary.to_pylist()
-        for word in set(later).difference(seen):
-            seen[word] = self._ids(f" {word}")
+        self._learn([w for w in later if w not in seen])
         held = [seen[w] for w in later] + [self._ids(w) for w in leading.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, held), np.int64, len(held)) // 4
         which = distinct.indices.to_numpy().copy()
@@ -121,6 +139,7 @@ class Encoder:
         for remembered in (self.after_space, self.of_piece):
             if len(remembered) > MAX_REMEMBERED:
                 remembered.clear()
+                remembered[""] = b""
         listed = texts.to_pylist()
         apart = np.array([not self.shortcuts or bool(_BLANK_AFTER_SPACE.search(t)) for t in listed], bool)
         found, sizes = self._joined(texts.filter(pa.array(~apart)))
@@ -145,7 +164,7 @@ def _encoded(tokenizer: str):
             _encoders[key] = Encoder(tokenizer)
         before = 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 ids, ends = _encoders[key].encode(part.column("text"))
                 ends = np.concatenate([[0], ends])
                 yield pa.record_batch({

@@ -56,13 +56,13 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """``batch`` in pieces of about ``SLICE_BYTES`` of text, so that memory does not depend on the batch size."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in pieces of about ``size`` bytes of text, so that memory does not depend on the batch size."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < batch.num_rows:
         before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
         yield batch.slice(first, last - first)
         first = last
 
