@@ -44,6 +44,7 @@ HEAD = 1 << 18
 CELLS_PER_ENDING = 2048
 CELLS = ENDINGS * CELLS_PER_ENDING
 MAX_TOKENS = 1 << 21
+BLOCK_ITEMS = 4096
 ADDED = 0.1
 BACKOFF = 5.0
 _END = 0
@@ -196,35 +197,52 @@ def _following(classes: np.ndarray, n: int):
 
 
 def _around(classes: np.ndarray, n: int, moving: np.ndarray):
-    """How often each class stands behind (from 0) and before (from ``n``) the ``moving`` items."""
+    """How often each class stands behind (from 0) and before (from ``n``) the ``moving`` items.
+
+    Counts of ``BLOCK_ITEMS`` items in a row travel as one compressed row: the steps from key to key, then the counts.
+    """
+    width = BLOCK_ITEMS * 2 * n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for items, own in _class_rows(batches, classes):
             at = np.flatnonzero((items >= 0) & moving[items])
             keys = items[at].astype(np.int64) * 2 * n
-            places, counts = np.unique(np.concatenate([keys + own[at + 1], keys + n + own[at - 1]]), return_counts=True)
-            yield pa.record_batch({"key": places, "n": pa.array(counts, pa.int64())})
+            keys, counts = np.unique(np.concatenate([keys + own[at + 1], keys + n + own[at - 1]]), return_counts=True)
+            blocks, firsts = np.unique(keys // width, return_index=True)
+            packed = []
+            for block, first, last in zip(blocks, firsts, [*firsts[1:], len(keys)], strict=True):
+                steps = np.diff(keys[first:last], prepend=block * width)
+                packed.append(pa.compress(np.concatenate([steps, counts[first:last]]).astype(np.uint32).tobytes(), "zstd", asbytes=True))
+            sizes = np.diff(np.append(firsts, len(keys)))
+            yield pa.record_batch({"block": pa.array(blocks), "size": pa.array(sizes, pa.int64()), "counts": pa.array(packed, pa.binary())})
 
     return run
 
 
 def _moved(table: np.ndarray):
-    """The likeliest class for every item, given the classes around it."""
+    """The likeliest class for every item, given the classes around it; rows come by block."""
     n = len(table)
     smooth = table + ADDED
     fit = np.hstack([np.log(smooth / smooth.sum(axis=1, keepdims=True)), np.log(smooth / smooth.sum(axis=0)).T])
 
+    def likeliest(block: int, counts: np.ndarray) -> pa.RecordBatch:
+        found = np.flatnonzero(counts.any(axis=1))
+        gain = counts[found] @ fit.T
+        gain[:, _END] = -np.inf
+        return pa.record_batch({"item": pa.array(block * BLOCK_ITEMS + found), "class": gain.argmax(axis=1).astype(np.int32)})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, None
         for batch in batches:
-            for first in range(0, batch.num_rows, 2000):
-                part = batch.slice(first, 2000)
-                around = part.column("around")
-                rows = np.repeat(np.arange(len(part)), np.diff(around.offsets.to_numpy()))
-                near = around.flatten()
-                counts = np.bincount(rows * 2 * n + near.field("place").to_numpy(), near.field("n").to_numpy(), part.num_rows * 2 * n)
-                gain = counts.reshape(-1, 2 * n) @ fit.T
-                gain[:, _END] = -np.inf
-                yield pa.record_batch({"item": part.column("item"), "class": gain.argmax(axis=1).astype(np.int32)})
+            for block, size, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if block != current:
+                    if current is not None:
+                        yield likeliest(current, counts)
+                    current, counts = block, np.zeros((BLOCK_ITEMS, 2 * n), np.float32)
+                steps, more = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint32).reshape(2, -1)
+                counts.ravel()[np.cumsum(steps, dtype=np.int64)] += more
+        if current is not None:
+            yield likeliest(current, counts)
 
     return run
 
@@ -247,11 +265,8 @@ def cluster(coded: DataFrame, classes: np.ndarray, n: int, frequent: np.ndarray)
         best, kept = likelihood, (classes, table)
         if turn < TURNS:
             moving = frequent & (np.arange(len(classes)) % 2 == turn % 2)
-            places = map_batches(coded, _around(classes, n, moving), "key long, n long").select(
-                F.floor(F.col("key") / (2 * n)).alias("item"), F.struct((F.col("key") % (2 * n)).alias("place"), "n").alias("near")
-            )
-            around = places.groupBy("item").agg(F.collect_list("near").alias("around"))
-            moves = map_batches(around, _moved(table), "item long, class int").toArrow()
+            around = map_batches(coded, _around(classes, n, moving), "block long, size long, counts binary")
+            moves = map_batches(around.repartition("block").sortWithinPartitions("block"), _moved(table), "item long, class int").toArrow()
             classes = classes.copy()
             classes[moves.column("item").to_numpy()] = moves.column("class").to_numpy()
     return kept
