@@ -2,6 +2,7 @@
 
     python -m catalog_insights list
     python -m catalog_insights run JOB --tables DIR --out PATH [--format parquet|json|csv]
+    python -m catalog_insights run word_synonyms --tables DIR --out PATH --words WORD ...
     python -m catalog_insights quality-report --tables DIR --out PATH
     python -m catalog_insights reviewer-summary --tables DIR --out PATH
     python -m catalog_insights feature-reports --tables DIR --out DIR
@@ -9,7 +10,7 @@
     python -m catalog_insights ingest-reviews --csv DIR --out TABLE --quarantine DIR
     python -m catalog_insights ingest-products --csv DIR --out TABLE --quarantine DIR
 
-``run`` evaluates any job taking (spark, tables_dir) and writes its rows.  When
+``run`` evaluates any job that needs only a session and a tables folder, and writes its rows.  When
 launched with spark-submit the cluster's session settings apply; otherwise a
 local session with the recommended settings is started.
 """
@@ -30,14 +31,15 @@ JOB_MODULES = (reviews, products, quality, text, encoding, models)
 
 
 def available_jobs() -> dict:
-    """Every public function of the job modules whose parameters are (spark, tables_dir)."""
+    """Every public function of the job modules that needs nothing but (spark, tables_dir) and returns rows."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            returns = fn.__annotations__.get("return")
-            if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"] and returns in ("DataFrame", DataFrame):
+            returns, parameters = fn.__annotations__.get("return"), inspect.signature(fn).parameters
+            needed = [n for n, p in parameters.items() if p.default is p.empty]
+            if needed == ["spark", "tables_dir"] and returns in ("DataFrame", DataFrame) and "fitted" not in parameters:
                 found[name] = fn
     return dict(sorted(found.items()))
 
@@ -61,6 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True)
     run.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+    run.add_argument("--words", nargs="+", help="query words of word_synonyms")
     run.add_argument("--overwrite", action="store_true", help="replace an existing output")
     for command in ("quality-report", "reviewer-summary", "feature-reports", "model-results"):
         p = sub.add_parser(command)
@@ -81,7 +84,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         if args.job not in registry:
             parser.error(f"unknown job {args.job!r}; see 'list'")
-        df = registry[args.job](spark, args.tables)
+        job = registry[args.job]
+        if args.words and "words" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no --words")
+        df = job(spark, args.tables, **({"words": tuple(args.words)} if args.words else {}))
         mode = "overwrite" if args.overwrite else "errorifexists"
         df.write.mode(mode).format(args.format).option("header", "true").save(args.out)
     elif args.command == "quality-report":

@@ -72,3 +72,20 @@ def most_helpful_reviews(reviews: DataFrame, products: DataFrame, top: int = TOP
     order = [F.desc("helpful_votes"), F.asc("total_votes"), *(F.asc_nulls_first(c) for c in ("reviewerID", "overall", "summary", "reviewText"))]
     ranked = parsed.withColumn("rank", F.row_number().over(Window.partitionBy("asin").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(products.select("asin"), "asin", "left_semi").select("asin", "rank", *shown)
+
+
+def copied_reviews(reviews: DataFrame) -> DataFrame:
+    """Texts that at least two reviewers posted as their own, a sign of bought or automated reviews.
+
+    Texts are compared in lower case with single blanks; those of unknown reviewers and empty ones are left out.
+    ``reviewers``, ``products`` and ``reviews`` are distinct numbers, ``mean_rating`` is over present ratings.
+    Tasks add up equal texts before the shuffle, so a text that was posted very often costs no more.
+    """
+    text = F.trim(F.regexp_replace(F.lower("reviewText"), "[ \\t\\n\\r]+", " "))
+    rows = reviews.where("reviewerID is not null").distinct().select("reviewerID", "asin", R.present_rating("overall").alias("rating"), text.alias("text"))
+    rows = rows.where("text != ''")
+    return (
+        rows.groupBy("text")
+        .agg(F.count_distinct("reviewerID").alias("reviewers"), F.count_distinct("asin").alias("products"), F.count("*").alias("reviews"), F.avg("rating").alias("mean_rating"))
+        .where("reviewers > 1")
+    )

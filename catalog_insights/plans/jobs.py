@@ -7,7 +7,6 @@ so writing and returning do not compute them twice.
 
 from __future__ import annotations
 
-import logging
 import time
 from dataclasses import dataclass
 
@@ -32,6 +31,14 @@ def _computed(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
+def _save_elapsed(spark: SparkSession, start: float, output: str) -> float:
+    """The seconds since ``start``, also saved as the record ``elapsed`` beside ``output``."""
+    elapsed = time.monotonic() - start
+    folder, _, name = output.rstrip("/").rpartition("/")
+    sinks.save_record(spark.createDataFrame([(elapsed,)], "elapsed_seconds double"), folder or ".", f"{name}_elapsed")
+    return elapsed
+
+
 def reviewer_summary_from_csv(spark: SparkSession, reviews_csv: str, output_json: str) -> JobResult:
     """Read review exports with declared types, profile reviewers, write the JSON summary."""
     start = time.monotonic()
@@ -56,7 +63,7 @@ def quality_report_from_csv(
     review_rows, product_rows = tables.reviews(spark, staged), tables.products(spark, staged)
     report = _computed(quality.quality_report(review_rows, product_rows))
     sinks.write_json_document(sinks.quality_document(report), "doc", output_json)
-    return JobResult(report, output_json, time.monotonic() - start)
+    return JobResult(report, output_json, _save_elapsed(spark, start, output_json))
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str, output_json: str) -> JobResult:
@@ -66,7 +73,7 @@ def quality_report_job(spark: SparkSession, tables_dir: str, output_json: str) -
         quality.quality_report(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir))
     )
     sinks.write_json_document(sinks.quality_document(report), "doc", output_json)
-    return JobResult(report, output_json, time.monotonic() - start)
+    return JobResult(report, output_json, _save_elapsed(spark, start, output_json))
 
 
 def reviewer_summary_job(spark: SparkSession, tables_dir: str, output_json: str) -> JobResult:
@@ -179,10 +186,8 @@ def saved_reviewer_summary(spark: SparkSession, tables_dir: str, output_json: st
 
 
 def saved_quality_report(spark: SparkSession, tables_dir: str, output_json: str | None = None) -> DataFrame:
-    """The quality report, written as one JSON document; its elapsed seconds are logged."""
-    done = quality_report_job(spark, tables_dir, output_json or fresh_folder(spark, "quality-report"))
-    logging.getLogger(__name__).info("quality report written to %s in %.1f s", done.output, done.elapsed_seconds)
-    return done.result
+    """The quality report, written as one JSON document, with its elapsed seconds beside it."""
+    return quality_report_job(spark, tables_dir, output_json or fresh_folder(spark, "quality-report")).result
 
 
 def saved_rating_model(spark: SparkSession, tables_dir: str, results_root: str | None = None) -> DataFrame:
@@ -250,3 +255,10 @@ def similar_titles(spark: SparkSession, tables_dir: str, output: str | None = No
 
     found = search(text.title_embeddings(spark, tables_dir))
     return spark.read.parquet(sinks.write_table(found, output or fresh_folder(spark, "similar-titles")))
+
+
+def saved_category_encoding(spark: SparkSession, tables_dir: str, results_root: str | None = None) -> DataFrame:
+    """Encodes the categories of all products; the mean vectors are saved as a result record."""
+    from catalog_insights.plans import encoding
+
+    return _saved(spark, encoding.category_encoding(spark, tables_dir), "category_encoding", results_root)

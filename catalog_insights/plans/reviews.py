@@ -94,3 +94,8 @@ def also_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.also_reviewed_products(
         tables.reviews(spark, tables_dir, ["reviewerID", "asin"]), tables.products(spark, tables_dir, ["asin"])
     )
+
+
+def copied_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review texts that several reviewers posted as their own."""
+    return review_rows.copied_reviews(tables.reviews(spark, tables_dir))

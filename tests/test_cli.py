@@ -29,3 +29,14 @@ def test_report_commands(spark, sf001_dir, scratch_dir):
     assert main(["reviewer-summary", "--tables", sf001_dir, "--out", os.path.join(scratch_dir, "summary")]) == 0
     lines = spark.read.text(os.path.join(scratch_dir, "summary")).collect()
     assert len(lines) == 1 and '"avg_ratings"' in lines[0][0]
+
+
+def test_synonyms_of_given_words(spark, sf001_dir, scratch_dir):
+    out = os.path.join(scratch_dir, "synonyms")
+    assert main(["run", "word_synonyms", "--tables", sf001_dir, "--out", out, "--words", "with", "nosuchword"]) == 0
+    assert {r["query_word"] for r in spark.read.parquet(out).collect()} <= {"with"}
+
+
+def test_quality_report_saves_its_elapsed_seconds(spark, sf001_dir, scratch_dir):
+    assert main(["quality-report", "--tables", sf001_dir, "--out", f"{scratch_dir}/report"]) == 0
+    assert spark.read.json(f"{scratch_dir}/report_elapsed").first()["elapsed_seconds"] > 0
