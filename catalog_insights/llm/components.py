@@ -6,6 +6,9 @@ listing all pairs of a large group: every node is compared with one leading node
 of its tokens, and what did not join then with another one, as long as a turn still
 joins a tenth of what the first one did; after that all pairs from different groups are compared.
 No link is lost, since two nodes of one group are connected already.
+
+Nodes that share a passage share all of its tokens.  ``merged_tokens`` makes one token of those
+that the same nodes hold, so that two nodes meet once for a passage, however long it is.
 """
 
 from __future__ import annotations
@@ -56,6 +59,25 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return cut_lineage(edges.select(F.explode(F.array(star, own)).alias("s")).select("s.*").distinct())
 
 
+def merged_tokens(tokens: DataFrame) -> DataFrame:
+    """``node, token, times, weight`` from distinct ``node, token`` rows, without tokens of a single node.
+
+    Tokens of exactly the same nodes become one, and ``times`` tells how many they were.  ``weight``
+    is the number of holders of all of a node's tokens.  Should two sets of nodes ever get the same hash, their
+    nodes only meet needlessly.
+    """
+    token = Window.partitionBy("token")
+    return (
+        tokens.withColumn("holders", F.count("*").over(token))
+        .where("holders > 1")
+        .select("node", "holders", F.xxhash64("holders", F.bit_xor(F.xxhash64("node")).over(token)).alias("token"))
+        .repartition("node")
+        .groupBy("node", "token")
+        .agg(F.count("*").alias("times"), F.sum("holders").alias("holders"))
+        .select("node", "token", "times", F.sum("holders").over(Window.partitionBy("node")).alias("weight"))
+    )
+
+
 def _with_leader(postings: DataFrame, needed: Callable[[Column, Column], Column], turn: int) -> DataFrame:
     """For each group the pair ``a, b`` that shares most, of a node in it and a leading node in the group ``top``.
 
@@ -64,17 +86,17 @@ def _with_leader(postings: DataFrame, needed: Callable[[Column, Column], Column]
     """
     drawn = F.xxhash64("item.node", F.lit(turn))
     rank = F.struct((drawn % 4 == 0) | F.lit(turn == 0), "weight", drawn)
-    lead = F.max(F.struct(rank.alias("rank"), "item", "group")).over(Window.partitionBy("token"))
+    lead = F.max(F.struct(rank.alias("rank"), "item", "group", "times")).over(Window.partitionBy("token"))
     return (
         postings.withColumn("lead", lead)
         .where("group != lead.group")
         .select(
             "group", F.col("item.node").alias("a"), F.col("lead.item.node").alias("b"), F.col("lead.group").alias("top"),
-            needed(F.col("item"), F.col("lead.item")).alias("needed"),
+            needed(F.col("item"), F.col("lead.item")).alias("needed"), F.greatest("times", "lead.times").alias("times"),
         )
         .where("needed is not null")
         .groupBy("group", "a", "b", "top", "needed")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("times").alias("shared"))
         .where("shared >= needed")
         .groupBy("group")
         .agg(F.max(F.struct("shared", "a", "b", "top")).alias("best"))
@@ -94,12 +116,12 @@ def _still_apart(postings: DataFrame, joined: DataFrame) -> DataFrame:
     token = Window.partitionBy("token")
     return (
         postings.join(moves, "group", "left")
-        .select("token", "item", "weight", F.coalesce("top", "group").alias("group"))
+        .select("token", "item", "times", "weight", F.coalesce("top", "group").alias("group"))
         .withColumn("held", held)
         .withColumn("most", F.max(F.struct("held", "group")).over(token))
         .withColumn("holders", F.count("*").over(token))
         .where("holders > most.held")
-        .select("token", "item", "weight", "group", (F.col("group") == F.col("most.group")).alias("largest"))
+        .select("token", "item", "times", "weight", "group", (F.col("group") == F.col("most.group")).alias("largest"))
     )
 
 
@@ -110,17 +132,18 @@ def _candidates(postings: DataFrame, needed: Callable[[Column, Column], Column])
     more than its size times the number of the others.  Pairs that cannot be links are left out by the join's own
     condition and never become rows.
     """
-    rows = postings.select("token", "group", "item", "largest")
+    rows = postings.select("token", "group", "item", "times", "largest")
     x, y = rows.where("not largest").alias("x"), rows.alias("y")
     once = F.col("y.largest") | (F.col("x.item.node") < F.col("y.item.node"))
     least = needed(F.col("x.item"), F.col("y.item"))
     met = (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & once & least.isNotNull()
     ends = F.col("x.item.node"), F.col("y.item.node")
+    times = F.greatest("x.times", "y.times").alias("times")
     return (
         x.join(y, met)
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), least.alias("needed"))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), least.alias("needed"), times)
         .groupBy("a", "b", "needed")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("times").alias("shared"))
         .where("shared >= needed")
         .select("a", "b")
     )
@@ -133,8 +156,7 @@ def similarity_groups(
 ) -> DataFrame:
     """``node, group`` for the nodes that verified links connect; nodes without links may be missing.
 
-    ``postings`` has ``token`` and ``item``, a struct whose first field is ``node``; each pair of
-    them once, and only tokens of several nodes.  Nodes of more ``weight`` are compared with others first; those
+    ``postings`` has ``token, times, weight`` from ``merged_tokens`` and ``item``, a struct whose first field is ``node``.  Nodes of more ``weight`` are compared with others first; those
     in the middle of a group should have more.  ``needed(item_1, item_2)`` is the number of tokens that two
     items share if they are linked, and NULL if they cannot be; it is the same in either order.  ``verify`` gets
     candidate pairs ``a, b`` of nodes and returns those that are links.

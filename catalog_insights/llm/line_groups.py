@@ -60,10 +60,10 @@ def _tokens() -> Column:
 
 
 def _postings(distinct: DataFrame) -> DataFrame:
-    """``token, item, weight`` for the sampled pieces that several lines have."""
+    """``token, item, times, weight`` for the sampled pieces that several lines have."""
     tokens = distinct.select("node", F.length("line").alias("size"), F.explode(_tokens()).alias("token"))
     holders = F.expr("count(*) over (partition by token)")
-    return tokens.withColumn("holders", holders).where("holders > 1").select("token", F.struct("node", "size").alias("item"), F.lit(0).alias("weight"))
+    return tokens.withColumn("holders", holders).where("holders > 1").select("token", F.struct("node", "size").alias("item"), F.lit(1).alias("times"), F.lit(0).alias("weight"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

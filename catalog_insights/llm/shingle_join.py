@@ -31,11 +31,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_insights.llm.cells import may_hold, occupied
-from catalog_insights.llm.components import similarity_groups
+from catalog_insights.llm.components import merged_tokens, similarity_groups
 from catalog_insights.llm.words import Words, as_long, slices, windows, words_of
 from catalog_insights.llm.workspace import cut_lineage, map_batches
 
@@ -184,17 +184,12 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     )
     classes = cut_lineage(rows.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("need").alias("need"), F.max("sketch").alias("sketch")))
-    shared = (
-        described.select(F.col("set_key").alias("node"), F.explode("prefix").alias("token"))
-        .withColumn("holders", F.count("*").over(Window.partitionBy("token")))
-        .where("holders > 1")
-    )
+    shared = merged_tokens(described.select(F.col("set_key").alias("node"), F.explode(F.array_distinct("prefix")).alias("token")))
     bits = [F.col("sketch")[i].alias(f"bits_{i}") for i in range(SKETCH_BITS // 64)]
     item = F.struct(F.col("set_key").alias("node"), "size", "need", *bits).alias("item")
     items = classes.select(F.col("set_key").alias("node"), item)
-    # A text that others were made from has few shingles of its own, so others hold most of its prefix.
-    weight = F.sum("holders").over(Window.partitionBy("node")).alias("weight")
-    postings = cut_lineage(shared.join(items, "node").select("token", "item", weight))
+    # A text that others were made from has few shingles of its own, so others hold most of its prefix and it weighs most.
+    postings = cut_lineage(shared.join(items, "node").select("token", "item", "times", "weight"))
 
     def needed(a: Column, b: Column) -> Column:
         """How many tokens the prefixes of two similar sets share; NULL where sizes or sketches rule a link out.
