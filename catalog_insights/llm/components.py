@@ -121,7 +121,7 @@ def _still_apart(postings: DataFrame, joined: DataFrame) -> DataFrame:
         .withColumn("most", F.max(F.struct("held", "group")).over(token))
         .withColumn("holders", F.count("*").over(token))
         .where("holders > most.held")
-        .select("token", "item", "times", "weight", "group", (F.col("group") == F.col("most.group")).alias("largest"))
+        .select("token", "item", "times", "weight", "group", "holders", (F.col("group") == F.col("most.group")).alias("largest"))
     )
 
 
@@ -129,22 +129,26 @@ def _candidates(postings: DataFrame, needed: Callable[[Column, Column], Column])
     """The pairs ``a, b`` of nodes from different groups that share as many tokens as they need (``_still_apart`` gives ``postings``).
 
     Per token, only nodes outside its largest group look for partners, so a large group costs no
-    more than its size times the number of the others.  Pairs that cannot be links are left out by the join's own
+    more than its size times the number of the others.  With a node's tokens in one order, rarest first, the first one
+    that a pair shares has the other needed ones behind it, so a node's last tokens, which most others have too, bring
+    no pairs.  Pairs that cannot be links are left out by the join's own
     condition and never become rows.
     """
-    rows = postings.select("token", "group", "item", "times", "largest")
+    last_first = Window.partitionBy("item.node").orderBy(F.desc("holders"), F.desc("token")).rowsBetween(Window.unboundedPreceding, 0)
+    rows = postings.select("token", "group", "item", "times", "largest", F.sum("times").over(last_first).alias("left"))
     x, y = rows.where("not largest").alias("x"), rows.alias("y")
     once = F.col("y.largest") | (F.col("x.item.node") < F.col("y.item.node"))
     least = needed(F.col("x.item"), F.col("y.item"))
-    met = (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & once & least.isNotNull()
+    met = (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & once
+    left = F.least("x.left", "y.left")
     ends = F.col("x.item.node"), F.col("y.item.node")
     times = F.greatest("x.times", "y.times").alias("times")
     return (
-        x.join(y, met)
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), least.alias("needed"), times)
+        x.join(y, met & (left >= least))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), least.alias("needed"), times, left.alias("left"))
         .groupBy("a", "b", "needed")
-        .agg(F.sum("times").alias("shared"))
-        .where("shared >= needed")
+        .agg((F.sum("times") + F.min(F.col("left") - F.col("times"))).alias("most"))
+        .where("most >= needed")
         .select("a", "b")
     )
 
