@@ -1,15 +1,16 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words.  A document is first taken as many
-whole times as its source's target allows for all of its documents; the rest is
-filled by a random sample of fixed size.  For that, documents are ranked by their
+Every source gets a target number of words.  Each document is expected a number of times
+that grows with its preference, so that its source meets the target.  It is first taken as many
+whole times; the fraction left is its chance to be in a random sample of fixed size.  For
+that, documents are ranked by their
 random odds divided by the odds of their inclusion (Rosén, "On sampling with
 probability proportional to size") and taken in this order while they fit the target.
 A few more documents, of about the size of the gap that is left, then close it.
 
 A source may hold a third of all documents, so no task sorts one: words are first
 summed in ``BINS`` bins of the rank, and only the bin in which the target is met is
-ordered.  What comes out is one row per source, with the ranks taken.  Every
+ordered.  What comes out is one row per source and preference, with the ranks taken.  Every
 document can be decided from that where it is read.
 """
 
@@ -24,6 +25,8 @@ MAX_COPIES = 3
 BINS = 4096
 CLOSING = 3
 SEED = 29
+STEPS = 8
+BROADCAST_ROWS = 100_000
 
 
 def n_words(text: Column | str) -> Column:
@@ -64,30 +67,62 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame
     )
 
 
-def _rank(inclusion: Column, preference: Column) -> Column:
+def _preference(given: Column | None) -> Column:
+    """``given``, or the number of binary digits of the size, which prefers longer documents a little.
+
+    Rounded to ``STEPS`` values between powers of two, so that a source has few of them; 1 where it is NULL or not positive.
+    """
+    chosen = F.length(F.bin(n_words("text"))) if given is None else given
+    return F.coalesce(F.pow(F.lit(2.0), F.round(F.log2(chosen.cast("double")) * STEPS) / STEPS), F.lit(1.0))
+
+
+def _rank() -> Column:
     """Random odds divided by inclusion odds, mapped from (0, infinity) to (0, 1)."""
-    odds = F.col("chance") / (1 - F.col("chance")) * (1 - inclusion) / (inclusion * preference)
+    inclusion = F.greatest("inclusion", F.lit(1e-300))
+    odds = F.col("chance") / (1 - F.col("chance")) * (1 - inclusion) / inclusion
     return odds / (1 + odds)
 
 
-def plan(docs: DataFrame, preference: Column | None = None) -> DataFrame:
-    """One row per source: ``source, source_size, target, whole, inclusion, last_rank, closing``.
+def _join_small(rows: DataFrame, small: DataFrame, on: Column, how: str = "inner") -> DataFrame:
+    """A join that sends ``small`` to every task if it has at most ``BROADCAST_ROWS`` rows, so that no source is one task's."""
+    return rows.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on, how)
+
+
+def expected_copies(sized: DataFrame) -> DataFrame:
+    """``source, preference, source_size, target, whole, inclusion`` from ``source, size, preference`` rows.
 
-    ``preference`` (positive, from columns of ``docs``) multiplies a document's odds to be sampled.
+    Documents are expected in proportion to their preference, at most ``MAX_COPIES`` times.  What
+    the most preferred ones cannot take goes to the others of their source.
     """
-    preferred = F.lit(1.0) if preference is None else preference
-    sized = cut_lineage(docs.select("source", n_words("text").alias("size"), _chance().alias("chance"), preferred.alias("preference")))
-    goals = (
-        targets(sized)
-        .withColumn("whole", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))).cast("int"))
-        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-        .withColumn("inclusion", F.coalesce(F.try_divide("rest", "source_size"), F.lit(0.0)))
+    goals = targets(sized).withColumnRenamed("source", "of")
+    alike = sized.groupBy("source", "preference").agg(F.sum("size").alias("words"))
+    source = Window.partitionBy("source")
+    preferred = source.orderBy(F.desc("preference"))
+    full = F.coalesce(F.sum("words").over(preferred.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum(F.col("words") * F.col("preference")).over(preferred.rowsBetween(0, Window.unboundedFollowing))
+    possible = F.col("level") * F.col("preference") <= MAX_COPIES
+    most = F.when(F.col("source_size") > 0, float(MAX_COPIES)).otherwise(0.0)
+    return (
+        alike.join(goals, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("level", F.try_divide(F.col("target") - MAX_COPIES * full, others))
+        .withColumn("level", F.max(F.when(possible, F.col("level"))).over(source))
+        .withColumn("expected", F.least(most, F.coalesce(F.col("level") * F.col("preference"), most)))
+        .withColumn("whole", F.floor("expected").cast("int"))
+        .select(
+            "source", "preference", "source_size", "target", "whole", (F.col("expected") - F.col("whole")).alias("inclusion"),
+            (F.col("target") - F.sum(F.col("whole") * F.col("words")).over(source)).alias("rest"),
+        )
     )
-    goals = cut_lineage(goals)
-    partial = goals.where("inclusion > 0").select(F.col("source").alias("of"), "inclusion", "rest")
+
+
+def plan(docs: DataFrame, preference: Column | None = None) -> DataFrame:
+    """One row per source and preference: ``source, preference, source_size, target, whole, inclusion, last_rank, closing``."""
+    sized = cut_lineage(docs.select("source", n_words("text").alias("size"), _chance().alias("chance"), _preference(preference).alias("preference")))
+    goals = cut_lineage(expected_copies(sized))
+    partial = goals.where("inclusion > 0").select(F.col("source").alias("of"), F.col("preference").alias("liked"), "inclusion", "rest")
     ranked = (
-        sized.join(partial, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("rank", _rank(F.col("inclusion"), F.col("preference")))
+        _join_small(sized, partial, F.col("source").eqNullSafe(F.col("of")) & (F.col("preference") == F.col("liked")))
+        .withColumn("rank", _rank())
         .withColumn("bin", F.floor(F.col("rank") * BINS))
         .select("source", "rest", "size", "rank", "bin")
     )
@@ -111,11 +146,14 @@ def plan(docs: DataFrame, preference: Column | None = None) -> DataFrame:
         .select("of", F.col("taken.words"), F.col("taken.rank").alias("last_rank"))
     )
     last = cut_lineage(last)
-    ranks = last.join(partial.withColumnRenamed("of", "source"), F.col("of").eqNullSafe(F.col("source"))).select("of", "last_rank", (F.col("rest") - F.col("words")).alias("gap"), F.expr("array(-1d)").alias("closing"))
+    rests = partial.select(F.col("of").alias("source"), "rest").distinct()
+    ranks = last.join(rests, F.col("of").eqNullSafe(F.col("source"))).select(
+        "of", "last_rank", (F.col("rest") - F.col("words")).alias("gap"), F.expr("array(-1d)").alias("closing")
+    )
     for _ in range(CLOSING):
         off = F.abs(F.col("size") - F.col("gap"))
         fitting = (
-            ranked.join(ranks, F.col("source").eqNullSafe(F.col("of")))
+            _join_small(ranked, ranks, F.col("source").eqNullSafe(F.col("of")))
             .where((F.col("rank") > F.col("last_rank")) & (off < F.col("gap")) & ~F.array_contains("closing", F.col("rank")))
             .groupBy("source").agg(F.min_by(F.struct("rank", "size"), F.struct(off, "rank")).alias("next"))
         )
@@ -126,7 +164,7 @@ def plan(docs: DataFrame, preference: Column | None = None) -> DataFrame:
             )
         )
     return goals.join(ranks, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "source", "source_size", "target", "whole", "inclusion",
+        "source", "preference", "source_size", "target", "whole", "inclusion",
         F.when(F.col("inclusion") > 0, F.coalesce("last_rank", F.lit(1.0))).otherwise(-1.0).alias("last_rank"),
         F.coalesce("closing", F.expr("array(-1d)")).alias("closing"),
     )
@@ -136,17 +174,17 @@ def copies(docs: DataFrame, preference: Column | None = None) -> DataFrame:
     """``doc, copies, size, source_size, target`` for every row of ``docs``, which needs ``doc_id, text, source``.
 
     ``doc`` holds the row itself.  ``copies`` is how often the mix takes the document, at most
-    ``MAX_COPIES`` times.  A source misses its target by less than the size of one document.  Documents
-    without words count nothing; rows equal in id and text are taken alike.
+    ``MAX_COPIES`` times, and on average in proportion to ``preference``, a positive number from columns of ``docs``
+    (see ``_preference`` for the default).  A source misses its target by less than the size of one document.
+    Documents without words count nothing; rows equal in id and text are taken alike.
     """
-    preferred = F.lit(1.0) if preference is None else preference
-    goals = cut_lineage(plan(docs, preference)).withColumnRenamed("source", "of")
+    goals = cut_lineage(plan(docs, preference)).withColumnsRenamed({"source": "of", "preference": "liked"})
     rows = docs.select(
-        F.struct("*").alias("doc"), "source", n_words("text").alias("size"), _chance().alias("chance"), preferred.alias("preference")
+        F.struct("*").alias("doc"), "source", n_words("text").alias("size"), _chance().alias("chance"), _preference(preference).alias("preference")
     )
-    rank = _rank(F.greatest("inclusion", F.lit(1e-300)), F.col("preference"))
+    rank = _rank()
     sampled = (F.col("inclusion") > 0) & ((rank <= F.col("last_rank")) | F.array_contains("closing", rank))
-    return rows.join(goals, F.col("source").eqNullSafe(F.col("of"))).select(
+    return _join_small(rows, goals, F.col("source").eqNullSafe(F.col("of")) & (F.col("preference") == F.col("liked"))).select(
         "doc", (F.col("whole") + sampled.cast("int")).alias("copies"), "size", "source_size", "target"
     )
 
