@@ -52,6 +52,19 @@ def test_recommendations_equal_a_ranking_of_all_products(spark, tastes, block):
         assert not {(reviewer, a) for a, _ in found[reviewer]} & known
 
 
+def test_long_factors_of_others_keep_no_reviewer_searching(spark, monkeypatch):
+    factors = lambda x: [x] + [0.0] * (recommender.FACTORS - 1)
+    products = [(f"p{i:03}", 2.0 - i / 100, factors(0.5 if i % 2 else -0.5)) for i in range(200)]
+    reviewers = [(f"r{i}", 0.0, factors(0.01)) for i in range(50)] + [("long", 0.0, factors(9.0))]
+    tables = [spark.createDataFrame(rows, f"{key} string, bias double, factors array<double>") for key, rows in (("asin", products), ("reviewerID", reviewers))]
+    seen = spark.createDataFrame([(f"r{i}", "p000") for i in range(50)], "reviewerID string, asin string")
+    blocks, scorer = [], recommender._block_scorer
+    monkeypatch.setattr(recommender, "_block_scorer", lambda asins, *rest: blocks.append(len(asins)) or scorer(asins, *rest))
+    found = recommender.recommendations(recommender.RatingModel(0.0, *tables), seen, tables[0], block_products=60)
+    assert {r["asin"] for r in found.collect()} == {f"p{i:03}" for i in range(1, 11)} and found.count() == 500
+    assert blocks == [60]
+
+
 def test_held_out_reviews_are_predicted_better_than_by_product_means(spark, sf001_dir):
     ratings = recommender.ratings_of(tables.reviews(spark, sf001_dir, ["reviewerID", "asin", "overall"]))
     held = F.pmod(F.xxhash64("reviewerID", "asin"), F.lit(4)) == 0
