@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_insights.operators.joins import hot_key_salts, join_unique_side
-from catalog_insights.operators.staging import map_batches, stored
+from catalog_insights.operators.staging import map_batches, numbered, stored
 
 NEIGHBOURS = 10
 PROBES = 16
@@ -53,19 +53,19 @@ def cell_centres(vectors: DataFrame, n: int) -> np.ndarray:
 
 
 def _in_cells(centres: np.ndarray, probes: int):
-    """``cell, key, vector`` for the ``probes`` cells nearest to each vector, and whether it lives there."""
+    """``cell, id, vector`` for the ``probes`` cells nearest to each vector, which gets length 1 and single precision."""
 
     def run(batches):
         for batch in batches:
             for first in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(first, BLOCK)
-                near = _unit(_rows(part.column("vector"))) @ centres.T
+                own = _unit(_rows(part.column("vector")))
+                near = own @ centres.T
                 n = min(probes, len(centres))
                 cells = np.argpartition(-near, n - 1, axis=1)[:, :n]
-                rows = np.repeat(np.arange(len(near)), n)
                 yield pa.record_batch({
-                    "cell": pa.array(cells.ravel().astype(np.int32)), "key": part.column("key").take(pa.array(rows)),
-                    "vector": part.column("vector").take(pa.array(rows)), "home": pa.array(cells.ravel() == near.argmax(axis=1)[rows]),
+                    "cell": pa.array(cells.ravel().astype(np.int32)), "id": pa.array(np.repeat(part.column("id").to_numpy(), n)),
+                    "vector": pa.array([v.tobytes() for v in own.astype(np.float32) for _ in range(n)], pa.binary()),
                 })
 
     return run
@@ -80,46 +80,55 @@ def _packed(batches):
             for first in range(a, b, BLOCK):
                 part = batch.slice(first, min(BLOCK, b - first))
                 yield pa.record_batch({
-                    "cell": pa.array([cells[a]], pa.int32()), "keys": pa.array([part.column("key").to_pylist()], pa.list_(pa.string())),
-                    "vectors": pa.array([_unit(_rows(part.column("vector"))).tobytes()]),
+                    "cell": pa.array([cells[a]], pa.int32()), "ids": pa.array([part.column("id").to_numpy()], pa.list_(pa.int64())),
+                    "vectors": pa.array([b"".join(part.column("vector").to_pylist())]),
                 })
 
 
 def _compared(top: int):
-    """For each searching vector, its nearest ones in the other block."""
+    """For each searching vector, one row with its nearest ones in the other block."""
 
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                keys, others = (np.array(batch.column(c)[row].as_py()) for c in ("keys", "other_keys"))
-                own, theirs = (np.frombuffer(batch.column(c)[row].as_py()).reshape(len(k), -1) for c, k in (("vectors", keys), ("other_vectors", others)))
+                ids, others = (batch.column(c)[row].values.to_numpy() for c in ("ids", "other_ids"))
+                own, theirs = (np.frombuffer(batch.column(c)[row].as_py(), np.float32).astype(float).reshape(len(k), -1) for c, k in (("vectors", ids), ("other_vectors", others)))
                 near = own @ theirs.T
-                near[keys[:, None] == others[None, :]] = -np.inf
+                near[ids[:, None] == others[None, :]] = -np.inf
                 n = min(top, len(others))
                 best = np.argpartition(-near, n - 1, axis=1)[:, :n]
-                found = near[np.arange(len(keys))[:, None], best]
+                found = near[np.arange(len(ids))[:, None], best]
                 held = np.isfinite(found)
+                ends = pa.array(np.concatenate([[0], held.sum(axis=1).cumsum()]).astype(np.int32))
                 yield pa.record_batch({
-                    "key": pa.array(np.repeat(keys, n)[held.ravel()]), "near": pa.array(others[best][held]),
-                    "similarity": pa.array(np.clip(found[held], -1.0, 1.0)),
+                    "id": pa.array(ids), "near": pa.ListArray.from_arrays(ends, pa.array(others[best][held])),
+                    "similarity": pa.ListArray.from_arrays(ends, pa.array(np.clip(found[held], -1.0, 1.0))),
                 })
 
     return run
 
 
 def nearest_vectors(vectors: DataFrame, top: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:
-    """``key, near, similarity`` for about the ``top`` nearest others of each ``key, vector``, by cosine; no vector may be zero."""
+    """``key, near, similarity`` for about the ``top`` nearest others of each ``key, vector``, by cosine; no vector may be zero.
+
+    Every vector goes to many cells and comes back with many neighbours, so numbers stand for the keys on the way.
+    """
+    vectors = numbered(vectors.select("key", "vector").orderBy("key"), "id")
     n = vectors.count()
     if not n:
         return vectors.sparkSession.createDataFrame([], "key string, near string, similarity double")
-    placed = stored(map_batches(vectors, _in_cells(cell_centres(vectors, n), probes), "cell int, key string, vector array<double>, home boolean"))
-    blocks = "cell int, keys array<string>, vectors binary"
-    pack = lambda rows: map_batches(rows.select("cell", "key", "vector").repartition("cell").sortWithinPartitions("cell"), _packed, blocks)
-    living = pack(placed.where("home")).withColumnsRenamed({"keys": "other_keys", "vectors": "other_vectors"})
-    pairs = pack(placed).join(living, "cell").drop("cell")
-    found = map_batches(pairs, _compared(top), "key string, near string, similarity double")
-    order = Window.partitionBy("key").orderBy(F.desc("similarity"), "near")
-    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top).drop("place")
+    centres = cell_centres(vectors, n)
+    placed = lambda cells: map_batches(vectors.select("id", "vector"), _in_cells(centres, cells), "cell int, id long, vector binary")
+    blocks = "cell int, ids array<long>, vectors binary"
+    pack = lambda rows: map_batches(rows.repartition("cell").sortWithinPartitions("cell"), _packed, blocks)
+    living = pack(placed(1)).withColumnsRenamed({"ids": "other_ids", "vectors": "other_vectors"})
+    pairs = pack(placed(probes)).join(living, "cell").drop("cell")
+    found = map_batches(pairs, _compared(top), "id long, near array<long>, similarity array<double>")
+    nearest_first = F.array_sort(F.flatten(F.collect_list(F.zip_with("similarity", "near", lambda s, i: F.struct((-s).alias("order"), i.alias("near"))))))
+    best = found.repartition("id").groupBy("id").agg(F.slice(nearest_first, 1, top).alias("best")).select("id", F.explode("best").alias("b"))
+    keys = vectors.select("id", "key")
+    named = best.join(keys, "id").select("key", "b.*").join(keys.select(F.col("id").alias("near"), F.col("key").alias("near_key")), "near")
+    return named.select("key", F.col("near_key").alias("near"), (-F.col("order")).alias("similarity"))
 
 
 def similar_titles(embeddings: DataFrame, top: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:

@@ -3,9 +3,10 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from catalog_insights.operators.similar_titles import similar_titles
+from catalog_insights.operators.similar_titles import _compared, similar_titles
 from catalog_insights.plans import jobs
 
 
@@ -38,6 +39,14 @@ def test_lists_of_made_up_vectors(spark):
     assert len(found) == len(rows) and check(found) >= 0.9
 
 
+def test_a_searching_vector_sends_one_row_for_a_block():
+    vectors = np.array([[1, 0], [0, 1], [0.6, 0.8]], np.float32)
+    block = {"ids": [[0, 1, 2]], "vectors": [vectors.tobytes()], "other_ids": [[0, 1, 2]], "other_vectors": [vectors.tobytes()]}
+    (found,) = _compared(3)([pa.RecordBatch.from_pydict(block)])
+    rows = [(r["id"], {i: round(s, 6) for i, s in zip(r["near"], r["similarity"], strict=True)}) for r in found.to_pylist()]
+    assert rows == [(0, {1: 0.0, 2: 0.6}), (1, {0: 0.0, 2: 0.8}), (2, {0: 0.6, 1: 0.8})]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 7])
 def test_few_products_list_all_others(spark, n):
     rows = [(f"p{i}", [float(i // 2 + 1), 1.0]) for i in range(n)] + [("zero", [0.0, 0.0])]
