@@ -67,6 +67,12 @@ def known_keys(batch: DataFrame, keys: DataFrame) -> DataFrame:
     return batch.select("asin").where(F.col("asin").isNotNull()).distinct().join(keys, "asin", "left_semi")
 
 
+def unknown_keys(batch: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct product keys of a micro-batch that are not in the catalogue."""
+    named = batch.select("asin").where(F.col("asin").isNotNull()).distinct()
+    return named.join(known_keys(batch, keys), "asin", "left_anti")
+
+
 def read_review_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Reviews arriving as Parquet files in ``source``, with the declared review schema."""
     reader = spark.readStream.schema(REVIEW_SCHEMA)
@@ -204,26 +210,31 @@ def start_orphan_quarantine(
     """Append reviews of known products to ``paths.output`` and the rest, with a reason, to ``quarantine``.
 
     Each micro-batch first matches its distinct product keys against the
-    stored, key-partitioned catalogue keys (only the batch's keys move),
-    then joins its rows to that small known set, salting keys that own a
-    large share of the batch.
+    stored, key-partitioned catalogue keys (only the batch's keys move).  Its
+    rows then meet the keys that no product has.  These are usually few, so
+    the rows stay where they are; if they are many, rows and keys are
+    shuffled, salting keys that own a large share of the batch.
     """
     keys = catalog_keys(spark, products)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        unknown = unknown_keys(batch, keys).withColumn("_unknown", F.lit(True)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            known = known_keys(batch, keys).withColumn("_known", F.lit(True))
             hot = hot_key_salts(batch, "asin")
-            marked = join_unique_side(batch, known, "asin", "left", hot)
-            clean = marked.where(F.col("_known").isNotNull()).select(*REVIEW_COLUMNS)
-            held = marked.where(F.col("_known").isNull()).select(
+            # Both writes join these keys; once computed, their true size decides how.
+            unknown.count()
+            marked = join_unique_side(batch, unknown, "asin", "left", hot)
+            is_clean = F.col("asin").isNotNull() & F.col("_unknown").isNull()
+            clean = marked.where(is_clean).select(*REVIEW_COLUMNS)
+            held = marked.where(~is_clean).select(
                 *REVIEW_COLUMNS,
                 F.when(F.col("asin").isNull(), F.lit("null_asin")).otherwise(F.lit("unknown_asin")).alias("reason"),
             )
             _write_batch(clean, paths.output, batch_id)
             _write_batch(held, quarantine, batch_id)
         finally:
+            unknown.unpersist()
             batch.unpersist()
 
     stream = read_review_stream(spark, paths.source, files_per_batch)

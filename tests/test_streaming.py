@@ -81,6 +81,32 @@ def test_product_ratings_and_quarantine(spark, paths, scratch_dir):
     assert streams.appended_rows(spark, routed.output).count() == 10 - 2
 
 
+@pytest.mark.parametrize("threshold, join", [("4k", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_rows_are_not_shuffled_to_find_a_few_unknown_keys(spark, paths, scratch_dir, monkeypatch, threshold, join):
+    known = [f"K{i:05}" for i in range(3000)]
+    # Made-up rows: "Z" holds a large share of them, and its copies are equal.
+    write_batch(spark, paths.source, [("r", a, None, None, None, 5.0, None, 0.0, None) for a in [*known, *["Z"] * 900, None, None, ""]])
+    plans, write = [], streams._write_batch
+
+    def recorded(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString().split("InMemoryRelation")[0])
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(streams, "_write_batch", recorded)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        products = spark.createDataFrame([(a,) for a in known], "asin string")
+        held = os.path.join(scratch_dir, "held")
+        streams.start_orphan_quarantine(spark, paths, held, products).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 2 and all(join in p for p in plans)
+    assert sorted(r["asin"] for r in streams.appended_rows(spark, paths.output).collect()) == known
+    reasons = streams.appended_rows(spark, held).groupBy("asin", "reason").count().collect()
+    assert {tuple(r) for r in reasons} == {("Z", "unknown_asin", 900), ("", "unknown_asin", 1), (None, "null_asin", 2)}
+
+
 def test_checkpoint_under_shared_folder(spark):
     from catalog_insights.session import checkpoint_root
 
