quality_report_from_csv: parse each export once when all records are readable

Symptom: Each CSV export was parsed twice, once for the table and once for the quarantine, even with nothing to set aside.
Evidence: The nested product fields went through the Python parser three times. The job read 421,827 rows and took 879 JVM and 523 Python CPU seconds a GB (quick run, 0.01 GB).
Fix: Writing the table also counts the unreadable records. The exports are parsed a second time only if there are any; otherwise an empty quarantine is written.
Effect: at 1 GB of input CPU 835 -> 650 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 6.09 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 3324 -> 2679 s, shuffle 5.94 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 49.78 -> 36.92 GB, longest task 66 -> 49 s, peak JVM execution memory of a task 1216 -> 1216 MB; with hot keys, at 1 GB of input CPU 1116 -> 789 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 6.06 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -11,7 +11,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_insights.operators import features, models, quality, rating_examples, review_rows, reviewers
@@ -121,19 +121,26 @@ def save_model_results(spark: SparkSession, tables_dir: str, results_root: str)
     }
 
 
+def _write_ingested(ingested: csv.Ingested, unreadable: Observation, table_out: str, quarantine_out: str) -> None:
+    """Writes the rows, then the quarantine; the exports are parsed again only if it has any record."""
+    sinks.write_table(ingested.rows, table_out)
+    bad = ingested.quarantine
+    sinks.write_text(bad if unreadable.get["records"] else bad.limit(0), quarantine_out)
+
+
 def ingest_reviews_csv(spark: SparkSession, reviews_csv: str, table_out: str, quarantine_out: str) -> DataFrame:
     """Load review exports into a Parquet table; unreadable records go to a text quarantine folder."""
-    ingested = csv.ingest_reviews(spark, reviews_csv)
-    sinks.write_table(ingested.rows, table_out)
-    sinks.write_text(ingested.quarantine, quarantine_out)
+    unreadable = Observation()
+    ingested = csv.ingest_reviews(spark, reviews_csv, unreadable=unreadable)
+    _write_ingested(ingested, unreadable, table_out, quarantine_out)
     return spark.read.parquet(table_out)
 
 
 def ingest_products_csv(spark: SparkSession, products_csv: str, table_out: str, quarantine_out: str) -> DataFrame:
     """Load product exports (nested fields as literal text) into a Parquet table, quarantining the rest."""
-    ingested = csv.ingest_products(spark, products_csv)
-    sinks.write_table(ingested.rows, table_out)
-    sinks.write_text(ingested.quarantine, quarantine_out)
+    unreadable = Observation()
+    ingested = csv.ingest_products(spark, products_csv, unreadable=unreadable)
+    _write_ingested(ingested, unreadable, table_out, quarantine_out)
     return spark.read.parquet(table_out)
 
 

@@ -17,7 +17,7 @@ import urllib.parse
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_insights.sources.tables import PRODUCT_COLUMNS, REVIEW_COLUMNS
@@ -106,15 +106,23 @@ def _as_text(columns: list[str]) -> Column:
     return F.to_csv(F.struct(*[F.col(c) for c in columns]), {"quote": '"', "escape": '"'})
 
 
-def ingest_reviews(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> Ingested:
-    """Typed review rows (nine columns, two doubles) and unreadable records."""
+def _counted(records: DataFrame, readable: Column, unreadable: Observation | None) -> DataFrame:
+    """``records``, whose unreadable ones are counted as ``records`` of ``unreadable`` in the pass that computes them."""
+    return records if unreadable is None else records.observe(unreadable, F.count_if(~readable).alias("records"))
+
+
+def ingest_reviews(spark: SparkSession, path: str, tokens=MISSING_TOKENS, unreadable: Observation | None = None) -> Ingested:
+    """Typed review rows (nine columns, two doubles) and unreadable records.
+
+    Computing the rows also counts the unreadable records, if ``unreadable`` is given.
+    """
     raw = read_csv_text(spark, path)
     _require(raw, REVIEW_COLUMNS)
     cleaned = raw.select(*[null_tokens(c, tokens).alias(c) for c in REVIEW_COLUMNS], CORRUPT)
     readable = F.col(CORRUPT).isNull()
     for c in REVIEW_DOUBLE_COLUMNS:
         readable = readable & (F.col(c).isNull() | is_number(F.col(c)))
-    typed = cleaned.where(readable).select(
+    typed = _counted(cleaned, readable, unreadable).where(readable).select(
         *[F.col(c).cast("double").alias(c) if c in REVIEW_DOUBLE_COLUMNS else F.col(c) for c in REVIEW_COLUMNS]
     )
     bad = cleaned.where(~readable).select(_record(REVIEW_COLUMNS).alias("record"))
@@ -145,10 +153,11 @@ def parse_python_literal(col: str | Column, ddl_type: str) -> Column:
     return F.from_json(F.pandas_udf(as_json, "string")(c), ddl_type)
 
 
-def ingest_products(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> Ingested:
+def ingest_products(spark: SparkSession, path: str, tokens=MISSING_TOKENS, unreadable: Observation | None = None) -> Ingested:
     """Typed product rows with parsed nested fields, and unreadable records.
 
     ``price`` is a double whatever the data holds; other plain columns stay text.
+    Computing the rows also counts the unreadable records, if ``unreadable`` is given.
     """
     raw = read_csv_text(spark, path)
     _require(raw, PRODUCT_COLUMNS)
@@ -162,6 +171,6 @@ def ingest_products(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> In
     for c in NESTED_PRODUCT_TYPES:
         readable = readable & (F.col(c).isNull() | F.col(f"_{c}").isNotNull())
     nested = [F.col(f"_{c}").alias(c) if c in NESTED_PRODUCT_TYPES else F.col(c) for c in PRODUCT_COLUMNS]
-    typed = parsed.where(readable).select(*nested).withColumn("price", F.col("price").cast("double"))
+    typed = _counted(parsed, readable, unreadable).where(readable).select(*nested).withColumn("price", F.col("price").cast("double"))
     bad = parsed.where(~readable).select(_record(PRODUCT_COLUMNS).alias("record"))
     return Ingested(typed, bad)

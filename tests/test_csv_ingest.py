@@ -2,7 +2,8 @@
 
 import os
 
-from catalog_insights.sources import csv
+from catalog_insights.plans import jobs
+from catalog_insights.sources import csv, sinks
 from catalog_insights.sources.tables import PRODUCT_COLUMNS, REVIEW_COLUMNS
 
 
@@ -88,3 +89,27 @@ def test_files_may_order_their_columns_differently(spark, scratch_dir):
     uniform, mixed = (sorted(map(tuple, f.rows.collect())) for f in found)
     assert uniform == mixed and len(mixed) == 12 and mixed[0][4] == 'line 0\n"quoted", text'
     assert found[1].quarantine.count() == 0
+
+
+def test_exports_are_parsed_again_only_for_unreadable_records(spark, scratch_dir, monkeypatch):
+    plans, write_text = [], sinks.write_text
+
+    def recorded(lines, path):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return write_text(lines, path)
+
+    monkeypatch.setattr(sinks, "write_text", recorded)
+    # Made-up records; the last one of each kind is unreadable on purpose.
+    reviews = ",".join(REVIEW_COLUMNS) + "\nu1,A,n,,t,5.0,s,0.0,d\nu2,,n,,t,,s,,d\n"
+    products = ",".join(PRODUCT_COLUMNS) + "\nA,t,1.5,[['Books']],,,b,d\nA,t,1.5,[['Books']],,,b,d\n"
+    cases = [
+        (jobs.ingest_reviews_csv, "reviews", reviews, "u3,B,n,,t,five,s,0.0,d"),
+        (jobs.ingest_products_csv, "products", products, "B,t,1.5,[['Books',,,b,d"),
+    ]
+    for ingest, name, good, bad in cases:
+        for kind, text, held in (("good", good, []), ("bad", f"{good}{bad}\n", [bad[0]])):
+            at = os.path.join(scratch_dir, f"{name}-{kind}")
+            write(f"{at}/in/a.csv", text)
+            assert ingest(spark, f"{at}/in", f"{at}/rows", f"{at}/held").count() == 2
+            assert [r["value"][0] for r in spark.read.text(f"{at}/held").collect()] == held
+    assert ["csv" in p for p in plans] == [False, True, False, True]
